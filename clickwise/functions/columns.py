@@ -72,3 +72,14 @@ def ip_prefix(ip: str | Column = "realip", parts: int = 2) -> Column:
 def months_between_31(end: Column, start: Column) -> Column:
     """Spark's months_between, rounded to 8 decimals (31-day month rule)."""
     return F.months_between(end, start, roundOff=True)
+
+
+# Element type of the viewing tag field: a JSON array of named tag lists.
+TAG_SCHEMA = "array<struct<name:string,tags:array<string>>>"
+
+
+def parse_json_tags(col: str | Column = "vod_cat_tags", schema: str = TAG_SCHEMA) -> Column:
+    """The field parsed as a JSON array when it contains '['; otherwise (or
+    when it does not parse) NULL."""
+    c = col_of(col)
+    return F.when(c.contains("["), F.from_json(c, schema, {"mode": "PERMISSIVE"}))

@@ -24,7 +24,10 @@ from clickwise.functions.columns import (
 )
 from clickwise.operators.relational import LOAD_COLUMNS, cohort_rows, first_n_per_key
 
-_ALL = Window.partitionBy()
+
+def _all() -> Window:
+    """The whole (small, already aggregated) result as one window."""
+    return Window.partitionBy()
 
 
 def _pct(part: Column, total: Column) -> Column:
@@ -52,7 +55,7 @@ def traffic_by_period(df: DataFrame, grain: str = "day", ts: str = "timestamp_fo
     """Visits and fraction of all visits per day (or month)."""
     period = F.to_date(F.col(ts)) if grain == "day" else F.to_date(F.date_trunc("month", F.col(ts)))
     out = df.groupBy(period.alias(grain)).agg(F.count(F.lit(1)).alias("visits"))
-    return out.withColumn("share", F.col("visits") / F.sum("visits").over(_ALL))
+    return out.withColumn("share", F.col("visits") / F.sum("visits").over(_all()))
 
 
 def per_user_then_count(df: DataFrame, measure: Column, name: str, user: str = "userid") -> DataFrame:
@@ -66,26 +69,26 @@ def clicks_per_user_dist(df: DataFrame, user: str = "userid") -> DataFrame:
     out = per_user_then_count(df, F.count(F.lit(1)), "clicks", user)
     return out.select(
         "clicks", "users",
-        _pct(F.col("users"), F.sum("users").over(_ALL)).alias("user_share"),
-        _pct(F.col("clicks") * F.col("users"), F.sum(F.col("clicks") * F.col("users")).over(_ALL)).alias("click_share"),
+        _pct(F.col("users"), F.sum("users").over(_all())).alias("user_share"),
+        _pct(F.col("clicks") * F.col("users"), F.sum(F.col("clicks") * F.col("users")).over(_all())).alias("click_share"),
     )
 
 
 def active_days_dist(df: DataFrame, user: str = "userid", day: str = "ymd") -> DataFrame:
     out = per_user_then_count(df, F.count_distinct(day), "days", user)
-    return out.select("days", "users", _pct(F.col("users"), F.sum("users").over(_ALL)).alias("share"))
+    return out.select("days", "users", _pct(F.col("users"), F.sum("users").over(_all())).alias("share"))
 
 
 def daily_click_rate_dist(df: DataFrame, user: str = "userid", day: str = "ymd") -> DataFrame:
     rate = F.try_divide(F.count(F.lit(1)).cast("double"), F.count_distinct(day).cast("double"))
     rate = F.when(F.count_distinct(day) > 0, rate)
     out = per_user_then_count(df, rate, "rate", user)
-    return out.select("rate", "users", _pct(F.col("users"), F.sum("users").over(_ALL)).alias("share"))
+    return out.select("rate", "users", _pct(F.col("users"), F.sum("users").over(_all())).alias("share"))
 
 
 def variety_per_user_dist(df: DataFrame, col: str = "fullurlid", user: str = "userid") -> DataFrame:
     out = per_user_then_count(df, F.count_distinct(col), "categories", user)
-    return out.select("categories", "users", _pct(F.col("users"), F.sum("users").over(_ALL)).alias("share"))
+    return out.select("categories", "users", _pct(F.col("users"), F.sum("users").over(_all())).alias("share"))
 
 
 def page_clicks(df: DataFrame, url: str = "fullurl") -> DataFrame:
@@ -94,7 +97,7 @@ def page_clicks(df: DataFrame, url: str = "fullurl") -> DataFrame:
 
 def page_popularity_dist(df: DataFrame, url: str = "fullurl") -> DataFrame:
     out = page_clicks(df, url).groupBy("visits").agg(F.count(F.lit(1)).alias("pages"))
-    return out.select("visits", "pages", _pct(F.col("pages"), F.sum("pages").over(_ALL)).alias("share"))
+    return out.select("visits", "pages", _pct(F.col("pages"), F.sum("pages").over(_all())).alias("share"))
 
 
 def long_tail_pages(df: DataFrame, n: int = 10, url: str = "fullurl") -> DataFrame:
@@ -114,12 +117,12 @@ def pair_frequency_dist(df: DataFrame, user: str = "userid", item: str = "fullur
     """(user, item) pairs by repeat count, with the fraction of all pairs."""
     pairs = df.groupBy(user, item).agg(F.count(F.lit(1)).alias("repeats"))
     out = pairs.groupBy("repeats").agg(F.count(F.lit(1)).alias("pairs"))
-    return out.withColumn("fraction", F.col("pairs") / F.sum("pairs").over(_ALL))
+    return out.withColumn("fraction", F.col("pairs") / F.sum("pairs").over(_all()))
 
 
 def category_share(df: DataFrame, col: str = "fullurlid") -> DataFrame:
     out = df.groupBy(col).agg(F.count(F.lit(1)).alias("visits"))
-    return out.withColumn("share", _pct(F.col("visits"), F.sum("visits").over(_ALL)))
+    return out.withColumn("share", _pct(F.col("visits"), F.sum("visits").over(_all())))
 
 
 def category_tree_share(df: DataFrame, col: str = "fullurlid", prefix_len: int = 3) -> DataFrame:
@@ -130,7 +133,7 @@ def category_tree_share(df: DataFrame, col: str = "fullurlid", prefix_len: int =
               .rollup("prefix", col)
               .agg(F.count(F.lit(1)).alias("visits"), F.grouping("prefix").alias("_gp"), F.grouping(col).alias("_gc")))
     rolled = rolled.where(F.col("_gp") == 0)
-    grand = F.sum(F.when(F.col("_gc") == 1, F.col("visits"))).over(_ALL)
+    grand = F.sum(F.when(F.col("_gc") == 1, F.col("visits"))).over(_all())
     return rolled.select("prefix", col, (F.col("_gc") == 1).alias("is_total"), "visits",
                          _pct(F.col("visits"), grand).alias("share"))
 
@@ -141,7 +144,7 @@ def page_type_share(df: DataFrame, category: str = ARTICLE_CATEGORY, url: str =
     kind = (F.when(true_or_false(u.endswith(".html")), "content")
             .when(true_or_false(u.endswith("/")), "home").otherwise("list"))
     out = df.where(F.col("fullurlid") == category).groupBy(kind.alias("page_type")).agg(F.count(F.lit(1)).alias("visits"))
-    return out.withColumn("share", _pct(F.col("visits"), F.sum("visits").over(_ALL)))
+    return out.withColumn("share", _pct(F.col("visits"), F.sum("visits").over(_all())))
 
 
 def url_rule_expression(rules: DataFrame, max_rules: int = 10_000) -> Column:
@@ -168,8 +171,8 @@ def category_pairs(df: DataFrame, a: str = "pagetitlecategoryid", b: str = "page
                    skip_value: str = "0") -> DataFrame:
     """Distinct (id, name) pairs and the number of names per id."""
     pairs = df.select(a, b).distinct().where(F.col(b).isNull() | (F.col(b) != skip_value))
-    per_id = pairs.groupBy(a).agg(F.count(F.lit(1)).alias("names_per_id"))
-    return pairs.join(per_id, pairs[a].eqNullSafe(per_id[a])).select(pairs[a], pairs[b], per_id["names_per_id"])
+    per_id = pairs.groupBy(F.col(a).alias("_id")).agg(F.count(F.lit(1)).alias("names_per_id"))
+    return pairs.join(per_id, F.col(a).eqNullSafe(F.col("_id"))).select(a, b, "names_per_id")
 
 
 def conversion_marker_audit(df: DataFrame) -> DataFrame:

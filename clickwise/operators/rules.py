@@ -9,6 +9,7 @@ is an equi-join on antecedent items plus a count, never a collected rule list.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -25,10 +26,43 @@ def baskets(df: DataFrame, key: str = "userid", item: str = "fullurl", min_size:
     return out.where(F.size("items") >= min_size)
 
 
+# Largest basket whose every subset may be listed: when the minimum count is
+# one, each subset of every basket is frequent, so a basket of b items alone
+# yields 2**b - 1 itemsets.
+MAX_SUBSET_BASKET = 24
+
+
+class InfeasibleMining(ValueError):
+    """The requested support makes the itemset listing astronomically large."""
+
+
+def min_basket_count(n_baskets: int, min_support: float) -> int:
+    """Baskets an itemset needs at ``min_support`` (FP-Growth's rounding)."""
+    return math.ceil(min_support * n_baskets)
+
+
+def check_mining_feasible(basket_df: DataFrame, min_support: float, items: str = "items") -> None:
+    """Refuse, before any mining, a support whose answer cannot be listed.
+
+    With a minimum count of one every subset of every basket is frequent;
+    the largest basket then gives a lower bound of 2**size - 1 itemsets.
+    """
+    n = basket_df.count()
+    if min_basket_count(n, min_support) > 1:
+        return
+    biggest = basket_df.agg(F.max(F.size(items))).first()[0] or 0
+    if biggest > MAX_SUBSET_BASKET:
+        raise InfeasibleMining(
+            f"min_support {min_support} over {n} baskets needs only one basket per itemset, so all "
+            f"2**{biggest} - 1 subsets of the largest basket are frequent; choose a support of at least "
+            f"{2 / n:.6g}")
+
+
 def frequent_itemsets(basket_df: DataFrame, min_support: float, items: str = "items",
                       num_partitions: int | None = None) -> DataFrame:
     """Every itemset contained in at least ``min_support * N`` baskets, with
     its basket count; items sorted ascending."""
+    check_mining_feasible(basket_df, min_support, items)
     fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwise.functions import columns as C
 from clickwise.operators import cleaning, explore, relational
@@ -155,6 +154,3 @@ def network_prefixes(spark: SparkSession, base: str) -> DataFrame:
 def scheduler_daily_status(spark: SparkSession, base: str) -> DataFrame:
     return explore.job_status_by_day(read_table(spark, base, JOB_LOG), "2025-10-01 00:00:00", "2025-10-31 23:59:59")
 
-
-def content_key(df: DataFrame) -> list:
-    return [F.col(c) for c in relational.content_columns(df)]

@@ -167,25 +167,26 @@ def basket_count(spark: SparkSession, base: str) -> int:
     return rule_baskets(spark, base).count()
 
 
-def mined_itemsets(spark: SparkSession, base: str, min_support: float = min(SWEEP_SUPPORTS)) -> DataFrame:
-    """Frequent itemsets at the lowest support any job uses; higher supports
-    are filters over these."""
+def mined_itemsets(spark: SparkSession, base: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Frequent itemsets at ``min_support``; higher supports are filters over
+    these, so each job mines once at the lowest support it needs."""
     return stage(spark, base, f"itemsets_{min_support}", lambda: rules.frequent_itemsets(
         rule_baskets(spark, base), min_support))
 
 
-def candidate_rules(spark: SparkSession, base: str) -> DataFrame:
-    return stage(spark, base, "rules_all", lambda: rules.rules_from_itemsets(mined_itemsets(spark, base)))
+def candidate_rules(spark: SparkSession, base: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    return stage(spark, base, f"rules_{min_support}", lambda: rules.rules_from_itemsets(
+        mined_itemsets(spark, base, min_support)))
 
 
 def rules_at(spark: SparkSession, base: str, min_support: float = MIN_SUPPORT,
-             min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    return rules.filter_rules(candidate_rules(spark, base), basket_count(spark, base), min_support, min_confidence)
+             min_confidence: float = MIN_CONFIDENCE, mined_at: float | None = None) -> DataFrame:
+    cand = candidate_rules(spark, base, mined_at if mined_at is not None else min_support)
+    return rules.filter_rules(cand, basket_count(spark, base), min_support, min_confidence)
 
 
 def frequent_itemsets(spark: SparkSession, base: str) -> DataFrame:
-    n = basket_count(spark, base)
-    return mined_itemsets(spark, base).where(F.col("freq") >= F.lit(MIN_SUPPORT * n))
+    return mined_itemsets(spark, base, MIN_SUPPORT)
 
 
 def association_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -196,9 +197,9 @@ def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Itemsets per support, rules per confidence and rules per antecedent
     length, all from one mining run."""
     n = basket_count(spark, base)
-    items = mined_itemsets(spark, base)
     low = min(SWEEP_SUPPORTS)
-    cand = rules.filter_rules(candidate_rules(spark, base), n, low, 0.0)
+    items = mined_itemsets(spark, base, low)
+    cand = rules.filter_rules(candidate_rules(spark, base, low), n, low, 0.0)
     agg = items.agg(*[F.count_if(F.col("freq") >= F.lit(s * n)).alias(f"s{i}") for i, s in enumerate(SWEEP_SUPPORTS)])
     ragg = cand.agg(*[F.count_if(F.col("confidence") >= c).alias(f"c{i}") for i, c in enumerate(SWEEP_CONFIDENCES)])
     lengths = (cand.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy(F.size("antecedent").cast("int").alias("length"))
@@ -286,7 +287,7 @@ def rule_grid(spark: SparkSession, base: str) -> DataFrame:
     """Mean F1 of the top recommendation on the window holdout for every
     (support, confidence) cell, all cells in one plan keyed by cell."""
     n = basket_count(spark, base)
-    cand = candidate_rules(spark, base)
+    cand = candidate_rules(spark, base, min(GRID_SUPPORTS))
     cells = spark.createDataFrame([(i, s, c) for i, (s, c) in enumerate(
         (s, c) for s in GRID_SUPPORTS for c in GRID_CONFIDENCES)], "cell int, min_support double, min_confidence double")
     # The grid has a fixed, small number of cells; broadcasting it is bounded.
@@ -314,7 +315,8 @@ def rule_recommender_job(spark: SparkSession, base: str) -> DataFrame:
     rule_grid(spark, base)
     p = catalog.newest_params(spark, run_path(spark, "logs", "rule_params"),
                               {"min_support": MIN_SUPPORT, "min_confidence": MIN_CONFIDENCE})
-    chosen = rules_at(spark, base, float(p["min_support"]), float(p["min_confidence"])).select(
+    chosen = rules_at(spark, base, float(p["min_support"]), float(p["min_confidence"]),
+                      mined_at=min(GRID_SUPPORTS)).select(
         "antecedent", "consequent", "confidence")
     files.write_rules_json(chosen, run_path(spark, "exports", "rules_chosen_json"))
     recs = rules.recommend_by_rules(train_history(spark, base), chosen, 10)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import cleaning, profile
 from clickwise.plans.common import AS_OF, stage
+from clickwise.session import run_path
 from clickwise.sources.tables import (
     ACCOUNT_EVENTS,
     BILL_EVENTS,
@@ -80,7 +81,10 @@ def broadband_tenure_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def district_counts(spark: SparkSession, base: str) -> DataFrame:
-    return profile.area_counts(read_table(spark, base, SUBSCRIBER_MSG))
+    """Subscribers per district; the area table is overwritten."""
+    path = run_path(spark, "tables", "area_counts")
+    profile.area_counts(read_table(spark, base, SUBSCRIBER_MSG)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def activity_flags(spark: SparkSession, base: str) -> DataFrame:
