@@ -41,7 +41,7 @@ def keep_frequent(df: DataFrame, key: str, n: int) -> DataFrame:
     can split a hot key on the big side of the semi-join.
     """
     frequent = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > n).select(key)
-    return df.join(frequent, key, "left_semi")
+    return df.join(frequent, key, "left_semi").select(*df.columns)
 
 
 def last_n_days(df: DataFrame, day_col: str = "ymd", n: int = 7) -> DataFrame:
@@ -58,7 +58,7 @@ def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
     times never do.  Aggregate + semi-join on (key, time), so a hot key is
     combined map-side instead of landing whole in one window task."""
     newest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ts).alias(ts))
-    return df.join(newest, [key, ts], "left_semi")
+    return df.join(newest, [key, ts], "left_semi").select(*df.columns)
 
 
 def latest_one(df: DataFrame, key: str, ts: str) -> DataFrame:
@@ -225,4 +225,4 @@ def time_split(df: DataFrame, ts: str = "timestamp_format", weights: Sequence[fl
 def cohort_rows(df: DataFrame, predicate: Column, user: str = "userid") -> DataFrame:
     """The full history of users with at least one row matching ``predicate``."""
     users = df.where(F.col(user).isNotNull() & F.coalesce(predicate, F.lit(False))).select(user).distinct()
-    return df.join(users, user, "left_semi")
+    return df.join(users, user, "left_semi").select(*df.columns)
