@@ -3,7 +3,7 @@
 Order messages arrive as rows ``(msg_id, partition_no, offset_no,
 arrived_at, line)``.  Each micro-batch is reduced to increments (per
 ten-second slice, per hour and per topic partition's next offset) and written
-as one directory keyed by the batch id.  That write is the commit: metrics
+as one directory keyed by the reader's checkpoint and the batch id.  That write is the commit: metrics
 and offsets land together, a replayed batch overwrites its own directory
 (idempotent), and all totals are sums over committed batches, so no streaming
 state, watermark or late-data cut-off is needed and a late message still
@@ -12,6 +12,8 @@ counts from its own arrival time.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        return spark.read.schema(STORE_SCHEMA + ", batch_id bigint").parquet(store)
+        return spark.read.schema(STORE_SCHEMA + ", reader string, batch_id bigint").parquet(store)
     except AnalysisException:
         return None
 
@@ -105,8 +107,12 @@ def run_order_metrics(spark: SparkSession, folder: str, store: str, checkpoint:
         parsed = parsed.join(F.broadcast(resume), "partition_no", "left").where(
             F.col("offset_no") >= F.coalesce("_from", F.lit(0))).drop("_from")
 
+    # Batch ids restart with a new checkpoint, so the store keys batches by the
+    # checkpoint they belong to as well.
+    reader = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch_increments(batch).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        batch_increments(batch).write.mode("overwrite").parquet(f"{store}/reader={reader}/batch_id={batch_id}")
 
     q = (parsed.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -184,5 +190,5 @@ def batch_cells(spark: SparkSession, store: str) -> DataFrame:
     """Per-batch increments (increase_cost, increase_order,
     increase_valid_order), keyed by batch id."""
     log = read_store(spark, store).where(F.col("kind") == "slice")
-    return log.groupBy("batch_id").agg(F.sum("revenue").alias("increase_cost"), F.sum("orders").alias("increase_order"),
+    return log.groupBy("reader", "batch_id").agg(F.sum("revenue").alias("increase_cost"), F.sum("orders").alias("increase_order"),
                                        F.sum("valid_orders").alias("increase_valid_order"))
