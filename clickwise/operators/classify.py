@@ -142,25 +142,40 @@ def _value_at_position(df: DataFrame, col: str, position: int) -> int:
     return value_prefix
 
 
+def first_by_hash(df: DataFrame, count: int, seed: int, key: str) -> DataFrame:
+    """Exactly ``count`` rows (or all) taken in a seeded hash order of the
+    key, ties broken by the key; the cut is found with bounded aggregates,
+    never by collecting rows."""
+    h = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(1 << 62))
+    hashed = df.withColumn("_h", h)
+    n = df.count()
+    if count >= n:
+        return df
+    if count <= 0:
+        return df.limit(0)
+    cut = _value_at_position(hashed, "_h", count - 1)
+    below = hashed.where(F.col("_h") < cut)
+    tied = hashed.where(F.col("_h") == cut).orderBy(key).limit(count - below.count())
+    return below.unionByName(tied).drop("_h")
+
+
 def balance_classes(df: DataFrame, ratio: float = 2, seed: int = 11, key: str = "userid", label: str = "label") -> DataFrame:
     """All positive rows plus min(negatives, ratio x positives) negatives,
     chosen by a seeded hash order (exact count, no driver-side sampling)."""
     pos = df.where(F.col(label) == 1)
     neg = df.where(F.col(label) == 0).distinct()
-    n_pos = pos.count()
-    n_neg = neg.count()
-    take = min(n_neg, int(ratio * n_pos))
-    if take == 0:
-        return pos
-    if take >= n_neg:
-        return pos.unionByName(neg)
-    h = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(1 << 62))
-    hashed = neg.withColumn("_h", h)
-    cut = _value_at_position(hashed, "_h", take - 1)
-    below = hashed.where(F.col("_h") < cut)
-    n_below = below.count()
-    tied = hashed.where(F.col("_h") == cut).orderBy(key).limit(take - n_below)
-    return pos.unionByName(below.drop("_h")).unionByName(tied.drop("_h"))
+    take = min(neg.count(), int(ratio * pos.count()))
+    return pos.unionByName(first_by_hash(neg, take, seed, key))
+
+
+def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 5, key: str = "phone_no",
+                part_col: str = "part") -> DataFrame:
+    """Train/test parts with exactly round(n x test_fraction) test rows,
+    chosen by a seeded hash of the key (repeatable, partition-free)."""
+    n = df.count()
+    test = first_by_hash(df.select(key).distinct(), round(n * test_fraction), seed, key).withColumn("_t", F.lit(True))
+    return df.join(test, key, "left").select(
+        *df.columns, F.when(F.col("_t"), "test").otherwise("train").alias(part_col))
 
 
 def conversion_logistic(scaled: DataFrame, seed: int = 7) -> tuple[DataFrame, object]:
@@ -243,7 +258,7 @@ def retention_pipeline(iterations: int = 10, reg: float = 0.01) -> Pipeline:
 def retention_svm(training: DataFrame, seed: int = 5, iterations: int = 10, reg: float = 0.01
                   ) -> tuple[DataFrame, PipelineModel]:
     """Fit on about 80% of subscribers; test rows with margin and prediction."""
-    parts = random_split(training, (0.8, 0.2), seed, key="phone_no")
+    parts = exact_split(training, 0.2, seed, key="phone_no")
     model = retention_pipeline(iterations, reg).fit(parts.where(F.col("part") == "train"))
     pred = model.transform(parts.where(F.col("part") == "test"))
     margin = vector_to_array("rawPrediction")[1]

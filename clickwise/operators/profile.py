@@ -66,12 +66,28 @@ DEFAULT_LABEL_RULES = [
     (BROADBAND_TENURE, 3, "新用户", "T <= 2", True),
 ]
 
+# The scheduler's preset: the same families with other cuts for broadband
+# spend (20 / 50), TV tenure (3 / 6) and broadband tenure (2 / 4).
+SCHEDULER_LABEL_RULES = [r for r in DEFAULT_LABEL_RULES if r[0] not in (BROADBAND_SPEND, TV_TENURE, BROADBAND_TENURE)] + [
+    (BROADBAND_SPEND, 1, "宽带低消费", "fee_per_month <= 20", True),
+    (BROADBAND_SPEND, 2, "宽带中消费", "fee_per_month > 20 and fee_per_month <= 50", True),
+    (BROADBAND_SPEND, 3, "宽带高消费", "fee_per_month > 50", True),
+    (TV_TENURE, 1, "老用户", "T > 6", True),
+    (TV_TENURE, 2, "中等用户", "T > 3 and T <= 6", True),
+    (TV_TENURE, 3, "新用户", "T <= 3", True),
+    (BROADBAND_TENURE, 1, "老用户", "T > 4", True),
+    (BROADBAND_TENURE, 2, "中等用户", "T > 2 and T <= 4", True),
+    (BROADBAND_TENURE, 3, "新用户", "T <= 2", True),
+]
+
 RULE_SCHEMA = "family string, position int, label string, rule string, literal boolean"
 MAX_RULES_PER_FAMILY = 1000
 
 
-def default_rules(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(DEFAULT_LABEL_RULES, RULE_SCHEMA)
+def default_rules(spark: SparkSession, preset: str = "project") -> DataFrame:
+    """The built-in rule table: the project's cuts or the scheduler's."""
+    rows = SCHEDULER_LABEL_RULES if preset == "scheduler" else DEFAULT_LABEL_RULES
+    return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
 def family_rules(rules: DataFrame, family: str) -> list[tuple[str, str, bool]]:

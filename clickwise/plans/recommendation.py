@@ -7,6 +7,8 @@ and the trained factor model) are written once per run and read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ SWEEP_CONFIDENCES = (0.03, 0.06, 0.1, 0.2, 0.3)
 GRID_SUPPORTS = (0.0003, 0.003)
 GRID_CONFIDENCES = (0.03, 0.06, 0.1, 0.2, 0.3)
 ALS_DEFAULTS = {"rank": 10, "iterations": 8, "reg": 0.09, "alpha": 1.0, "implicit": True}
+GRID_PARALLELISM = 4
 ALS_GRID = [dict(rank=r, iterations=8, reg=g, alpha=1.0, implicit=imp, k=10)
             for r in (10, 20) for g in (0.09, 0.01) for imp in (True, False)]
 
@@ -87,14 +90,19 @@ def als_grid(spark: SparkSession, base: str) -> DataFrame:
     train = ratings.where(F.col("part") == "train")
     valid = ratings.where(F.col("part") == "valid")
     both = train.select("uid").distinct().join(valid.select("uid").distinct(), "uid")
-    rows = []
-    for cell in ALS_GRID:
+
+    def score(cell: dict) -> tuple:
         model = factors.als_fit(train, cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"])
         recs = factors.als_recommend(model, cell["k"], users=both)
         m = rules.ranking_metrics(both, recs, valid.select("uid", "pid"), [cell["k"]], user="uid", item="pid")
-        f1 = m.first()["mean_f1"] if m.take(1) else 0.0
-        rows.append((cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"], cell["k"],
-                     float(f1 or 0.0)))
+        f1 = m.first()["mean_f1"]
+        return (cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"], cell["k"],
+                float(f1 or 0.0))
+
+    # Cells are independent Spark jobs; running a few at once keeps the
+    # cluster busy between the short iterations of each fit.
+    with ThreadPoolExecutor(max_workers=GRID_PARALLELISM) as pool:
+        rows = list(pool.map(score, ALS_GRID))
     best = max(range(len(rows)), key=lambda i: (rows[i][6], -i))
     winner = dict(zip(["rank", "iterations", "reg", "alpha", "implicit", "k"], rows[best][:6]))
     catalog.append_params(spark, run_path(spark, "logs", "als_params"), winner, PARAM_SCHEMA)

@@ -216,3 +216,13 @@ def test_random_split_is_partition_free(spark):
     assert a == b
     share = sum(1 for v in a.values() if v == "train") / len(a)
     assert abs(share - 0.8) <= 3 * (0.16 / len(a)) ** 0.5
+
+
+def test_exact_split_sizes(spark):
+    df = spark.createDataFrame([(f"p{i}", float(i)) for i in range(38)], "phone_no string, consume double")
+    parts = classify.exact_split(df, 0.2, seed=5)
+    assert parts.where("part = 'test'").count() == round(38 * 0.2)
+    assert parts.count() == 38
+    again = classify.exact_split(df.repartition(6), 0.2, seed=5)
+    assert sorted(map(tuple, parts.select("phone_no", "part").collect())) == sorted(
+        map(tuple, again.select("phone_no", "part").collect()))
