@@ -232,3 +232,135 @@ select cast(minutes as integer) as minutes,
          as bin_share
 from m
 """
+
+CONTENT_COLUMNS = """realip, realareacode, useragent, useros, userid, clientid, timestamps, timestamp_format, pagepath,
+ymd, fullurl, fullurlid, hostname, pagetitle, pagetitlecategoryid, pagetitlecategoryname, pagetitlekw, fullreferrrer,
+fullreferrerurl, organickeyword, source"""
+
+CLEANED_VISIT_LOG_SQL = f"""
+with c as (select distinct {CONTENT_COLUMNS} from visit_log),
+p as (select *, coalesce(fullurlid = '107001' and strpos(fullurl, '.html') > 0
+                         and regexp_matches(fullurl, '_[0-9]{{1,2}}\\.[^._]*$'), false) as is_paged from c),
+r as (select *, case when is_paged then regexp_replace(fullurl, '_[0-9]{{1,2}}\\.[^._]*$', '.html')
+                     else fullurl end as restored from p)
+select {CONTENT_COLUMNS},
+       case when fullurlid is not distinct from '1999001' then restored
+            when strpos(restored, '?') > 0 then substr(restored, 1, strpos(restored, '?') - 1)
+            else restored end as url,
+       is_paged
+from r
+"""
+
+VISIT_LOG_SPLIT_SQL = """
+with t as (select id, timestamp_format as ts from visit_log where timestamp_format is not null),
+n as (select count(*) as n from t),
+o as (select ts, row_number() over (order by ts) - 1 as pos from t),
+c as (select (select ts from o where pos = floor(n * 0.8)) as c1,
+             (select ts from o where pos = floor(n * 0.8) + floor(n * 0.1)) as c2 from n)
+select id, case when c1 is null or ts < c1 then 'train' when c2 is null or ts < c2 then 'valid' else 'test' end as part
+from t, c
+"""
+
+INTERACTIONS_CTE = f"""
+days as (select distinct ymd from visit_log where ymd is not null order by ymd desc limit 30),
+c as (select distinct {CONTENT_COLUMNS} from visit_log where ymd in (select ymd from days)),
+u1 as (select * from c where userid in (select userid from c where userid is not null
+                                        group by userid having count(*) > 1)),
+f as (select distinct userid, split_part(fullurl, '?', 1) as fullurl, timestamp_format from u1
+      where fullurlid = '101003' and fullurl is not null and fullurl not like '%askSuccess%'),
+p as (select * from f where userid in (select userid from f group by userid having count(*) > 1)),
+enc as (select userid, fullurl, timestamp_format, dense_rank() over (order by userid) - 1 as uid,
+               dense_rank() over (order by fullurl) - 1 as pid from p),
+sn as (select count(*) as n from enc),
+so as (select timestamp_format, row_number() over (order by timestamp_format) - 1 as pos from enc),
+cut as (select (select timestamp_format from so where pos = floor(n * 0.8)) as c1 from sn),
+split as (select enc.*, case when c1 is null or timestamp_format < c1 then 'train' else 'valid' end as part
+          from enc, cut)
+"""
+
+INTERACTIONS_SQL = f"""
+with {INTERACTIONS_CTE}
+select userid, fullurl, timestamp_format, cast(uid as bigint) as uid, cast(pid as bigint) as pid from enc
+"""
+
+INTERACTION_RATINGS_SQL = f"""
+with {INTERACTIONS_CTE}
+select cast(uid as bigint) as uid, cast(pid as bigint) as pid,
+       cast(case when count(*) <= 8 then count(*) when count(*) <= 23 then 9 else 10 end as double) as rating
+from enc where uid in (select uid from enc group by uid having count(distinct (pid, timestamp_format)) > 1)
+group by uid, pid
+"""
+
+SPLIT_RATINGS_SQL = f"""
+with {INTERACTIONS_CTE}
+select part, cast(uid as bigint) as uid, cast(pid as bigint) as pid,
+       cast(case when count(*) <= 8 then count(*) when count(*) <= 23 then 9 else 10 end as double) as rating
+from split group by part, uid, pid
+"""
+
+RULE_BASKETS_SQL = f"""
+with {INTERACTIONS_CTE}
+select userid, list_sort(list(distinct fullurl)) as items from split where part = 'train'
+group by userid having count(distinct fullurl) >= 2
+"""
+
+NEXT_VISIT_PAIRS_SQL = f"""
+with {INTERACTIONS_CTE},
+o as (select userid, fullurl, timestamp_format as t,
+             row_number() over (partition by userid order by timestamp_format, fullurl) as rn
+      from split where part = 'valid'),
+a as (select * from o where rn = 1), b as (select * from o where rn = 2)
+select a.userid, a.fullurl as first_url,
+       case when b.t is not null and epoch(b.t) - epoch(a.t) < 360 then b.fullurl end as next_url
+from a left join b using (userid)
+where b.t is null or b.t > a.t
+"""
+
+WINDOW_PAIRS_SQL = f"""
+with {INTERACTIONS_CTE},
+v as (select userid, fullurl, timestamp_format as t from split where part = 'valid'),
+fw as (select userid, arg_min(fullurl, (t, fullurl)) as u0, min(t) as t0 from v group by userid),
+w as (select f.userid, list_sort(list(distinct v.fullurl)) as urls_out from fw as f join v using (userid)
+      where v.t <= f.t0 + interval 420 second and v.fullurl <> f.u0 group by f.userid)
+select f.userid, [f.u0] as urls_in, coalesce(w.urls_out, []) as urls_out from fw as f left join w using (userid)
+"""
+
+CONVERSION_ROWS_SQL = f"""
+with c as (select distinct {CONTENT_COLUMNS} from visit_log where userid is not null),
+g as (select userid, timestamp_format as t, fullurl,
+             coalesce(pagetitle like '%咨询发布成功%', false) or coalesce(fullurl like '%askSuccess%', false) as s
+      from c),
+h as (select *, not s and coalesce(fullurl like '%http://www.lawhelp.example/ask/ask.php%', false) as r from g),
+fs as (select userid, min(t) filter (where s) as ts from h group by userid),
+used as (select h.*, fs.ts from h join fs using (userid) where fs.ts is null or h.t < fs.ts)
+select userid, floor((epoch_ms(max(t)) - epoch_ms(min(t))) / 60) / 1000 as visit_duration,
+       cast(count(*) as double) as visit_count, cast(count(*) filter (where r) as double) as visit_relevant_count,
+       case when max(ts) is not null then 1.0 else 0.0 end as label
+from used group by userid
+"""
+
+CAPPED_ROWS_SQL = f"""
+with x as ({CONVERSION_ROWS_SQL})
+select userid, least(visit_duration, 100.0) as visit_duration,
+       case when visit_count <= 20 then visit_count when visit_count < 50 then 20 + (visit_count - 20) / 6
+            else 25.0 end as visit_count,
+       least(visit_relevant_count, 5.0) as visit_relevant_count, label
+from x
+"""
+
+FEATURE_SUMMARY_SQL = f"""
+with x as ({CONVERSION_ROWS_SQL}),
+l as (select 'visit_duration' as feature, visit_duration as v from x union all
+      select 'visit_count', visit_count from x union all
+      select 'visit_relevant_count', visit_relevant_count from x union all
+      select 'label', label from x)
+select feature, count(v) as count, avg(v) as mean, stddev_samp(v) as stddev, min(v) as min, max(v) as max
+from l group by feature
+"""
+
+VISIT_COUNT_HISTOGRAM_SQL = f"""
+with x as ({CONVERSION_ROWS_SQL})
+select cast(trunc(visit_count / 5) as bigint) as bucket, count(*) as users,
+       100.0 * count(*) / (select count(*) from x) as share
+from x group by 1
+"""

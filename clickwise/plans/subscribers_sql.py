@@ -116,3 +116,15 @@ select * replace (cast(cast(year_month + interval 3 month as date) as timestampt
 FEE_CODE_COUNTS_REFERENCE_SQL = """
 select phone_no, fee_code, count(*) as n from bill_events group by phone_no, fee_code
 """
+
+REPLAY_ORDER_DAY_SQL = """
+select * replace (optdate + interval 169 day as optdate, effdate + interval 169 day as effdate,
+                  expdate + interval 169 day as expdate, orderdate + interval 169 day as orderdate)
+from product_orders
+where optdate >= timestamptz '2025-06-15 00:00:00+00' and optdate < timestamptz '2025-06-16 00:00:00+00'
+"""
+
+VIEWING_LOOKBACK_SQL = """
+select phone_no, origin_time, end_time, duration, station_name, res_type, sm_name from tv_viewing
+where origin_time > timestamptz '2025-11-01 00:00:00+00'
+"""

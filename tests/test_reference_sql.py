@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from clickwise.plans import clickstream, io, subscribers
+from clickwise.plans import clickstream, io, models, recommendation, subscribers
 from clickwise.plans import clickstream_sql as CS
 from clickwise.plans import subscribers_sql as SS
 from tests.reference import assert_same
@@ -59,6 +59,20 @@ CASES = [
     (subscribers.activity_flags, SS.ACTIVITY_FLAGS_SQL),
     (io.bills_three_months_on, SS.BILLS_THREE_MONTHS_ON_SQL),
     (io.fee_code_counts, SS.FEE_CODE_COUNTS_REFERENCE_SQL),
+    (io.replay_order_day, SS.REPLAY_ORDER_DAY_SQL),
+    (io.viewing_lookback, SS.VIEWING_LOOKBACK_SQL),
+    (clickstream.cleaned_visit_log, CS.CLEANED_VISIT_LOG_SQL),
+    (clickstream.visit_log_split, CS.VISIT_LOG_SPLIT_SQL),
+    (recommendation.interactions, CS.INTERACTIONS_SQL),
+    (recommendation.interaction_ratings, CS.INTERACTION_RATINGS_SQL),
+    (recommendation.split_ratings, CS.SPLIT_RATINGS_SQL),
+    (recommendation.rule_baskets, CS.RULE_BASKETS_SQL),
+    (recommendation.next_visit_pairs, CS.NEXT_VISIT_PAIRS_SQL),
+    (recommendation.window_pairs, CS.WINDOW_PAIRS_SQL),
+    (models.conversion_rows, CS.CONVERSION_ROWS_SQL),
+    (models.capped_rows, CS.CAPPED_ROWS_SQL),
+    (models.feature_summary, CS.FEATURE_SUMMARY_SQL),
+    (models.visit_count_histogram, CS.VISIT_COUNT_HISTOGRAM_SQL),
 ]
 
 
