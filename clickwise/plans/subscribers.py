@@ -22,24 +22,29 @@ def rules(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, LABEL_RULES)
 
 
+# Every label family and model reads the cleaned tables; each is cleaned once
+# per run and written, as the cleaning job does, then read back.
+
+
 def cleaned_bills(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.clean_bills(read_table(spark, base, BILL_EVENTS))
+    return stage(spark, base, "clean_bills", lambda: cleaning.clean_bills(read_table(spark, base, BILL_EVENTS)))
 
 
 def cleaned_master(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.clean_master(read_table(spark, base, SUBSCRIBER_MSG))
+    return stage(spark, base, "clean_master", lambda: cleaning.clean_master(read_table(spark, base, SUBSCRIBER_MSG)))
 
 
 def cleaned_orders(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.clean_orders(read_table(spark, base, PRODUCT_ORDERS))
+    return stage(spark, base, "clean_orders", lambda: cleaning.clean_orders(read_table(spark, base, PRODUCT_ORDERS)))
 
 
 def cleaned_viewing(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.clean_viewing(read_table(spark, base, TV_VIEWING))
+    return stage(spark, base, "clean_viewing", lambda: cleaning.clean_viewing(read_table(spark, base, TV_VIEWING)))
 
 
 def cleaned_status_events(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.clean_status_events(read_table(spark, base, ACCOUNT_EVENTS))
+    return stage(spark, base, "clean_status_events",
+                 lambda: cleaning.clean_status_events(read_table(spark, base, ACCOUNT_EVENTS)))
 
 
 def tv_spend_labels(spark: SparkSession, base: str) -> DataFrame:
