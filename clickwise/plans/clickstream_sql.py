@@ -364,3 +364,5 @@ select cast(trunc(visit_count / 5) as bigint) as bucket, count(*) as users,
        100.0 * count(*) / (select count(*) from x) as share
 from x group by 1
 """
+
+IMPORTED_VISIT_LOG_SQL = "select * from visit_log"

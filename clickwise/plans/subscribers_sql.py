@@ -128,3 +128,54 @@ VIEWING_LOOKBACK_SQL = """
 select phone_no, origin_time, end_time, duration, station_name, res_type, sm_name from tv_viewing
 where origin_time > timestamptz '2025-11-01 00:00:00+00'
 """
+
+VIEWING_WEEK_PARTITIONS_SQL = """
+select coalesce(strftime(origin_time, '%G%V'), 'none') as week, count(*) as rows from tv_viewing group by 1
+"""
+
+VIEWING_RECENT_DAYS_SQL = """
+select * from tv_viewing
+where origin_time > timestamptz '2025-11-21 00:00:00+00' and strftime(origin_time, '%G%V') in ('202547', '202548')
+"""
+
+PARSED_ORDERS_CTE = """
+parts as (select msg_id, arrived_at, string_split(line, ';') as f from order_feed),
+costs as (select msg_id, arrived_at, case when len(f) >= 15 then f[15] end as t from parts),
+parsed as (select msg_id, arrived_at,
+                  coalesce(t is not null and lower(t) <> 'null' and not starts_with(t, 'YH')
+                           and regexp_matches(trim(t), '^[+-]?[0-9]+(\\.[0-9]+)?$'), false) as valid,
+                  t from costs),
+priced as (select msg_id, arrived_at, valid, case when valid then cast(trim(t) as double) end as cost from parsed)
+"""
+
+PARSED_ORDERS_SQL = f"""
+with {PARSED_ORDERS_CTE}
+select msg_id, valid, cost from priced
+"""
+
+ALL_TIME_TOTALS_SQL = f"""
+with {PARSED_ORDERS_CTE}
+select count(*) as total_orders, count(*) filter (where valid) as total_valid_orders,
+       coalesce(sum(cost), 0.0) as total_cost from priced
+"""
+
+TEN_SECOND_METRICS_SQL = f"""
+with {PARSED_ORDERS_CTE}
+select make_timestamp(cast(floor(epoch_ms(arrived_at) / 10000) as bigint) * 10000000) as window_start,
+       count(*) as orders, count(*) filter (where valid) as valid_orders, coalesce(sum(cost), 0.0) as revenue
+from priced group by 1
+"""
+
+HOURLY_TOTALS_SQL = f"""
+with {PARSED_ORDERS_CTE},
+b as (select min(arrived_at) as lo, max(arrived_at) as hi from order_feed),
+h as (select unnest(generate_series(date_trunc('hour', lo) + interval 1 hour,
+                                     case when date_trunc('hour', hi) = hi then hi
+                                          else date_trunc('hour', hi) + interval 1 hour end,
+                                     interval 1 hour)) as H from b)
+select strftime(H, '%Y%m%d%H') as hour_key,
+       (select count(*) from priced where arrived_at < H) as total_orders,
+       (select count(*) from priced where arrived_at < H and valid) as valid_orders,
+       (select coalesce(sum(cost), 0.0) from priced where arrived_at < H) as total_cost
+from h
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from clickwise.plans import clickstream, io, models, recommendation, subscribers
+from clickwise.plans import clickstream, io, models, recommendation, streams, subscribers
 from clickwise.plans import clickstream_sql as CS
 from clickwise.plans import subscribers_sql as SS
 from tests.reference import assert_same
@@ -73,6 +73,13 @@ CASES = [
     (models.capped_rows, CS.CAPPED_ROWS_SQL),
     (models.feature_summary, CS.FEATURE_SUMMARY_SQL),
     (models.visit_count_histogram, CS.VISIT_COUNT_HISTOGRAM_SQL),
+    (io.imported_visit_log, CS.IMPORTED_VISIT_LOG_SQL),
+    (io.viewing_week_partitions, SS.VIEWING_WEEK_PARTITIONS_SQL),
+    (io.viewing_recent_days, SS.VIEWING_RECENT_DAYS_SQL),
+    (streams.parsed_orders, SS.PARSED_ORDERS_SQL),
+    (streams.all_time_totals, SS.ALL_TIME_TOTALS_SQL),
+    (streams.ten_second_metrics, SS.TEN_SECOND_METRICS_SQL),
+    (streams.hourly_totals, SS.HOURLY_TOTALS_SQL),
 ]
 
 
