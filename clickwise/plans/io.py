@@ -78,7 +78,8 @@ def _weeks_path(spark: SparkSession, base: str) -> str:
 
 
 def viewing_week_partitions(spark: SparkSession, base: str) -> DataFrame:
-    counts = files.write_week_partitions(read_table(spark, base, TV_VIEWING), _weeks_path(spark, base))
+    counts = files.write_week_partitions(read_table(spark, base, TV_VIEWING), _weeks_path(spark, base),
+                                         mode="overwrite")
     return counts.select(F.col("week"), F.col("rows"))
 
 
@@ -93,14 +94,14 @@ def order_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every product order as one JSON document, read back."""
     src = read_table(spark, base, PRODUCT_ORDERS)
     path = run_path(spark, "exports", "order_documents")
-    files.write_documents(src, path)
+    files.write_documents(src, path, mode="overwrite")
     return files.read_documents(spark, path, src.schema)
 
 
 def order_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every product order published as a JSON message (text files here)."""
     path = run_path(spark, "exports", "order_topic")
-    files.publish_rows(read_table(spark, base, PRODUCT_ORDERS), path)
+    files.publish_rows(read_table(spark, base, PRODUCT_ORDERS), path, mode="overwrite")
     return spark.read.text(path)
 
 
@@ -182,10 +183,12 @@ def rebuilt_profile(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("parent_label") != profile.RETENTION)
 
 
-def published_recommendations(spark: SparkSession, prefix: str, relational_path: str, cells_path: str) -> DataFrame:
-    """Union every recommendation shard table by name prefix and replace the
-    relational and the wide-column copies."""
+def published_recommendations(spark: SparkSession, prefix: str, relational_path: str, cells_path: str,
+                              mode: str = "errorifexists") -> DataFrame:
+    """Union every recommendation shard table by name prefix and write the
+    relational and the wide-column copies (``mode="overwrite"`` replaces
+    earlier contents)."""
     union = catalog.union_by_prefix(spark, prefix)
-    union.write.mode("overwrite").parquet(relational_path)
-    rules.kv_cells(union).write.mode("overwrite").parquet(cells_path)
+    union.write.mode(mode).parquet(relational_path)
+    rules.kv_cells(union).write.mode(mode).parquet(cells_path)
     return spark.read.parquet(relational_path)

@@ -228,7 +228,7 @@ def strongest_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def rules_json_export(spark: SparkSession, base: str) -> DataFrame:
     path = run_path(spark, "exports", "rules_json")
-    files.write_rules_json(association_rules(spark, base), path)
+    files.write_rules_json(association_rules(spark, base), path, mode="overwrite")
     return spark.read.schema("antecedent array<string>, consequent array<string>, confidence double").json(path)
 
 
@@ -326,7 +326,7 @@ def rule_recommender_job(spark: SparkSession, base: str) -> DataFrame:
     chosen = rules_at(spark, base, float(p["min_support"]), float(p["min_confidence"]),
                       mined_at=min(GRID_SUPPORTS)).select(
         "antecedent", "consequent", "confidence")
-    files.write_rules_json(chosen, run_path(spark, "exports", "rules_chosen_json"))
+    files.write_rules_json(chosen, run_path(spark, "exports", "rules_chosen_json"), mode="overwrite")
     recs = rules.recommend_by_rules(train_history(spark, base), chosen, 10)
     path = run_path(spark, "tables", "rule_recommendations")
     recs.write.mode("overwrite").parquet(path)
@@ -339,7 +339,7 @@ def rule_recs_wide(spark: SparkSession, base: str) -> DataFrame:
 
 def rule_rec_lines(spark: SparkSession, base: str) -> DataFrame:
     path = run_path(spark, "exports", "rec_lines")
-    files.write_rec_lines(rule_recommendations(spark, base), path)
+    files.write_rec_lines(rule_recommendations(spark, base), path, mode="overwrite")
     return files.read_rec_lines(spark, path)
 
 

@@ -27,6 +27,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, cols: list[str] | None = None) -> DataFrame:
-    """Scan one raw table, optionally projected."""
+    """Scan one raw table, optionally projected.
+
+    The raw times are UTC instants and every day, hour and second rule of the
+    jobs is meant in UTC, so the session's time zone is set to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(base, name))
     return df.select(*cols) if cols else df
