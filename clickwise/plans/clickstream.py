@@ -75,6 +75,16 @@ def daily_traffic(spark: SparkSession, base: str) -> DataFrame:
     return explore.traffic_by_period(visits(spark, base), "day")
 
 
+def monthly_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Visits and fraction of all visits per calendar month."""
+    return explore.traffic_by_period(visits(spark, base), "month")
+
+
+def title_category_variety_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Users by the number of distinct title categories they visited."""
+    return explore.variety_per_user_dist(visits(spark, base), "pagetitlecategoryid")
+
+
 def clicks_distribution(spark: SparkSession, base: str) -> DataFrame:
     return explore.clicks_per_user_dist(visits(spark, base))
 

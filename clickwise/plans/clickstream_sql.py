@@ -366,3 +366,14 @@ from x group by 1
 """
 
 IMPORTED_VISIT_LOG_SQL = "select * from visit_log"
+
+MONTHLY_TRAFFIC_SQL = """
+select cast(date_trunc('month', timestamp_format) as date) as month, count(*) as visits,
+       count(*) * 1.0 / (select count(*) from visit_log) as share
+from visit_log group by 1
+"""
+
+TITLE_CATEGORY_VARIETY_DIST_SQL = """
+with u as (select userid, count(distinct pagetitlecategoryid) as n from visit_log group by userid)
+select n as categories, count(*) as users, 100.0 * count(*) / (select count(*) from u) as share from u group by n
+"""

@@ -26,9 +26,13 @@ def path_rows(spark: SparkSession, base: str, report: list | None = None) -> Dat
 
 
 def cleaned_path_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned topic visits; the rows left after each step are written as a
+    report table (step, position, rows)."""
     report: list = []
     out = path_rows(spark, base, report)
-    spark.sparkContext.setJobDescription("clean_paths: " + ", ".join(f"{n}={c}" for n, c in report))
+    rows = [(name, i, int(n)) for i, (name, n) in enumerate(report)]
+    spark.createDataFrame(rows, "step string, position int, rows bigint").write.mode("overwrite").parquet(
+        run_path(spark, "reports", "clean_paths"))
     return out
 
 

@@ -74,6 +74,8 @@ CASES = [
     (models.feature_summary, CS.FEATURE_SUMMARY_SQL),
     (models.visit_count_histogram, CS.VISIT_COUNT_HISTOGRAM_SQL),
     (io.imported_visit_log, CS.IMPORTED_VISIT_LOG_SQL),
+    (clickstream.monthly_traffic, CS.MONTHLY_TRAFFIC_SQL),
+    (clickstream.title_category_variety_distribution, CS.TITLE_CATEGORY_VARIETY_DIST_SQL),
     (io.viewing_week_partitions, SS.VIEWING_WEEK_PARTITIONS_SQL),
     (io.viewing_recent_days, SS.VIEWING_RECENT_DAYS_SQL),
     (streams.parsed_orders, SS.PARSED_ORDERS_SQL),
