@@ -34,20 +34,23 @@ def _pct(part: Column, total: Column) -> Column:
     return F.lit(100.0) * part / total
 
 
-def _null_as_value_distinct(df: DataFrame, col: str) -> int:
-    return df.select(col).distinct().count()
-
-
 def dataset_summary(df: DataFrame, user: str = "userid", url: str = "fullurl",
                     excluded: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
     """Rows, distinct users, distinct URLs (NULL counts as one value) and rows
-    that repeat the content of another row."""
+    that repeat the content of another row.
+
+    Two passes: one grouping-sets aggregate counts the distinct users and
+    URLs together, one distinct over the content columns counts repeats.
+    """
     spark = df.sparkSession
-    rows = df.count()
-    users = _null_as_value_distinct(df, user)
-    urls = _null_as_value_distinct(df, url)
-    distinct_rows = df.select(*[c for c in df.columns if c not in excluded]).distinct().count()
-    return spark.createDataFrame([(rows, users, urls, rows - distinct_rows)],
+    keys = df.select(user, url).groupingSets([[user], [url]], user, url).agg(F.grouping(user).alias("_gu"))
+    per_kind = keys.groupBy("_gu").count().collect()
+    counts = {r["_gu"]: r["count"] for r in per_kind}
+    content = [c for c in df.columns if c not in excluded]
+    per_row = df.groupBy(*content).count().agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct"))
+    totals = per_row.first()
+    rows = int(totals["rows"] or 0)
+    return spark.createDataFrame([(rows, counts.get(0, 0), counts.get(1, 0), rows - int(totals["distinct"] or 0))],
                                  "rows bigint, users bigint, urls bigint, duplicate_rows bigint")
 
 
