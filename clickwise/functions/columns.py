@@ -69,11 +69,6 @@ def ip_prefix(ip: str | Column = "realip", parts: int = 2) -> Column:
     return F.substring_index(col_of(ip), ".", parts)
 
 
-def months_between_31(end: Column, start: Column) -> Column:
-    """Spark's months_between, rounded to 8 decimals (31-day month rule)."""
-    return F.months_between(end, start, roundOff=True)
-
-
 # Element type of the viewing tag field: a JSON array of named tag lists.
 TAG_SCHEMA = "array<struct<name:string,tags:array<string>>>"
 

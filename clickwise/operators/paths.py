@@ -4,7 +4,7 @@ k-means, each cluster's typical path and recommendation from it."""
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,10 +102,3 @@ def cluster_recommend(holdout: DataFrame, clusters: DataFrame, modal: DataFrame,
     return out.withColumn("hit_rate", F.when(F.col("recommended") > 0,
                                              F.lit(100.0) * F.col("hits") / F.col("recommended")))
 
-
-def centers_as_arrays(model: KMeansModel) -> list[list[float]]:
-    return [list(map(float, c)) for c in model.clusterCenters()]
-
-
-def vector_column_to_array(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(col))

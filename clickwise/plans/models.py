@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwise.operators import classify, profile
 from clickwise.plans import subscribers
