@@ -46,12 +46,24 @@ def als_fit(ratings: DataFrame, rank: int = 10, iterations: int = 8, reg: float
     """
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, implicitPrefs=implicit, seed=seed,
               userCol=user, itemCol=item, ratingCol="rating", coldStartStrategy="drop", nonnegative=False)
-    if num_blocks:
-        als = als.setNumBlocks(num_blocks)
     data = ratings.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item), "rating")
+    als = als.setNumBlocks(num_blocks or factor_blocks(data))
     return als.fit(data)
 
 
+# Ratings per factor block: below this a block's solve is cheaper than the
+# shuffle that feeds it.
+RATINGS_PER_BLOCK = 1_000_000
+
+
+def factor_blocks(ratings: DataFrame) -> int:
+    """User and item blocks for ALS: one per million ratings, at least two,
+    at most the cluster's default parallelism."""
+    n = ratings.count()
+    cap = max(2, ratings.sparkSession.sparkContext.defaultParallelism)
+    return int(min(cap, max(2, -(-n // RATINGS_PER_BLOCK))))
+
+
 def _explode_recs(recs: DataFrame, user: str, item: str) -> DataFrame:
     ex = recs.select(user, F.posexplode("recommendations").alias("_pos", "_r"))
     return ex.select(F.col(user).cast("bigint").alias(user), F.col(f"_r.{item}").cast("bigint").alias(item),
