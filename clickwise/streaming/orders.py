@@ -38,6 +38,20 @@ def read_order_feed(spark: SparkSession, folder: str, file_glob: str | None = No
     return r.parquet(folder)
 
 
+def read_order_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                     max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Order messages from a Kafka topic, shaped like the file feed
+    (needs the Kafka connector on the classpath)."""
+    r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+         .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = r.load()
+    msg_id = F.xxhash64("topic", "partition", "offset")
+    return raw.select(msg_id.alias("msg_id"), F.col("partition").alias("partition_no"), F.col("offset").alias("offset_no"),
+                      F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("line"))
+
+
 def parse_orders(messages: DataFrame) -> DataFrame:
     """Per message: whether the order is valid and what it costs."""
     return messages.select("msg_id", "partition_no", "offset_no", "arrived_at",
