@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -152,3 +153,31 @@ def factor_top_k(user_factors: DataFrame, item_factors: DataFrame, users: DataFr
         cand = cand.unionByName(p)
     w = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
     return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def als_grid_search(train: DataFrame, valid: DataFrame, grid: Sequence[dict], parallelism: int = 4,
+                    user: str = "uid", item: str = "pid") -> DataFrame:
+    """Fit every grid cell on ``train`` and score its top-k items for the
+    users present in both parts by mean F1 against their ``valid`` items.
+
+    Cells are independent Spark jobs run a few at a time, so the cluster
+    stays busy between the short iterations of each fit.  Returns one row
+    per cell in grid order with ``mean_f1``.
+    """
+    from clickwise.operators.rules import ranking_metrics
+
+    spark = train.sparkSession
+    both = train.select(user).distinct().join(valid.select(user).distinct(), user)
+
+    def score(cell: dict) -> tuple:
+        model = als_fit(train, cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"],
+                        user=user, item=item)
+        recs = als_recommend(model, cell["k"], users=both, user=user, item=item)
+        f1 = ranking_metrics(both, recs, valid.select(user, item), [cell["k"]], user, item).first()["mean_f1"]
+        return (cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"], cell["k"],
+                float(f1 or 0.0))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(score, grid))
+    return spark.createDataFrame(rows, "rank int, iterations int, reg double, alpha double, implicit boolean, "
+                                       "k int, mean_f1 double")

@@ -286,3 +286,61 @@ def sorted_rules_for_export(rules: DataFrame) -> DataFrame:
     keep = rules.where((F.size("antecedent") > 0) & (F.size("consequent") > 0))
     return keep.orderBy(F.size("antecedent").desc(), F.col("confidence").desc())
 
+
+
+# --- threshold searches over one mining run -------------------------------------
+
+
+def rule_threshold_sweep(itemsets: DataFrame, candidates: DataFrame, n_baskets: int, supports: Sequence[float],
+                         confidences: Sequence[float], length_confidence: float) -> DataFrame:
+    """Itemsets per support, rules per confidence (at the lowest support) and
+    rules per antecedent length, from itemsets and candidate rules mined once
+    at the lowest support.  Returns (kind, threshold, length, n)."""
+    spark = itemsets.sparkSession
+    low = min(supports)
+    cand = filter_rules(candidates, n_baskets, low, 0.0)
+    a = itemsets.agg(*[F.count_if(F.col("freq") >= F.lit(s * n_baskets)).alias(f"s{i}")
+                       for i, s in enumerate(supports)]).first()
+    r = cand.agg(*[F.count_if(F.col("confidence") >= c).alias(f"c{i}") for i, c in enumerate(confidences)]).first()
+    head = [("itemsets", float(s), None, a[f"s{i}"]) for i, s in enumerate(supports)]
+    head += [("rules", float(c), None, r[f"c{i}"]) for i, c in enumerate(confidences)]
+    lengths = (cand.where(F.col("confidence") >= length_confidence)
+               .groupBy(F.size("antecedent").cast("int").alias("length")).agg(F.count(F.lit(1)).alias("n")))
+    return spark.createDataFrame(head, "kind string, threshold double, length int, n bigint").unionByName(
+        lengths.select(F.lit("length").alias("kind"), F.lit(None).cast("double").alias("threshold"), "length", "n"))
+
+
+def evaluate_protocols(rule_set: DataFrame, protocols: Sequence[tuple[str, DataFrame, DataFrame, DataFrame]],
+                       ks: Sequence[int], user: str = "userid", item: str = "fullurl") -> DataFrame:
+    """Score the rule recommender under each (name, users, history, actual)
+    protocol for every k: recommendations are ranked once at the largest k."""
+    out = None
+    for name, users, history, actual in protocols:
+        recs = recommend_by_rules(history, rule_set, max(ks), user, item)
+        m = ranking_metrics(users, recs, actual, ks, user, item).select(
+            F.lit(name).alias("protocol"), F.col("k").cast("int").alias("k"), "users", "mean_precision",
+            "mean_recall", "mean_f1")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def rule_grid_search(candidates: DataFrame, n_baskets: int, supports: Sequence[float], confidences: Sequence[float],
+                     users: DataFrame, history: DataFrame, actual: DataFrame, k: int = 1,
+                     user: str = "userid", item: str = "fullurl") -> DataFrame:
+    """Mean F1 of the top-k rule recommendations for every (support,
+    confidence) cell, all cells in one plan keyed by cell; ``is_best`` marks
+    the highest F1, ties to the smaller support, then the smaller confidence.
+    ``candidates`` must be mined at the lowest support."""
+    spark = candidates.sparkSession
+    grid = [(i, float(s), float(c)) for i, (s, c) in enumerate((s, c) for s in supports for c in confidences)]
+    cells = spark.createDataFrame(grid, "cell int, min_support double, min_confidence double")
+    # The grid has a fixed, small number of cells; broadcasting it is bounded.
+    tagged = candidates.join(F.broadcast(cells), (F.col("freq") >= F.col("min_support") * F.lit(n_baskets))
+                             & (F.col("confidence") >= F.col("min_confidence")))
+    recs = recommend_by_rules(history, tagged.select("cell", "antecedent", "consequent", "confidence"), k, user, item,
+                              group_cols=["cell"])
+    m = ranking_metrics(users, recs, actual, [k], user, item, group_cols=["cell"])
+    scored = cells.join(m.select("cell", "mean_f1"), "cell", "left").select(
+        "cell", "min_support", "min_confidence", F.coalesce("mean_f1", F.lit(0.0)).alias("mean_f1"))
+    w = Window.orderBy(F.col("mean_f1").desc(), F.col("min_support"), F.col("min_confidence"))
+    return scored.select("min_support", "min_confidence", "mean_f1", (F.row_number().over(w) == 1).alias("is_best"))

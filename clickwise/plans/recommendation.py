@@ -7,8 +7,6 @@ and the trained factor model) are written once per run and read back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,26 +85,13 @@ def als_grid(spark: SparkSession, base: str) -> DataFrame:
     """Grid search by mean F1 of top-k pids for users in both parts; the
     winner (first cell on ties) is appended to the parameter log."""
     ratings = split_ratings(spark, base)
-    train = ratings.where(F.col("part") == "train")
-    valid = ratings.where(F.col("part") == "valid")
-    both = train.select("uid").distinct().join(valid.select("uid").distinct(), "uid")
-
-    def score(cell: dict) -> tuple:
-        model = factors.als_fit(train, cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"])
-        recs = factors.als_recommend(model, cell["k"], users=both)
-        m = rules.ranking_metrics(both, recs, valid.select("uid", "pid"), [cell["k"]], user="uid", item="pid")
-        f1 = m.first()["mean_f1"]
-        return (cell["rank"], cell["iterations"], cell["reg"], cell["alpha"], cell["implicit"], cell["k"],
-                float(f1 or 0.0))
-
-    # Cells are independent Spark jobs; running a few at once keeps the
-    # cluster busy between the short iterations of each fit.
-    with ThreadPoolExecutor(max_workers=GRID_PARALLELISM) as pool:
-        rows = list(pool.map(score, ALS_GRID))
-    best = max(range(len(rows)), key=lambda i: (rows[i][6], -i))
-    winner = dict(zip(["rank", "iterations", "reg", "alpha", "implicit", "k"], rows[best][:6]))
+    scored = factors.als_grid_search(ratings.where(F.col("part") == "train"), ratings.where(F.col("part") == "valid"),
+                                     ALS_GRID, GRID_PARALLELISM)
+    rows = scored.collect()
+    best = max(range(len(rows)), key=lambda i: (rows[i]["mean_f1"], -i))
+    winner = {c: rows[best][c] for c in ["rank", "iterations", "reg", "alpha", "implicit", "k"]}
     catalog.append_params(spark, run_path(spark, "logs", "als_params"), winner, PARAM_SCHEMA)
-    return spark.createDataFrame(rows, PARAM_SCHEMA + ", mean_f1 double")
+    return scored
 
 
 def _als_model_path(spark: SparkSession, base: str) -> str:
@@ -204,22 +189,9 @@ def association_rules(spark: SparkSession, base: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Itemsets per support, rules per confidence and rules per antecedent
     length, all from one mining run."""
-    n = basket_count(spark, base)
     low = min(SWEEP_SUPPORTS)
-    items = mined_itemsets(spark, base, low)
-    cand = rules.filter_rules(candidate_rules(spark, base, low), n, low, 0.0)
-    agg = items.agg(*[F.count_if(F.col("freq") >= F.lit(s * n)).alias(f"s{i}") for i, s in enumerate(SWEEP_SUPPORTS)])
-    ragg = cand.agg(*[F.count_if(F.col("confidence") >= c).alias(f"c{i}") for i, c in enumerate(SWEEP_CONFIDENCES)])
-    lengths = (cand.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy(F.size("antecedent").cast("int").alias("length"))
-               .agg(F.count(F.lit(1)).alias("n")))
-    a = agg.first()
-    r = ragg.first()
-    out = [("itemsets", s, None, a[f"s{i}"]) for i, s in enumerate(SWEEP_SUPPORTS)]
-    out += [("rules", c, None, r[f"c{i}"]) for i, c in enumerate(SWEEP_CONFIDENCES)]
-    schema = "kind string, threshold double, length int, n bigint"
-    head = spark.createDataFrame(out, schema)
-    return head.unionByName(lengths.select(F.lit("length").alias("kind"), F.lit(None).cast("double").alias("threshold"),
-                                           "length", "n"))
+    return rules.rule_threshold_sweep(mined_itemsets(spark, base, low), candidate_rules(spark, base, low),
+                                      basket_count(spark, base), SWEEP_SUPPORTS, SWEEP_CONFIDENCES, MIN_CONFIDENCE)
 
 
 def strongest_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -279,42 +251,25 @@ def protocol_inputs(spark: SparkSession, base: str) -> list[tuple[str, DataFrame
 
 def rule_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """The rule recommender under three holdout protocols and k = 1, 5, 10."""
-    ks = [1, 5, 10]
-    rule_set = association_rules(spark, base)
-    out = None
-    for name, users, history, actual in protocol_inputs(spark, base):
-        recs = rules.recommend_by_rules(history, rule_set, max(ks))
-        m = rules.ranking_metrics(users, recs, actual, ks).select(
-            F.lit(name).alias("protocol"), F.col("k").cast("int").alias("k"), "users", "mean_precision", "mean_recall",
-            "mean_f1")
-        out = m if out is None else out.unionByName(m)
-    return out
+    return rules.evaluate_protocols(association_rules(spark, base), protocol_inputs(spark, base), [1, 5, 10])
 
 
 def rule_grid(spark: SparkSession, base: str) -> DataFrame:
     """Mean F1 of the top recommendation on the window holdout for every
-    (support, confidence) cell, all cells in one plan keyed by cell."""
-    n = basket_count(spark, base)
-    cand = candidate_rules(spark, base, min(GRID_SUPPORTS))
-    cells = spark.createDataFrame([(i, s, c) for i, (s, c) in enumerate(
-        (s, c) for s in GRID_SUPPORTS for c in GRID_CONFIDENCES)], "cell int, min_support double, min_confidence double")
-    # The grid has a fixed, small number of cells; broadcasting it is bounded.
-    tagged = cand.join(F.broadcast(cells), (F.col("freq") >= F.col("min_support") * F.lit(n))
-                       & (F.col("confidence") >= F.col("min_confidence")))
+    (support, confidence) cell; the best cell is logged with a timestamp."""
     win = window_pairs(spark, base)
-    history = rules.array_items(win, "userid", "urls_in")
-    actual = rules.array_items(win, "userid", "urls_out")
-    recs = rules.recommend_by_rules(history, tagged.select("cell", "antecedent", "consequent", "confidence"), 1,
-                                    group_cols=["cell"])
-    m = rules.ranking_metrics(win.select("userid"), recs, actual, [1], group_cols=["cell"])
-    scored = cells.join(m.select("cell", "mean_f1"), "cell", "left").select(
-        "cell", "min_support", "min_confidence", F.coalesce("mean_f1", F.lit(0.0)).alias("mean_f1")).collect()
-    best = sorted(scored, key=lambda r: (-r["mean_f1"], r["min_support"], r["min_confidence"]))[0]
+    scored = rules.rule_grid_search(
+        candidate_rules(spark, base, min(GRID_SUPPORTS)), basket_count(spark, base), GRID_SUPPORTS, GRID_CONFIDENCES,
+        win.select("userid"), rules.array_items(win, "userid", "urls_in"), rules.array_items(win, "userid", "urls_out"),
+        k=1)
+    path = run_path(spark, "tables", "rule_grid")
+    scored.write.mode("overwrite").parquet(path)
+    result = spark.read.parquet(path)
+    best = result.where("is_best").first()
     catalog.append_params(spark, run_path(spark, "logs", "rule_params"),
                           {"min_support": best["min_support"], "min_confidence": best["min_confidence"]},
                           "min_support double, min_confidence double")
-    rows = [(r["min_support"], r["min_confidence"], float(r["mean_f1"]), r["cell"] == best["cell"]) for r in scored]
-    return spark.createDataFrame(rows, "min_support double, min_confidence double, mean_f1 double, is_best boolean")
+    return result
 
 
 def rule_recommender_job(spark: SparkSession, base: str) -> DataFrame:
