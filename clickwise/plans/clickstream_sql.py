@@ -377,3 +377,34 @@ TITLE_CATEGORY_VARIETY_DIST_SQL = """
 with u as (select userid, count(distinct pagetitlecategoryid) as n from visit_log group by userid)
 select n as categories, count(*) as users, 100.0 * count(*) / (select count(*) from u) as share from u group by n
 """
+
+PATH_ROWS_CTE = """
+base as (select id, userid, fullurl, timestamp_format from visit_log
+         where fullurlid = '107001' and fullurl like '%hunyin%'),
+pop as (select * from base where userid is not null
+        and fullurl in (select fullurl from base group by fullurl having count(*) > 10)),
+firsts as (select userid, fullurl, timestamp_format from (
+             select *, row_number() over (partition by userid, fullurl order by timestamp_format, id) as rn from pop)
+           where rn = 1),
+content as (select * from firsts where fullurl like '%.html'),
+rep as (select * from content where userid in (select userid from content group by userid having count(*) > 1)),
+dict as (select fullurl, dense_rank() over (order by fullurl) - 1 as pid from (select distinct fullurl from rep)),
+coded as (select r.userid, r.timestamp_format, d.pid from rep r join dict d using (fullurl)),
+ranked as (select *, row_number() over (partition by userid order by timestamp_format, pid) as rn from coded),
+paths as (select userid, list(cast(pid as bigint) order by rn) as path, cast(count(*) as integer) as length
+          from ranked where rn <= 200 group by userid),
+vectors as (select userid, list_transform(range(1, 29), lambda i: cast(coalesce(path[i], -1) as double)) as vector
+            from paths)
+"""
+
+CLEANED_PATH_ROWS_SQL = f"with {PATH_ROWS_CTE} select userid, fullurl, timestamp_format from rep"
+
+USER_PATHS_SQL = f"with {PATH_ROWS_CTE} select userid, path, length from paths"
+
+PATH_VECTORS_SQL = f"with {PATH_ROWS_CTE} select userid, vector from vectors"
+
+POSITION_DISTRIBUTION_SQL = f"""
+with {PATH_ROWS_CTE},
+cells as (select userid, unnest(range(1, 29)) as position, unnest(vector) as v from vectors)
+select cast(position as integer) as position, cast(v as bigint) as pid, count(*) as users from cells group by 1, 2
+"""

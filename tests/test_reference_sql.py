@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from clickwise.plans import clickstream, io, models, recommendation, streams, subscribers
+from clickwise.plans import clickstream, io, models, paths, recommendation, streams, subscribers
 from clickwise.plans import clickstream_sql as CS
 from clickwise.plans import subscribers_sql as SS
 from tests.reference import assert_same
@@ -75,6 +75,10 @@ CASES = [
     (models.visit_count_histogram, CS.VISIT_COUNT_HISTOGRAM_SQL),
     (io.imported_visit_log, CS.IMPORTED_VISIT_LOG_SQL),
     (clickstream.monthly_traffic, CS.MONTHLY_TRAFFIC_SQL),
+    (paths.cleaned_path_rows, CS.CLEANED_PATH_ROWS_SQL),
+    (paths.user_paths, CS.USER_PATHS_SQL),
+    (paths.vectors, CS.PATH_VECTORS_SQL),
+    (paths.position_distribution, CS.POSITION_DISTRIBUTION_SQL),
     (clickstream.title_category_variety_distribution, CS.TITLE_CATEGORY_VARIETY_DIST_SQL),
     (io.viewing_week_partitions, SS.VIEWING_WEEK_PARTITIONS_SQL),
     (io.viewing_recent_days, SS.VIEWING_RECENT_DAYS_SQL),
