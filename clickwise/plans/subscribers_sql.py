@@ -179,3 +179,32 @@ select strftime(H, '%Y%m%d%H') as hour_key,
        (select coalesce(sum(cost), 0.0) from priced where arrived_at < H) as total_cost
 from h
 """
+
+EFFECTIVE_ORDERS_CTE = f"""
+o as ({CLEANED_ORDERS_SQL}),
+e as (select * from o where effdate < timestamptz '2025-12-01 00:00:00+00'
+      and timestamptz '2025-12-01 00:00:00+00' < expdate)
+"""
+
+BANDWIDTH_LABELS_SQL = f"""
+with {EFFECTIVE_ORDERS_CTE},
+n as (select phone_no, max(optdate) as m from e group by phone_no),
+top as (select e.* from e join n on e.phone_no = n.phone_no and e.optdate = n.m)
+select phone_no, prodname as label, '宽带产品带宽' as parent_label from top where sm_name = '珠江宽频'
+"""
+
+OFFER_LABELS_SQL = f"""
+with {EFFECTIVE_ORDERS_CTE},
+b as (select * from e where cost > 0 and offername not like '%空包%'),
+tv as (select * from b where sm_name like '%电视%' and mode_time = 'Y' and prodstatus = 'YY'),
+main as (select * from tv where offertype = 0),
+mn as (select phone_no, max(optdate) as m from main group by phone_no),
+bb as (select * from b where sm_name like '%珠江宽频%'),
+bn as (select phone_no, max(optdate) as m from bb group by phone_no)
+select main.phone_no, main.offername as label, '销售品名称' as parent_label
+from main join mn on main.phone_no = mn.phone_no and main.optdate = mn.m
+union all
+select phone_no, offername, '销售品名称' from tv where offertype = 1
+union all
+select bb.phone_no, bb.offername, '销售品名称' from bb join bn on bb.phone_no = bn.phone_no and bb.optdate = bn.m
+"""

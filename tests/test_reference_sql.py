@@ -94,3 +94,24 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, job, sql, scale):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("job,sql", [(subscribers.bandwidth_labels, SS.BANDWIDTH_LABELS_SQL),
+                                     (subscribers.offer_labels, SS.OFFER_LABELS_SQL)],
+                         ids=["bandwidth_labels", "offer_labels"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_newest_row_labels_pick_one_tied_row(spark, data_dir, job, sql, scale):
+    """Where several rows share the newest time any one of them is right: the
+    SQL lists every tied row, the job must return a sub-multiset of them with
+    exactly one pick per subscriber and part."""
+    from collections import Counter
+
+    from tests.reference import canonical, duckdb_rows
+
+    folder = os.path.join(data_dir, scale)
+    df = job(spark, folder)
+    got = Counter(canonical([tuple(r) for r in df.collect()], df.columns, df.columns))
+    cols, rows = duckdb_rows(folder, sql)
+    want = Counter(canonical(rows, cols, df.columns))
+    assert not (got - want)
+    assert set(p for p, _, _ in want) == set(p for p, _, _ in got)
