@@ -208,3 +208,20 @@ select phone_no, offername, '销售品名称' from tv where offertype = 1
 union all
 select bb.phone_no, bb.offername, '销售品名称' from bb join bn on bb.phone_no = bn.phone_no and bb.optdate = bn.m
 """
+
+RETENTION_FEATURE_ROWS_SQL = f"""
+with b as ({CLEANED_BILLS_SQL}), e as ({CLEANED_STATUS_EVENTS_SQL}), v as ({CLEANED_VIEWING_SQL}),
+c as (select phone_no, cast(sum(should_pay) as double) / 3 as consume from b
+      where sm_name not like '%珠江宽频%' group by phone_no),
+mb as (select phone_no, run_time,
+              (2025 - year(run_time)) * 12 + (12 - month(run_time)) as months,
+              day(run_time) as d2, last_day(cast(run_time as date)) = cast(run_time as date) as end2,
+              epoch(run_time) - epoch(date_trunc('day', run_time)) as s2
+       from e),
+j as (select phone_no, max(round(case when d2 = 1 then months
+                                      else months + ((1 - d2) * 86400 - s2) / (31.0 * 86400) end, 8)) / 12
+             as join_time
+      from mb group by phone_no),
+d as (select phone_no, cast(sum(duration) as double) / 3600000 / count(*) as count_duration from v group by phone_no)
+select c.phone_no, c.consume, j.join_time, d.count_duration from c join j using (phone_no) join d using (phone_no)
+"""
