@@ -225,3 +225,11 @@ j as (select phone_no, max(round(case when d2 = 1 then months
 d as (select phone_no, cast(sum(duration) as double) / 3600000 / count(*) as count_duration from v group by phone_no)
 select c.phone_no, c.consume, j.join_time, d.count_duration from c join j using (phone_no) join d using (phone_no)
 """
+
+RETENTION_TRAINING_ROWS_SQL = f"""
+with f as ({RETENTION_FEATURE_ROWS_SQL}), m as ({CLEANED_MASTER_SQL}), a as ({ACTIVITY_FLAGS_SQL}),
+l as (select distinct phone_no from m where run_name in ('主动销户', '主动暂停')),
+s as (select distinct phone_no from a where active = 1)
+select f.*, case when f.phone_no in (select phone_no from l) then 0.0 else 1.0 end as label
+from f where f.phone_no in (select phone_no from l) or f.phone_no in (select phone_no from s)
+"""

@@ -58,6 +58,7 @@ CASES = [
     (subscribers.district_counts, SS.DISTRICT_COUNTS_SQL),
     (subscribers.activity_flags, SS.ACTIVITY_FLAGS_SQL),
     (subscribers.retention_feature_rows, SS.RETENTION_FEATURE_ROWS_SQL),
+    (subscribers.retention_training_rows, SS.RETENTION_TRAINING_ROWS_SQL),
     (io.bills_three_months_on, SS.BILLS_THREE_MONTHS_ON_SQL),
     (io.fee_code_counts, SS.FEE_CODE_COUNTS_REFERENCE_SQL),
     (io.replay_order_day, SS.REPLAY_ORDER_DAY_SQL),
