@@ -233,3 +233,36 @@ s as (select distinct phone_no from a where active = 1)
 select f.*, case when f.phone_no in (select phone_no from l) then 0.0 else 1.0 end as label
 from f where f.phone_no in (select phone_no from l) or f.phone_no in (select phone_no from s)
 """
+
+FEE_CONTENT_RULE_ROWS_SQL = f"""
+with b as ({CLEANED_BILLS_SQL})
+select phone_no,
+       case when fee_code in ('0J','0B','0Y') then '直播' when fee_code = '0X' then '应用'
+            when fee_code = '0T' then '付费频道' when fee_code in ('0W','0L','0Z','0K') then '宽带'
+            when fee_code = '0D' then '点播' when fee_code = '0H' then '回看'
+            when fee_code = '0U' then '有线电视收视费' end as label,
+       '消费内容' as parent_label
+from b
+"""
+
+CLEANED_TABLE_COUNTS_SQL = f"""
+select 'tv_viewing' as table_name, (select count(*) from tv_viewing) as rows_in,
+       (select count(*) from ({CLEANED_VIEWING_SQL})) as rows_out
+union all select 'subscriber_msg', (select count(*) from subscriber_msg), (select count(*) from ({CLEANED_MASTER_SQL}))
+union all select 'account_events', (select count(*) from account_events),
+                 (select count(*) from ({CLEANED_STATUS_EVENTS_SQL}))
+union all select 'bill_events', (select count(*) from bill_events), (select count(*) from ({CLEANED_BILLS_SQL}))
+union all select 'product_orders', (select count(*) from product_orders), (select count(*) from ({CLEANED_ORDERS_SQL}))
+"""
+
+ORDER_DOCUMENTS_SQL = "select * from product_orders"
+
+METRIC_CELLS_SQL = f"""
+with t as ({ALL_TIME_TOTALS_SQL}), h as ({HOURLY_TOTALS_SQL})
+select 'totalcost' as key, cast(total_cost as double) as value from t
+union all select 'totalOrders', cast(total_orders as double) from t
+union all select 'totalValidOrders', cast(total_valid_orders as double) from t
+union all select hour_key || '_totalcost', cast(total_cost as double) from h
+union all select hour_key || '_totalorders', cast(total_orders as double) from h
+union all select hour_key || '_validorders', cast(valid_orders as double) from h
+"""

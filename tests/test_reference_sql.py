@@ -59,6 +59,11 @@ CASES = [
     (subscribers.activity_flags, SS.ACTIVITY_FLAGS_SQL),
     (subscribers.retention_feature_rows, SS.RETENTION_FEATURE_ROWS_SQL),
     (subscribers.retention_training_rows, SS.RETENTION_TRAINING_ROWS_SQL),
+    (subscribers.fee_content_rule_rows, SS.FEE_CONTENT_RULE_ROWS_SQL),
+    (io.scheduled_tv_spend, SS.TV_SPEND_LABELS_SQL),
+    (io.rebuild_cleaned_tables, SS.CLEANED_TABLE_COUNTS_SQL),
+    (io.order_documents, SS.ORDER_DOCUMENTS_SQL),
+    (streams.metric_cells, SS.METRIC_CELLS_SQL),
     (io.bills_three_months_on, SS.BILLS_THREE_MONTHS_ON_SQL),
     (io.fee_code_counts, SS.FEE_CODE_COUNTS_REFERENCE_SQL),
     (io.replay_order_day, SS.REPLAY_ORDER_DAY_SQL),
