@@ -408,3 +408,22 @@ with {PATH_ROWS_CTE},
 cells as (select userid, unnest(range(1, 29)) as position, unnest(vector) as v from vectors)
 select cast(position as integer) as position, cast(v as bigint) as pid, count(*) as users from cells group by 1, 2
 """
+
+SCALED_ROWS_SQL = f"""
+with x as ({CAPPED_ROWS_SQL}),
+s as (select stddev_samp(visit_duration) as s1, stddev_samp(visit_count) as s2, stddev_samp(visit_relevant_count) as s3
+      from x)
+select userid, [case when s1 > 0 then visit_duration / s1 else 0.0 end,
+                case when s2 > 0 then visit_count / s2 else 0.0 end,
+                case when s3 > 0 then visit_relevant_count / s3 else 0.0 end] as features, label
+from x, s
+"""
+
+FEATURE_CORRELATIONS_SQL = f"""
+with x as ({CONVERSION_ROWS_SQL}),
+l as (select unnest(['visit_duration', 'visit_count', 'visit_relevant_count', 'label']) as name,
+             unnest([visit_duration, visit_count, visit_relevant_count, label]) as v, userid from x),
+pairs as (select a.name as a, b.name as b, a.v as va, b.v as vb from l a join l b using (userid)),
+agg as (select a, b, corr(va, vb) as r, stddev_samp(va) as sa, stddev_samp(vb) as sb from pairs group by a, b)
+select a, b, case when sa > 0 and sb > 0 then (case when a = b then 1.0 else r end) end as r from agg
+"""

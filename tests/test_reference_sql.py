@@ -80,6 +80,8 @@ CASES = [
     (models.capped_rows, CS.CAPPED_ROWS_SQL),
     (models.feature_summary, CS.FEATURE_SUMMARY_SQL),
     (models.visit_count_histogram, CS.VISIT_COUNT_HISTOGRAM_SQL),
+    (models.scaled_rows, CS.SCALED_ROWS_SQL),
+    (models.feature_correlations, CS.FEATURE_CORRELATIONS_SQL),
     (io.imported_visit_log, CS.IMPORTED_VISIT_LOG_SQL),
     (clickstream.monthly_traffic, CS.MONTHLY_TRAFFIC_SQL),
     (paths.cleaned_path_rows, CS.CLEANED_PATH_ROWS_SQL),
