@@ -43,3 +43,15 @@ def test_rec_lines_round_trip(spark, data_dir):
     want = recs.groupBy("userid").agg(F.sort_array(F.collect_list(F.struct("rank", "fullurl"))).alias("r")).select(
         "userid", F.col("r.fullurl").alias("items"))
     assert same_multiset(lines, want)
+
+
+def test_incremental_append_is_restartable(spark, tmp_path):
+    from clickwise.sources.files import incremental_append
+
+    source = spark.createDataFrame([(i, f"v{i}") for i in range(1, 21)], "id bigint, v string")
+    target = str(tmp_path / "target")
+    source.where("id <= 8 and id != 5").write.parquet(target)
+    assert incremental_append(source, target) == 8
+    assert incremental_append(source, target) == 20
+    rows = sorted(r["id"] for r in spark.read.parquet(target).collect())
+    assert rows == [i for i in range(1, 21) if i != 5]
