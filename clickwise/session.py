@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 _RUN_DIRS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickwise") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickwise",
+                  advisory_partition_bytes: str = "128m") -> SparkSession:
     """A session with the settings every job here relies on.
 
     Times are compared in UTC, AQE re-plans joins and skewed shuffles at run
-    time, and the UI server stays off.
+    time, and the UI server stays off.  On a cluster, start with many shuffle
+    partitions (for 100 TB of input, tens of thousands) and let AQE coalesce
+    them towards ``advisory_partition_bytes`` and split skewed ones, so each
+    task's shuffle block fits executor memory without spilling.
     """
     return (
         SparkSession.builder.master(master)
@@ -24,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
