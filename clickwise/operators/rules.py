@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.relational import first_n_per_key
+from clickwise.session import checkpoint_root
 
 
 def baskets(df: DataFrame, key: str = "userid", item: str = "fullurl", min_size: int = 2) -> DataFrame:
@@ -61,13 +62,17 @@ def check_mining_feasible(basket_df: DataFrame, min_support: float, items: str =
 def frequent_itemsets(basket_df: DataFrame, min_support: float, items: str = "items",
                       num_partitions: int | None = None) -> DataFrame:
     """Every itemset contained in at least ``min_support * N`` baskets, with
-    its basket count; items sorted ascending."""
+    its basket count; items sorted ascending.  The itemsets are mined once and
+    checkpointed, so later thresholds filter them without mining again."""
     check_mining_feasible(basket_df, min_support, items)
+    spark = basket_df.sparkSession
+    checkpoint_root(spark)
     fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(basket_df.select(items))
-    return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    found = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    return found.checkpoint(eager=True)
 
 
 def rules_from_itemsets(itemsets: DataFrame) -> DataFrame:
