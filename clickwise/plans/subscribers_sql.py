@@ -266,3 +266,10 @@ union all select hour_key || '_totalcost', cast(total_cost as double) from h
 union all select hour_key || '_totalorders', cast(total_orders as double) from h
 union all select hour_key || '_validorders', cast(valid_orders as double) from h
 """
+
+VIEWING_TAGS_SQL = """
+select terminal_no, phone_no, origin_time,
+       case when strpos(vod_cat_tags, '[') > 0
+            then try(from_json(vod_cat_tags, '[{"name": "VARCHAR", "tags": ["VARCHAR"]}]')) end as cat_tags
+from tv_viewing
+"""

@@ -68,6 +68,7 @@ CASES = [
     (io.fee_code_counts, SS.FEE_CODE_COUNTS_REFERENCE_SQL),
     (io.replay_order_day, SS.REPLAY_ORDER_DAY_SQL),
     (io.viewing_lookback, SS.VIEWING_LOOKBACK_SQL),
+    (io.viewing_tags, SS.VIEWING_TAGS_SQL),
     (clickstream.cleaned_visit_log, CS.CLEANED_VISIT_LOG_SQL),
     (clickstream.visit_log_split, CS.VISIT_LOG_SPLIT_SQL),
     (recommendation.interactions, CS.INTERACTIONS_SQL),
