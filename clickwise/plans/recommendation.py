@@ -25,7 +25,7 @@ SWEEP_CONFIDENCES = (0.03, 0.06, 0.1, 0.2, 0.3)
 GRID_SUPPORTS = (0.0003, 0.003)
 GRID_CONFIDENCES = (0.03, 0.06, 0.1, 0.2, 0.3)
 ALS_DEFAULTS = {"rank": 10, "iterations": 8, "reg": 0.09, "alpha": 1.0, "implicit": True}
-GRID_PARALLELISM = 4
+GRID_PARALLELISM = 8
 ALS_GRID = [dict(rank=r, iterations=8, reg=g, alpha=1.0, implicit=imp, k=10)
             for r in (10, 20) for g in (0.09, 0.01) for imp in (True, False)]
 
