@@ -55,3 +55,20 @@ def test_incremental_append_is_restartable(spark, tmp_path):
     assert incremental_append(source, target) == 20
     rows = sorted(r["id"] for r in spark.read.parquet(target).collect())
     assert rows == [i for i in range(1, 21) if i != 5]
+
+
+def test_writers_do_not_replace_existing_paths_unless_asked(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from clickwise.sources import files
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    target = str(tmp_path / "rules")
+    rules_df = spark.createDataFrame([(["a"], ["b"], 0.5)], "antecedent array<string>, consequent array<string>, confidence double")
+    files.write_rules_json(rules_df, target)
+    with pytest.raises(AnalysisException):
+        files.write_rules_json(rules_df, target)
+    files.write_rules_json(rules_df, target, mode="overwrite")
+    assert spark.read.json(target).count() == 1
+    assert df.count() == 1
