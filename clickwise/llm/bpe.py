@@ -10,21 +10,15 @@ strings.
 from __future__ import annotations
 
 import json
-from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickwise.llm.tokens import WordEncoder, kept
 
-# How byte-level vocabularies cut text before merging: contractions, words, numbers, symbols, white space.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE_LIMIT = 300_000  # pieces remembered per Python worker
-
 
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a vocabulary: itself, or else the next one from U+0100."""
@@ -40,8 +34,8 @@ class BytePairs:
         spec = json.loads(definition)
         letters, vocab = _byte_letters(), spec["model"]["vocab"]
         strings = {i: bytes(letters[c] for c in word) for word, i in vocab.items()}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        strings |= {i: word.encode() for word, i in self.special.items()}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        strings |= {i: word.encode() for word, i in special.items()}
         self.strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
@@ -52,10 +46,7 @@ class BytePairs:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks[vocab[left], vocab[right]] = rank
             self.merged.append(vocab[left + right])
-        self.cut = regex.compile(PIECES)
-        self.around_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pieces: dict[str, bytes] = {}
-        self.words = WordEncoder(lambda texts: map(self._encode_part, texts))
+        self.words = WordEncoder(lambda piece: self.merge(piece.encode()), special)
 
     def merge(self, data: bytes) -> list[int]:
         """The ids of one piece."""
@@ -79,23 +70,6 @@ class BytePairs:
                 heappush(queue, (rank, h))
         return [i for i in ids if i >= 0]
 
-    def _encode_part(self, text: str) -> bytes:
-        """The ids of a text that starts and ends where tokens do, as 32-bit bytes."""
-        parts = self.around_special.split(text) if self.special and any(s in text for s in self.special) else [text]
-        out = []
-        for part in parts:
-            if part in self.special:
-                out.append(array("i", [self.special[part]]).tobytes())
-                continue
-            for piece in self.cut.findall(part):
-                ids = self.pieces.get(piece)
-                if ids is None:
-                    if len(self.pieces) >= PIECE_LIMIT:
-                        self.pieces.clear()
-                    ids = self.pieces[piece] = array("i", self.merge(piece.encode())).tobytes()
-                out.append(ids)
-        return b"".join(out)
-
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.words.encode(text), dtype=np.int32)
 
@@ -117,7 +91,8 @@ def encoded(text: Column | str, definition: str) -> Column:
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    return encode(text)
+    # Spark may evaluate a deterministic function again for every use of its column.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column | str, definition: str) -> Column:

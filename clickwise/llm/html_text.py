@@ -174,4 +174,4 @@ def extract_text(pages: DataFrame, html: str | Column = "html", into: str = "tex
     Every row stays, repeated ones too; a null page has an empty text.  An
     existing column named ``into`` is replaced.
     """
-    return pages.withColumn(into, _main_text(html))
+    return pages.withColumn(into, _main_text.asNondeterministic()(html))

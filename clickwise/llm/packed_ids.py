@@ -108,10 +108,8 @@ def _library_encoder(definition: str) -> WordEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_many(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return WordEncoder(encode_many)
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    return WordEncoder(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids, special)
 
 
 def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, id_col: str = "doc_id",

@@ -143,7 +143,7 @@ def _mask(texts: pd.Series) -> pd.Series:
 
 def secrets(text: Column | str) -> Column:
     """:func:`find_secrets` as a column."""
-    return _find(text)
+    return _find.asNondeterministic()(text)
 
 
 def masked(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Byte-level BPE over whole texts, with words remembered between texts.
+"""Byte-level BPE over whole texts, with words and their pieces remembered between texts.
 
 A space after another visible character always opens a new token, so a text
 can be cut there and its words encoded one by one.  Most words repeat, and a
@@ -9,24 +9,53 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
+
+import regex
+
+# How byte-level vocabularies cut text before merging: contractions, words, numbers, symbols, white space.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 _SPACED_OUT = re.compile(r"\s ")          # white space before a space: words can't be told by single spaces
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 _SLICE = 1 << 20                          # characters of a text that are cut into words at once
 
 
+class Remembered(dict):
+    """What ``find`` returns for each key, for at least the ``limit`` keys used last and at most twice as many."""
+
+    def __init__(self, find: Callable[[str], bytes], limit: int) -> None:
+        super().__init__()
+        self.find, self.limit, self.older = find, limit, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordEncoder:
-    """Encodes texts with ``encode_many``, which gives the ids of each of a list of strings as 32-bit little-endian
-    bytes.  Up to ``limit`` words are remembered."""
+    """Encodes texts, given the ids of single pieces and of special tokens.
+
+    Ids are 32-bit numbers in the machine's byte order, joined to bytes.
+    """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000) -> None:
-        self.encode_many, self.limit = encode_many, limit
-        self.spaced: dict[str, bytes] = {}  # ids of " word" by "word"
+    def __init__(self, piece_ids: Callable[[str], list[int]], special: dict[str, int], words: int = 300_000,
+                 pieces: int = 350_000) -> None:
+        self.pieces = Remembered(lambda piece: array("i", piece_ids(piece)).tobytes(), pieces)
+        self.spaced = Remembered(self._encode_word, words)
+        self.special = {token: array("i", [i]).tobytes() for token, i in special.items()}
+        self.around_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def encode(self, text: str) -> bytes:
         if _SPACED_OUT.search(text):
-            return b"".join(self.encode_many(_WORD_START.split(text)))
+            return b"".join(map(self.encode_part, _WORD_START.split(text)))
         return b"".join(map(self._encode_slice, self._slices(text)))
 
     @staticmethod
@@ -39,14 +68,26 @@ class WordEncoder:
 
     def _encode_slice(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        found = list(map(self.spaced.get, rest))
-        if None in found:
-            if len(self.spaced) > self.limit:
-                self.spaced.clear()
-            new = list(set(rest).difference(self.spaced))
-            self.spaced.update(zip(new, self.encode_many([f" {w}" for w in new])))
-            found = list(map(self.spaced.__getitem__, rest))
-        return b"".join([*self.encode_many([first] if first else []), *found])
+        return self.encode_part(first) + b"".join(map(self.spaced.__getitem__, rest))
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a space and a word; letters with at most one sign behind them need no pattern to be cut."""
+        if word.isalpha():
+            return self.pieces[f" {word}"]
+        if word[:-1].isalpha() and word[-1] in ",.;:!?":
+            return self.pieces[f" {word[:-1]}"] + self.pieces[word[-1]]
+        return self.encode_part(f" {word}")
+
+    def encode_part(self, text: str) -> bytes:
+        """The ids of a text that starts and ends where tokens do."""
+        for token in self.special:
+            if token in text:
+                return b"".join(self.special.get(part) or self._encode_plain(part)
+                                for part in self.around_special.split(text))
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
 
 _ENCODERS: dict[tuple[str, str], object] = {}

@@ -128,4 +128,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         parts = [model.probabilities(model.rows(texts[i:i + 1000])) for i in range(0, len(texts), 1000)]
         return pd.DataFrame(np.concatenate([*parts, np.zeros((0, len(CATEGORIES)))]), columns=list(CATEGORIES))
 
-    return docs.withColumn(into, score(text_col))
+    return docs.withColumn(into, score.asNondeterministic()(text_col))  # evaluated once for all categories
