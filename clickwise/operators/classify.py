@@ -199,7 +199,7 @@ def conversion_forest(scaled: DataFrame, seed: int = 7, trees: int = 10, max_cat
     labels = StringIndexer(inputCol="label_text", outputCol="label_idx").fit(data)
     pipe = Pipeline(stages=[
         labels,
-        VectorIndexer(inputCol="fv", outputCol="fx", maxCategories=max_categories),
+        VectorIndexer(inputCol="fv", outputCol="fx", maxCategories=max_categories, handleInvalid="keep"),
         RandomForestClassifier(featuresCol="fx", labelCol="label_idx", numTrees=trees, seed=seed),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels),
     ])
@@ -247,9 +247,9 @@ RETENTION_FEATURES = ("consume", "join_time", "count_duration")
 
 def retention_pipeline(iterations: int = 10, reg: float = 0.01) -> Pipeline:
     """Centre and scale by training statistics, then a linear SVM without
-    intercept."""
+    intercept.  The features must not be NULL."""
     return Pipeline(stages=[
-        VectorAssembler(inputCols=list(RETENTION_FEATURES), outputCol="raw", handleInvalid="skip"),
+        VectorAssembler(inputCols=list(RETENTION_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LinearSVC(featuresCol="features", labelCol="label", maxIter=iterations, regParam=reg, fitIntercept=False),
     ])
@@ -257,8 +257,9 @@ def retention_pipeline(iterations: int = 10, reg: float = 0.01) -> Pipeline:
 
 def retention_svm(training: DataFrame, seed: int = 5, iterations: int = 10, reg: float = 0.01
                   ) -> tuple[DataFrame, PipelineModel]:
-    """Fit on about 80% of subscribers; test rows with margin and prediction."""
-    parts = exact_split(training, 0.2, seed, key="phone_no")
+    """Fit on about 80% of subscribers; test rows with margin and prediction.
+    A NULL feature counts as 0."""
+    parts = exact_split(training.fillna(0, list(RETENTION_FEATURES)), 0.2, seed, key="phone_no")
     model = retention_pipeline(iterations, reg).fit(parts.where(F.col("part") == "train"))
     pred = model.transform(parts.where(F.col("part") == "test"))
     margin = vector_to_array("rawPrediction")[1]
@@ -280,7 +281,8 @@ def binary_metrics(pred: DataFrame, label: str = "label", score: str = "margin",
 
 
 def retention_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Every subscriber with features, labelled by the saved model."""
-    model.stages[0].setHandleInvalid("keep")
-    pred = model.transform(features)
-    return pred.select("phone_no", *RETENTION_FEATURES, F.col("prediction").cast("double").alias("label"))
+    """Every subscriber with features, labelled by the saved model.  A NULL
+    feature counts as 0, as in training, and is returned as it was."""
+    given = features.withColumn("given", F.struct(*RETENTION_FEATURES))
+    pred = model.transform(given.fillna(0, list(RETENTION_FEATURES)))
+    return pred.select("phone_no", "given.*", F.col("prediction").cast("double").alias("label"))

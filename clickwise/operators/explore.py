@@ -150,14 +150,11 @@ def page_type_share(df: DataFrame, category: str = ARTICLE_CATEGORY, url: str =
     return out.withColumn("share", _pct(F.col("visits"), F.sum("visits").over(_all())))
 
 
-def url_rule_expression(rules: DataFrame, max_rules: int = 10_000) -> Column:
+def url_rule_expression(rules: DataFrame) -> Column:
     """First matching (category, LIKE pattern) rule's tag, else the URL.
 
-    The rule table is configuration: its size is checked before it is folded
-    into one CASE expression that runs inside whole-stage codegen.
+    The rule table is configuration, and becomes one CASE expression.
     """
-    if rules.count() > max_rules:
-        raise ValueError(f"more than {max_rules} URL rules; the rule table is expected to be configuration")
     expr = None
     for r in rules.orderBy("rule_no").collect():
         cond = (F.col("fullurlid") == F.lit(r["fullurlid"])) & F.col("fullurl").like(r["pattern"])

@@ -81,7 +81,6 @@ SCHEDULER_LABEL_RULES = [r for r in DEFAULT_LABEL_RULES if r[0] not in (BROADBAN
 ]
 
 RULE_SCHEMA = "family string, position int, label string, rule string, literal boolean"
-MAX_RULES_PER_FAMILY = 1000
 
 
 def default_rules(spark: SparkSession, preset: str = "project") -> DataFrame:
@@ -92,13 +91,8 @@ def default_rules(spark: SparkSession, preset: str = "project") -> DataFrame:
 
 def family_rules(rules: DataFrame, family: str) -> list[tuple[str, str, bool]]:
     """The family's (label, predicate, literal) rules in position order.
-
-    The rule table is configuration; its size per family is checked before
-    it reaches the driver."""
-    fam = rules.where(F.col("family") == family)
-    if fam.count() > MAX_RULES_PER_FAMILY:
-        raise ValueError(f"family {family!r} has more than {MAX_RULES_PER_FAMILY} rules")
-    rows = fam.orderBy("position").select("label", "rule", "literal").collect()
+    They are configuration, and become one expression."""
+    rows = rules.where(F.col("family") == family).orderBy("position").select("label", "rule", "literal").collect()
     if not rows:
         raise KeyError(f"no label rules for family {family!r}")
     return [(r["label"], r["rule"], bool(r["literal"])) for r in rows]

@@ -27,52 +27,35 @@ def baskets(df: DataFrame, key: str = "userid", item: str = "fullurl", min_size:
     return out.where(F.size("items") >= min_size)
 
 
-# Largest basket whose every subset may be listed: when the minimum count is
-# one, each subset of every basket is frequent, so a basket of b items alone
-# yields 2**b - 1 itemsets.
-MAX_SUBSET_BASKET = 24
+# Baskets that an itemset needs at the very least, whatever the relative support.
+MIN_BASKETS = 3
 
 
-class InfeasibleMining(ValueError):
-    """The requested support makes the itemset listing astronomically large."""
-
-
-def min_basket_count(n_baskets: int, min_support: float) -> int:
-    """Baskets an itemset needs at ``min_support`` (FP-Growth's rounding)."""
-    return math.ceil(min_support * n_baskets)
-
-
-def check_mining_feasible(basket_df: DataFrame, min_support: float, items: str = "items") -> None:
-    """Refuse, before any mining, a support whose answer cannot be listed.
-
-    With a minimum count of one every subset of every basket is frequent;
-    the largest basket then gives a lower bound of 2**size - 1 itemsets.
-    """
-    n = basket_df.count()
-    if min_basket_count(n, min_support) > 1:
-        return
-    biggest = basket_df.agg(F.max(F.size(items))).first()[0] or 0
-    if biggest > MAX_SUBSET_BASKET:
-        raise InfeasibleMining(
-            f"min_support {min_support} over {n} baskets needs only one basket per itemset, so all "
-            f"2**{biggest} - 1 subsets of the largest basket are frequent; choose a support of at least "
-            f"{2 / n:.6g}")
+def needed_baskets(n_baskets: int, min_support: float) -> int:
+    """Baskets that must contain an itemset for it to be frequent."""
+    return max(MIN_BASKETS, math.ceil(min_support * n_baskets))
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float, items: str = "items",
                       num_partitions: int | None = None) -> DataFrame:
-    """Every itemset contained in at least ``min_support * N`` baskets, with
-    its basket count; items sorted ascending.  The itemsets are mined once and
-    checkpointed, so later thresholds filter them without mining again."""
-    check_mining_feasible(basket_df, min_support, items)
+    """Every itemset that at least ``max(3, min_support * N)`` of the N
+    baskets contain, with its basket count; items sorted ascending.
+
+    A support that only one or two baskets reach would list every subset of a
+    large basket, which is why three are the least.  The itemsets are mined
+    once and checkpointed, so later thresholds filter them without mining
+    again."""
     spark = basket_df.sparkSession
     checkpoint_root(spark)
-    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
+    n = basket_df.count()
+    # Half a basket less, so that rounding can't raise the count that the miner derives from the share.
+    share = min(1.0, (needed_baskets(n, min_support) - 0.5) / max(n, 1))
+    fp = FPGrowth(itemsCol=items, minSupport=share, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(basket_df.select(items))
     found = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    return found.checkpoint(eager=True)
+    return found.where(F.col("freq") >= needed_baskets(n, min_support)).checkpoint(eager=True)
 
 
 def rules_from_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -89,7 +72,7 @@ def rules_from_itemsets(itemsets: DataFrame) -> DataFrame:
 def filter_rules(rules: DataFrame, n_baskets: int, min_support: float, min_confidence: float) -> DataFrame:
     """Rules whose itemset is frequent at ``min_support`` and whose confidence
     reaches ``min_confidence``."""
-    return rules.where((F.col("freq") >= F.lit(min_support * n_baskets)) & (F.col("confidence") >= min_confidence))
+    return rules.where((F.col("freq") >= F.lit(needed_baskets(n_baskets, min_support))) & (F.col("confidence") >= min_confidence))
 
 
 def association_rules(basket_df: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
@@ -304,7 +287,7 @@ def rule_threshold_sweep(itemsets: DataFrame, candidates: DataFrame, n_baskets:
     spark = itemsets.sparkSession
     low = min(supports)
     cand = filter_rules(candidates, n_baskets, low, 0.0)
-    a = itemsets.agg(*[F.count_if(F.col("freq") >= F.lit(s * n_baskets)).alias(f"s{i}")
+    a = itemsets.agg(*[F.count_if(F.col("freq") >= F.lit(needed_baskets(n_baskets, s))).alias(f"s{i}")
                        for i, s in enumerate(supports)]).first()
     r = cand.agg(*[F.count_if(F.col("confidence") >= c).alias(f"c{i}") for i, c in enumerate(confidences)]).first()
     head = [("itemsets", float(s), None, a[f"s{i}"]) for i, s in enumerate(supports)]
@@ -340,7 +323,7 @@ def rule_grid_search(candidates: DataFrame, n_baskets: int, supports: Sequence[f
     grid = [(i, float(s), float(c)) for i, (s, c) in enumerate((s, c) for s in supports for c in confidences)]
     cells = spark.createDataFrame(grid, "cell int, min_support double, min_confidence double")
     # The grid has a fixed, small number of cells; broadcasting it is bounded.
-    tagged = candidates.join(F.broadcast(cells), (F.col("freq") >= F.col("min_support") * F.lit(n_baskets))
+    tagged = candidates.join(F.broadcast(cells), (F.col("freq") >= F.greatest(F.lit(MIN_BASKETS), F.col("min_support") * F.lit(n_baskets)))
                              & (F.col("confidence") >= F.col("min_confidence")))
     recs = recommend_by_rules(history, tagged.select("cell", "antecedent", "consequent", "confidence"), k, user, item,
                               group_cols=["cell"])

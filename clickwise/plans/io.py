@@ -5,6 +5,7 @@ backfill replays."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.columns import parse_json_tags
 from clickwise.operators import backfill, cleaning, profile, rules
 from clickwise.plans import models, subscribers
-from clickwise.plans.common import AS_OF
+from clickwise.plans.common import AS_OF, folder_key
 from clickwise.session import run_path
 from clickwise.sources import catalog, files
 from clickwise.sources.tables import (
@@ -74,7 +75,7 @@ def viewing_lookback(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _weeks_path(spark: SparkSession, base: str) -> str:
-    return run_path(spark, "tables", f"viewing_weeks-{abs(hash(base)):x}")
+    return run_path(spark, "tables", f"viewing_weeks-{folder_key(base)}")
 
 
 def viewing_week_partitions(spark: SparkSession, base: str) -> DataFrame:
@@ -150,19 +151,27 @@ FAMILY_INPUTS = {
 }
 
 
+def computed_first(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """The rows from a table written for them, to replace another table with
+    once nothing can fail but the copy."""
+    path = run_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_label_family(spark: SparkSession, base: str, family: str, profile_path: str, first: bool) -> DataFrame:
     """Compute one family named by a trigger and store it in the profile.
 
     The family must exist in the rule table, otherwise nothing is written.
-    The first family of a rebuild overwrites the profile, later ones append;
-    the rows are computed completely before the write starts, and Spark's
-    commit protocol publishes a write only when it succeeds.
+    The first family of a rebuild overwrites the profile, later ones append.
+    The rows are first computed into a table of their own, so a family that
+    fails leaves the profile as it was.
     """
     rule_table = subscribers.rules(spark, base)
     if rule_table.where(F.col("family") == family).limit(1).count() == 0 or family not in FAMILY_INPUTS:
         raise KeyError(f"unknown label family {family!r}")
     table, compute = FAMILY_INPUTS[family]
-    rows = compute(read_table(spark, base, table), rule_table)
+    rows = computed_first(spark, compute(read_table(spark, base, table), rule_table), "label-family")
     rows.write.mode("overwrite" if first else "append").parquet(profile_path)
     return rows
 
@@ -179,7 +188,7 @@ def rebuilt_profile(spark: SparkSession, base: str) -> DataFrame:
     rows = subscribers.profile_rows(spark, base)
     path = run_path(spark, "tables", "profile")
     retention = models.retention_labels(spark, base)
-    rows.unionByName(retention).write.mode("overwrite").parquet(path)
+    computed_first(spark, rows.unionByName(retention), "profile").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).where(F.col("parent_label") != profile.RETENTION)
 
 

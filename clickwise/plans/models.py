@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import classify, profile
 from clickwise.plans import subscribers
-from clickwise.plans.common import stage
+from clickwise.plans.common import folder_key, stage
 from clickwise.session import run_path
 from clickwise.sources.tables import VISIT_LOG, read_table
 
@@ -66,7 +66,7 @@ def forest_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _retention_model_path(spark: SparkSession, base: str) -> str:
-    return run_path(spark, "models", f"retention-{abs(hash(base)):x}")
+    return run_path(spark, "models", f"retention-{folder_key(base)}")
 
 
 def retention_test_predictions(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import cleaning, paths, relational
-from clickwise.plans.common import stage
+from clickwise.plans.common import folder_key, stage
 from clickwise.session import run_path
 from clickwise.sources.tables import VISIT_LOG, read_table
 
@@ -59,7 +59,7 @@ def clustered(spark: SparkSession, base: str) -> DataFrame:
     the previous one."""
     def build() -> DataFrame:
         assigned, model = paths.path_kmeans(vectors(spark, base), K, KMEANS_SEED)
-        model.write().overwrite().save(run_path(spark, "models", f"path_kmeans-{abs(hash(base)):x}"))
+        model.write().overwrite().save(run_path(spark, "models", f"path_kmeans-{folder_key(base)}"))
         return assigned
     return stage(spark, base, "path_clusters", build)
 

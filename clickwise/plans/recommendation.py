@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import cleaning, factors, relational, rules
-from clickwise.plans.common import stage
+from clickwise.plans.common import folder_key, stage
 from clickwise.session import run_path
 from clickwise.sources import catalog, files
 from clickwise.sources.tables import VISIT_LOG, read_table
@@ -90,31 +90,40 @@ def als_grid(spark: SparkSession, base: str) -> DataFrame:
     rows = scored.collect()
     best = max(range(len(rows)), key=lambda i: (rows[i]["mean_f1"], -i))
     winner = {c: rows[best][c] for c in ["rank", "iterations", "reg", "alpha", "implicit", "k"]}
-    catalog.append_params(spark, run_path(spark, "logs", "als_params"), winner, PARAM_SCHEMA)
+    catalog.append_params(spark, _als_log(spark, base), winner, PARAM_SCHEMA)
     return scored
 
 
 def _als_model_path(spark: SparkSession, base: str) -> str:
-    return run_path(spark, "models", f"als-{abs(hash(base)):x}")
+    return run_path(spark, "models", f"als-{folder_key(base)}")
+
+
+def _als_log(spark: SparkSession, base: str) -> str:
+    return run_path(spark, "logs", f"als_params-{folder_key(base)}")
+
+
+def fitted_als(spark: SparkSession, base: str) -> ALSModel:
+    """A factor model fitted with the newest logged settings."""
+    p = catalog.newest_params(spark, _als_log(spark, base), ALS_DEFAULTS)
+    train = split_ratings(spark, base).where(F.col("part") == "train")
+    return factors.als_fit(train, int(p["rank"]), int(p["iterations"]), float(p["reg"]), float(p["alpha"]),
+                           bool(p["implicit"]))
 
 
 def trained_als(spark: SparkSession, base: str) -> ALSModel:
-    """The factor model with the newest logged settings, saved (replacing the
-    previous one) and loaded back."""
-    key = ("als", spark.sparkContext.applicationId, base)
-    path = _MODELS.get(key)
-    if path is None:
-        p = catalog.newest_params(spark, run_path(spark, "logs", "als_params"), ALS_DEFAULTS)
-        train = split_ratings(spark, base).where(F.col("part") == "train")
-        model = factors.als_fit(train, int(p["rank"]), int(p["iterations"]), float(p["reg"]), float(p["alpha"]),
-                                bool(p["implicit"]))
-        path = _als_model_path(spark, base)
-        model.write().overwrite().save(path)
-        _MODELS[key] = path
+    """The saved factor model; it is fitted anew, replacing the saved one,
+    when newer settings have been logged."""
+    settings = catalog.newest_params(spark, _als_log(spark, base), ALS_DEFAULTS)
+    key = (spark.sparkContext.applicationId, base)
+    path = _als_model_path(spark, base)
+    if _MODELS.get(key) != str(settings):
+        fitted_als(spark, base).write().overwrite().save(path)
+        _MODELS[key] = str(settings)
     return ALSModel.load(path)
 
 
-_MODELS: dict[tuple, str] = {}
+# The settings that the saved model of each application and folder has.
+_MODELS: dict[tuple[str, str], str] = {}
 
 
 def als_recommendations(spark: SparkSession, base: str) -> DataFrame:
@@ -133,9 +142,9 @@ def als_ranked_train_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def als_model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    """Save the trained model over an older one, reload, and score the train
-    pairs with both."""
-    fitted = trained_als(spark, base)
+    """Save a freshly fitted model over an older one, reload it, and score the
+    train pairs with the model in memory and the reloaded one."""
+    fitted = fitted_als(spark, base)
     train = split_ratings(spark, base).where(F.col("part") == "train")
     path = run_path(spark, "models", "als_roundtrip")
     factors.als_fit(train, rank=5, iterations=2, seed=1).write().overwrite().save(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwise.plans.common import folder_key
 from clickwise.session import run_path
 from clickwise.sources.tables import ORDER_FEED
 from clickwise.streaming import orders
@@ -18,7 +19,7 @@ def metric_store(spark: SparkSession, base: str) -> str:
     run) and return the store folder."""
     key = (spark.sparkContext.applicationId, base)
     if key not in _DRAINED:
-        tag = f"{abs(hash(base)):x}"
+        tag = folder_key(base)
         store = run_path(spark, "streams", tag, "store")
         orders.run_order_metrics(spark, base, store, run_path(spark, "streams", tag, "checkpoint"), FEED_FILES)
         _DRAINED[key] = store
@@ -26,7 +27,7 @@ def metric_store(spark: SparkSession, base: str) -> str:
 
 
 def parsed_orders(spark: SparkSession, base: str) -> DataFrame:
-    tag = f"{abs(hash(base)):x}"
+    tag = folder_key(base)
     sink = run_path(spark, "streams", tag, "parsed")
     orders.run_order_parse(spark, base, sink, run_path(spark, "streams", tag, "parsed_checkpoint"), FEED_FILES)
     return spark.read.parquet(sink)

@@ -135,14 +135,12 @@ def test_itemsets_and_rules_match_brute_force(spark):
     assert got == want
 
 
-def test_mining_refuses_unlistable_support(spark):
-    df = spark.createDataFrame([("u", [f"p{i:02d}" for i in range(40)]), ("v", ["a", "b"])],
+def test_itemsets_need_three_baskets_at_any_support(spark):
+    large = [f"p{i:02d}" for i in range(40)]
+    df = spark.createDataFrame([("u", large), ("v", ["a", "b"]), ("w", ["a", "b", "p00"]), ("x", ["a", "b"])],
                                "userid string, items array<string>")
-    try:
-        rules.frequent_itemsets(df, 0.1)
-    except rules.InfeasibleMining:
-        return
-    raise AssertionError("expected the listing to be refused")
+    got = {tuple(r["items"]): r["freq"] for r in rules.frequent_itemsets(df, 0.001).collect()}
+    assert got == {("a",): 3, ("b",): 3, ("a", "b"): 3}
 
 
 RULES = [(["a", "b"], ["c"], 0.4), (["a"], ["d"], 0.9), (["b"], ["d"], 0.5)]
