@@ -117,10 +117,10 @@ def brute_force_itemsets(baskets: list[set], min_count: int) -> dict[tuple, int]
 
 
 def test_itemsets_and_rules_match_brute_force(spark):
-    baskets = [{"a", "b", "c"}, {"a", "b"}, {"a", "c"}, {"b", "c", "d"}, {"a", "b", "c", "d"}, {"d", "e"}]
+    baskets = [{"a", "b", "c"}, {"a", "b"}, {"a", "c"}, {"b", "c", "d"}, {"a", "b", "c", "d"}, {"d", "e"}] * 2
     df = spark.createDataFrame([(f"u{i}", sorted(b)) for i, b in enumerate(baskets)], "userid string, items array<string>")
     its = {tuple(r["items"]): r["freq"] for r in rules.frequent_itemsets(df, 2 / 6).collect()}
-    assert its == brute_force_itemsets(baskets, 2)
+    assert its == brute_force_itemsets(baskets, 4)
     got = {(tuple(r["antecedent"]), r["consequent"][0]): round(r["confidence"], 9)
            for r in rules.association_rules(df, 2 / 6, 0.5).collect()}
     want = {}
@@ -227,20 +227,20 @@ def test_exact_split_sizes(spark):
 
 
 def test_threshold_sweep_and_grid_on_small_baskets(spark):
-    baskets = [{"a", "b", "c"}, {"a", "b"}, {"a", "c"}, {"b", "c", "d"}, {"a", "b", "c", "d"}, {"d", "e"}]
+    baskets = [{"a", "b", "c"}, {"a", "b"}, {"a", "c"}, {"b", "c", "d"}, {"a", "b", "c", "d"}, {"d", "e"}] * 2
     df = spark.createDataFrame([(f"u{i}", sorted(b)) for i, b in enumerate(baskets)], "userid string, items array<string>")
     low = 2 / 6
     its = rules.frequent_itemsets(df, low)
     cand = rules.rules_from_itemsets(its)
     sweep = {(r["kind"], r["threshold"], r["length"]): r["n"] for r in
-             rules.rule_threshold_sweep(its, cand, 6, [low, 3 / 6], [0.5, 0.8], 0.5).collect()}
-    assert sweep[("itemsets", low, None)] == len(brute_force_itemsets(baskets, 2))
-    assert sweep[("itemsets", 3 / 6, None)] == len(brute_force_itemsets(baskets, 3))
+             rules.rule_threshold_sweep(its, cand, 12, [low, 3 / 6], [0.5, 0.8], 0.5).collect()}
+    assert sweep[("itemsets", low, None)] == len(brute_force_itemsets(baskets, 4))
+    assert sweep[("itemsets", 3 / 6, None)] == len(brute_force_itemsets(baskets, 6))
     assert sweep[("rules", 0.5, None)] == rules.association_rules(df, low, 0.5).count()
     assert sum(n for (kind, _, _), n in sweep.items() if kind == "length") == sweep[("rules", 0.5, None)]
     hist = spark.createDataFrame([("x", "a"), ("y", "b"), ("y", "c")], "userid string, fullurl string")
     actual = spark.createDataFrame([("x", "b"), ("y", "a")], "userid string, fullurl string")
-    grid = rules.rule_grid_search(cand, 6, [low, 3 / 6], [0.5, 0.8], hist.select("userid").distinct(), hist, actual)
+    grid = rules.rule_grid_search(cand, 12, [low, 3 / 6], [0.5, 0.8], hist.select("userid").distinct(), hist, actual)
     rows = grid.collect()
     assert len(rows) == 4 and sum(r["is_best"] for r in rows) == 1
     assert all(0.0 <= r["mean_f1"] <= 1.0 for r in rows)
