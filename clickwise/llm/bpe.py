@@ -17,14 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickwise.llm.tokens import WordEncoder, kept
-
-
-def _byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a vocabulary: itself, or else the next one from U+0100."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+from clickwise.llm.tokens import WordEncoder, byte_letters, kept
 
 
 class BytePairs:
@@ -32,7 +25,7 @@ class BytePairs:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        letters, vocab = _byte_letters(), spec["model"]["vocab"]
+        letters, vocab = {c: b for b, c in byte_letters().items()}, spec["model"]["vocab"]
         strings = {i: bytes(letters[c] for c in word) for word, i in vocab.items()}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         strings |= {i: word.encode() for word, i in special.items()}
@@ -71,7 +64,7 @@ class BytePairs:
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.words.encode(text), dtype=np.int32)
+        return next(self.words.encode([text]))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
@@ -87,7 +80,7 @@ def encoded(text: Column | str, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pairs = kept("byte-pairs", definition, BytePairs)
-        ids = [pairs.encode(t or "") for t in texts.to_pylist()]
+        ids = list(pairs.words.encode(t or "" for t in texts.to_pylist()))
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
@@ -101,6 +94,6 @@ def decoded(ids: Column | str, definition: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         pairs = kept("byte-pairs", definition, BytePairs)
-        return pa.array([None if x.values is None else pairs.decode(x.values.to_pylist()) for x in lists], pa.string())
+        return pa.array([None if x.values is None else pairs.decode(x.values.to_numpy().tolist()) for x in lists], pa.string())
 
     return decode(ids)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.llm.tokens import WordEncoder, kept
+from clickwise.llm.tokens import WordEncoder, byte_letters, kept
 
 MAGIC = b"DAC1"
 BLOCK = 512  # entries per count of the rank directory
@@ -100,16 +100,18 @@ class PackedIds:
         return self.slice(int(self.starts[k]), int(self.starts[k + 1]))
 
 
-def _library_encoder(definition: str) -> WordEncoder:
+def library_encoder(definition: str) -> WordEncoder:
+    """An encoder whose merges the tokenizers library does."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    model, letters = tokenizer.model, byte_letters()
 
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return WordEncoder(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids, special)
+    def piece_ids(piece: str) -> list[int]:
+        return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+
+    return WordEncoder(piece_ids, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
 
 def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, id_col: str = "doc_id",
@@ -124,7 +126,7 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, id
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = kept("library", definition, _library_encoder)
+        encoder = kept("library", definition, library_encoder)
         names, ids, size, before, number, part = [], [], 0, 0, 0, None
 
         def segment() -> pd.DataFrame:
@@ -132,8 +134,9 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, id
                                  "doc_ids": [names], "data": [pack(ids)]})
 
         for batch in batches:
-            for part, name, text in zip(batch["part"], batch["id"], batch["text"]):
-                own = np.append(np.frombuffer(encoder.encode(text or ""), np.uint32), np.uint32(end_id))
+            encoded = encoder.encode(text or "" for text in batch["text"])
+            for part, name, own in zip(batch["part"], batch["id"], encoded):
+                own = np.append(own.view(np.uint32), np.uint32(end_id))
                 names.append(None if pd.isna(name) else name)
                 ids.append(own)
                 size += len(own)

@@ -1,8 +1,8 @@
-"""Byte-level BPE over whole texts, with words and their pieces remembered between texts.
+"""Byte-level BPE over whole texts, word by word.
 
-A space after another visible character always opens a new token, so a text
-can be cut there and its words encoded one by one.  Most words repeat, and a
-repeated one costs a dictionary look-up.
+A space before a visible character always opens a new token, so texts can be
+cut there.  Most words repeat: the words of a group of texts are numbered, each
+distinct one is encoded once, and the texts' ids are gathered by number.
 """
 
 from __future__ import annotations
@@ -10,16 +10,25 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 import regex
 
 # How byte-level vocabularies cut text before merging: contractions, words, numbers, symbols, white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_SPACED_OUT = re.compile(r"\s ")          # white space before a space: words can't be told by single spaces
-_WORD_START = re.compile(r"(?<=\S)(?= )")
-_SLICE = 1 << 20                          # characters of a text that are cut into words at once
+_WORD_START = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
+_GROUP = 1 << 22  # characters whose words are numbered together
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a vocabulary: itself, or else the next one from U+0100."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class Remembered(dict):
@@ -40,51 +49,75 @@ class Remembered(dict):
         return value
 
 
-class WordEncoder:
-    """Encodes texts, given the ids of single pieces and of special tokens.
+def _slices(text: str) -> Iterator[str]:
+    """A long text in parts that start where tokens do."""
+    at = 0
+    while cut := _WORD_START.search(text, at + _GROUP):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
 
-    Ids are 32-bit numbers in the machine's byte order, joined to bytes.
-    """
+
+class WordEncoder:
+    """Encodes texts, given the ids of single pieces and of special tokens."""
 
     def __init__(self, piece_ids: Callable[[str], list[int]], special: dict[str, int], words: int = 300_000,
                  pieces: int = 350_000) -> None:
         self.pieces = Remembered(lambda piece: array("i", piece_ids(piece)).tobytes(), pieces)
-        self.spaced = Remembered(self._encode_word, words)
+        self.words = Remembered(self._encode_word, words)
         self.special = {token: array("i", [i]).tobytes() for token, i in special.items()}
         self.around_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
-    def encode(self, text: str) -> bytes:
-        if _SPACED_OUT.search(text):
-            return b"".join(map(self.encode_part, _WORD_START.split(text)))
-        return b"".join(map(self._encode_slice, self._slices(text)))
-
-    @staticmethod
-    def _slices(text: str) -> Iterator[str]:
-        at = 0
-        while (cut := text.find(" ", at + _SLICE)) > 0:
-            yield text[at:cut]
-            at = cut
-        yield text[at:]
-
-    def _encode_slice(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        return self.encode_part(first) + b"".join(map(self.spaced.__getitem__, rest))
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of every text, in order, as 32-bit numbers."""
+        group, size = [], 0
+        for text in texts:
+            if size + len(text) > _GROUP:
+                yield from self._encode_group(group)
+                group, size = [], 0
+            if len(text) > _GROUP:
+                yield np.concatenate([ids for part in self._parts(text) for s in _slices(part)
+                                      for ids in self._encode_group([s])])
+            else:
+                group.append(text)
+                size += len(text)
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
+        words, ends = [], [0]
+        for text in texts:
+            for part in self._parts(text):
+                words += self._cut(part)
+            ends.append(len(words))
+        numbered = pa.array(words, pa.large_string()).dictionary_encode()
+        found = [self.words[word] for word in numbered.dictionary.to_pylist()]
+        starts = np.cumsum([0, *map(len, found)]) // 4
+        lists = pa.LargeListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(found), np.int32)))
+        chosen = lists.take(numbered.indices)
+        ids, at = chosen.values.to_numpy(), chosen.offsets.to_numpy()[ends]
+        return [ids[start:end] for start, end in zip(at, at[1:])]
+
+    def _parts(self, text: str) -> list[str]:
+        """The text with its special tokens as parts of their own."""
+        return self.around_special.split(text) if any(token in text for token in self.special) else [text]
+
+    def _cut(self, text: str) -> list[str]:
+        """The words of a part, each without the space that opens it; the first one has none, which a space marks."""
+        if text in self.special:
+            return [f" {text}"]
+        words = _WORD_START.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+        words[0] = f" {words[0]}"
+        return words
 
     def _encode_word(self, word: str) -> bytes:
-        """The ids of a space and a word; letters with at most one sign behind them need no pattern to be cut."""
+        """The ids of a word; letters with at most one sign behind them need no pattern to be cut."""
+        if word[0] == " ":
+            return self.special.get(word[1:]) or self._encode_plain(word[1:])
         if word.isalpha():
             return self.pieces[f" {word}"]
         if word[:-1].isalpha() and word[-1] in ",.;:!?":
             return self.pieces[f" {word[:-1]}"] + self.pieces[word[-1]]
-        return self.encode_part(f" {word}")
-
-    def encode_part(self, text: str) -> bytes:
-        """The ids of a text that starts and ends where tokens do."""
-        for token in self.special:
-            if token in text:
-                return b"".join(self.special.get(part) or self._encode_plain(part)
-                                for part in self.around_special.split(text))
-        return self._encode_plain(text)
+        return self._encode_plain(f" {word}")
 
     def _encode_plain(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clickwise.llm import bpe, packed_ids
+from clickwise.llm import bpe, packed_ids, tokens
 from clickwise.llm.queries import vocabulary
 from clickwise.llm.tokens import WordEncoder
 
@@ -35,8 +36,21 @@ def test_words_are_remembered_within_their_limit(definition):
     pairs = bpe.BytePairs(definition)
     small = WordEncoder(lambda piece: pairs.merge(piece.encode()), {}, words=3, pieces=3)
     text = "one two three four five six one two, seven. one"
-    assert small.encode(text) == pairs.words.encode(text)
-    assert len(small.spaced) <= 3 and len(small.spaced.older) <= 3
+    assert next(small.encode([text])).tolist() == pairs.encode(text).tolist()
+    assert len(small.words) <= 3 and len(small.words.older) <= 3
+
+
+@pytest.mark.parametrize("group", [1, 7, 1 << 22])
+def test_mixed_white_space_and_special_tokens_at_any_group_size(definition, monkeypatch, group):
+    monkeypatch.setattr(tokens, "_GROUP", group)
+    library = Tokenizer.from_str(definition)
+    parts = ["a", "Bc", "été", "12", "'s", "'", ".", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "\u3000", "<|endoftext|>", "🙂"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for encoder in (packed_ids.library_encoder(definition), bpe.BytePairs(definition).words):
+        for text, ids, own in zip(texts, want, encoder.encode(texts), strict=True):
+            assert own.tolist() == ids, text
 
 
 def test_any_token_is_read_in_place():
