@@ -1,29 +1,31 @@
 """Live order metrics with Structured Streaming.
 
 Order messages arrive as rows ``(msg_id, partition_no, offset_no,
-arrived_at, line)``.  Each micro-batch is reduced to increments (per
-ten-second slice, per hour and per topic partition's next offset) and written
-as one directory keyed by the reader's checkpoint and the batch id.  That write is the commit: metrics
-and offsets land together, a replayed batch overwrites its own directory
-(idempotent), and all totals are sums over committed batches, so no streaming
-state, watermark or late-data cut-off is needed and a late message still
-counts from its own arrival time.
+arrived_at, line)``.  Each micro-batch adds one folder to the metric store.  It
+holds the batch's ten-second slices, and what all batches so far add up to: the
+totals of every hour and each topic partition's next offset.  Totals are read
+from the newest folder alone, however many batches there are.
+
+Spark's success marker commits metrics and offsets together.  Folders without
+it are ignored, and a batch that is replayed after its commit changes nothing.
+A late message counts from its own arrival time.  One reader at a time may
+write to a store.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.orders import order_cost, order_is_valid
 
 FEED_SCHEMA = "msg_id bigint, partition_no int, offset_no bigint, arrived_at timestamp, line string"
-SLICE = "10 seconds"
-STORE_SCHEMA = ("kind string, key timestamp, partition_no int, orders bigint, valid_orders bigint, "
-                "revenue double, next_offset bigint")
+SLICE_SECONDS = 10
+STORE_SCHEMA = ("key timestamp, orders bigint, valid_orders bigint, revenue double, latest timestamp, "
+                "partition_no int, next_offset bigint, kind string")
 
 
 def read_order_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -58,75 +60,84 @@ def parse_orders(messages: DataFrame) -> DataFrame:
                            order_is_valid("line").alias("valid"), order_cost("line").alias("cost"))
 
 
-def stored_offsets(spark: SparkSession, store: str) -> DataFrame | None:
-    """Next offset to read per topic partition, from committed batches."""
-    log = read_store(spark, store)
-    if log is None:
-        return None
-    return log.where(F.col("kind") == "offset").groupBy("partition_no").agg(F.max("next_offset").alias("_from"))
+def _commits(spark: SparkSession, store: str) -> list[str]:
+    """The names of a store's finished batches, oldest first: number, reader and batch id."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system of the
-    path (local, HDFS or object store alike)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _read(spark: SparkSession, store: str, commits: list[str]) -> DataFrame:
+    if not commits:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*(f"{store}/{name}" for name in commits))
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STORE_SCHEMA + ", reader string, batch_id bigint").parquet(store)
-    except AnalysisException:
-        return None
+def read_state(spark: SparkSession, store: str) -> DataFrame:
+    """The newest batch's rows, by kind: hour and offset (over all batches), start (where its reader began) and slice
+    (its own)."""
+    return _read(spark, store, _commits(spark, store)[-1:])
 
 
-def batch_increments(parsed: DataFrame) -> DataFrame:
-    """One batch's increments: per slice, per hour, and per partition's next
-    offset, as rows of one table."""
-    valid_cost = F.when(F.col("valid"), F.col("cost"))
-    measures = [F.count(F.lit(1)).alias("orders"), F.count_if("valid").alias("valid_orders"),
-                F.coalesce(F.sum(valid_cost), F.lit(0.0)).alias("revenue")]
-    slices = parsed.groupBy(F.window("arrived_at", SLICE).start.alias("key")).agg(*measures)
-    hours = parsed.groupBy(F.date_trunc("hour", "arrived_at").alias("key")).agg(*measures)
-    offsets = parsed.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("next_offset"))
-    span = parsed.agg(F.min("arrived_at").alias("_lo"), F.max("arrived_at").alias("_hi")).where(F.col("_lo").isNotNull())
-    first = span.select(F.col("_lo").alias("key"))
-    last = span.select(F.col("_hi").alias("key"))
-    nul = {"key": F.lit(None).cast("timestamp"), "partition_no": F.lit(None).cast("int"),
-           "orders": F.lit(None).cast("bigint"), "valid_orders": F.lit(None).cast("bigint"),
-           "revenue": F.lit(None).cast("double"), "next_offset": F.lit(None).cast("bigint")}
+def batch_slices(parsed: DataFrame, start: DataFrame) -> DataFrame:
+    """A batch's metrics per slice and topic partition, from the offsets ``start`` (partition_no, next_offset) on."""
+    # One row per topic partition: a bounded broadcast.
+    begin = F.broadcast(start.select("partition_no", F.col("next_offset").alias("_from")))
+    unseen = F.coalesce(F.col("offset_no") >= F.col("_from"), F.lit(True))
+    slice_start = F.timestamp_seconds(F.floor(F.unix_seconds("arrived_at") / SLICE_SECONDS) * SLICE_SECONDS)
+    return parsed.join(begin, "partition_no", "left").where(unseen).groupBy(slice_start.alias("key"), "partition_no").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("valid").alias("valid_orders"),
+        F.coalesce(F.sum(F.when(F.col("valid"), F.col("cost"))), F.lit(0.0)).alias("revenue"),
+        F.max("arrived_at").alias("latest"), (F.max("offset_no") + 1).alias("next_offset"))
 
-    def shaped(df: DataFrame, kind: str) -> DataFrame:
-        cols = [F.lit(kind).alias("kind")] + [F.col(c) if c in df.columns else v.alias(c) for c, v in nul.items()]
-        return df.select(*cols)
 
-    return (shaped(slices, "slice").unionByName(shaped(hours, "hour")).unionByName(shaped(offsets, "offset"))
-            .unionByName(shaped(first, "first")).unionByName(shaped(last, "last")))
+def next_state(batch: DataFrame, before: DataFrame, start: DataFrame) -> DataFrame:
+    """What the store holds after a batch of slices, given its state before and where the batch's reader began."""
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.sum("orders").alias("orders"), F.sum("valid_orders").alias("valid_orders"),
+                                       F.sum("revenue").alias("revenue"), F.max("latest").alias("latest"))
+
+    def past(kind: str) -> DataFrame:
+        return before.where(F.col("kind") == kind).drop("kind")
+
+    kinds = {
+        "slice": added(batch),
+        "hour": added(batch.withColumn("key", F.date_trunc("hour", "key")).unionByName(past("hour"))),
+        "offset": batch.unionByName(past("offset")).groupBy("partition_no").agg(F.max("next_offset").alias("next_offset")),
+        "start": start,
+    }
+    state = before.limit(0)
+    for kind, rows in kinds.items():
+        state = state.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return state
 
 
 def run_order_metrics(spark: SparkSession, folder: str, store: str, checkpoint: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> None:
     """Drain the available messages into the metric store and stop.
 
-    Progress lives in the checkpoint.  A reader started without a checkpoint
-    resumes from the offsets committed in the store (0 when none); with a
-    checkpoint, Spark replays an unfinished batch with the same id, which
-    then overwrites its own store directory.
+    Progress lives in the checkpoint.  A reader whose checkpoint is new to the
+    store counts only messages from the stored offsets on (all, if there are
+    none).  The store keeps where it began, so that this also holds after a
+    crash in any batch.
     """
     parsed = parse_orders(read_order_feed(spark, folder, file_glob, max_files_per_trigger))
-    resume = None if path_exists(spark, f"{checkpoint}/offsets") else stored_offsets(spark, store)
-    if resume is not None:
-        # One row per topic partition: a bounded broadcast.
-        parsed = parsed.join(F.broadcast(resume), "partition_no", "left").where(
-            F.col("offset_no") >= F.coalesce("_from", F.lit(0))).drop("_from")
-
-    # Batch ids restart with a new checkpoint, so the store keys batches by the
-    # checkpoint they belong to as well.
+    # Batch ids restart with a new checkpoint, so a batch's name has both.
     reader = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch_increments(batch).write.mode("overwrite").parquet(f"{store}/reader={reader}/batch_id={batch_id}")
+        session = batch.sparkSession
+        last = _commits(session, store)[-1:]
+        number, writer, written_id = last[0].split("-")[:3] if last else ("0", "", "")
+        if (writer, written_id) == (reader, str(batch_id)):
+            return  # replayed after its commit
+        before = _read(session, store, last)
+        start = before.where(F.col("kind") == ("start" if writer == reader else "offset")).select("partition_no", "next_offset")
+        name = f"{int(number) + 1:012d}-{reader}-{batch_id}-{uuid.uuid4().hex[:8]}"
+        slices = batch_slices(batch, start).persist()
+        next_state(slices, before, start).write.partitionBy("kind").parquet(f"{store}/{name}")
+        slices.unpersist()
 
     q = (parsed.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -141,36 +152,29 @@ def run_order_parse(spark: SparkSession, folder: str, sink: str, checkpoint: str
     q.awaitTermination()
 
 
-def _sums(log: DataFrame, kind: str) -> DataFrame:
-    return log.where(F.col("kind") == kind).groupBy("key").agg(
-        F.sum("orders").alias("orders"), F.sum("valid_orders").alias("valid_orders"), F.sum("revenue").alias("revenue"))
-
-
 def slice_metrics(spark: SparkSession, store: str) -> DataFrame:
     """Orders, valid orders and revenue per ten-second arrival slice."""
-    return _sums(read_store(spark, store), "slice").select(
-        F.col("key").alias("window_start"), F.col("orders").cast("bigint").alias("orders"),
-        F.col("valid_orders").cast("bigint").alias("valid_orders"), F.col("revenue").cast("double").alias("revenue"))
+    slices = _read(spark, store, _commits(spark, store)).where("kind = 'slice' AND key IS NOT NULL")
+    return slices.groupBy(F.col("key").alias("window_start")).agg(
+        F.sum("orders").alias("orders"), F.sum("valid_orders").alias("valid_orders"), F.sum("revenue").alias("revenue"))
 
 
 def running_totals(spark: SparkSession, store: str) -> DataFrame:
     """All-time orders, valid orders and revenue."""
-    log = read_store(spark, store).where(F.col("kind") == "slice")
-    return log.agg(F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-                   F.coalesce(F.sum("valid_orders"), F.lit(0)).cast("bigint").alias("total_valid_orders"),
-                   F.coalesce(F.sum("revenue"), F.lit(0.0)).cast("double").alias("total_cost"))
+    return read_state(spark, store).where("kind = 'hour'").agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.coalesce(F.sum("valid_orders"), F.lit(0)).alias("total_valid_orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_cost"))
 
 
 def hourly_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """Cumulative totals before each whole hour H, from the first boundary
     after the earliest message to the first boundary at or after the latest.
     Rows are bounded by the number of hours spanned."""
-    log = read_store(spark, store)
-    hours = _sums(log, "hour")
-    span = log.agg(F.min(F.when(F.col("kind") == "first", F.col("key"))).alias("_lo"),
-                   F.max(F.when(F.col("kind") == "last", F.col("key"))).alias("_hi")).where(F.col("_lo").isNotNull())
+    hours = read_state(spark, store).where("kind = 'hour' AND key IS NOT NULL")
+    span = hours.agg(F.min("key").alias("_lo"), F.max("latest").alias("_hi")).where(F.col("_lo").isNotNull())
     one_hour = F.expr("INTERVAL 1 HOUR")
-    first = F.date_trunc("hour", "_lo") + one_hour
+    first = F.col("_lo") + one_hour
     last = F.when(F.date_trunc("hour", "_hi") == F.col("_hi"), F.col("_hi")).otherwise(F.date_trunc("hour", "_hi") + one_hour)
     grid = span.select(F.explode(F.sequence(first, F.greatest(first, last), one_hour)).alias("H"))
     # The bucket [H - 1 hour, H) joins snapshot H; a running sum adds all earlier buckets.
@@ -201,8 +205,8 @@ def metric_cells(spark: SparkSession, store: str) -> DataFrame:
 
 
 def batch_cells(spark: SparkSession, store: str) -> DataFrame:
-    """Per-batch increments (increase_cost, increase_order,
-    increase_valid_order), keyed by batch id."""
-    log = read_store(spark, store).where(F.col("kind") == "slice")
-    return log.groupBy("reader", "batch_id").agg(F.sum("revenue").alias("increase_cost"), F.sum("orders").alias("increase_order"),
-                                       F.sum("valid_orders").alias("increase_valid_order"))
+    """What the newest batch added, as (key, value) rows."""
+    new = read_state(spark, store).where("kind = 'slice'")
+    return new.agg(F.sum("revenue").alias("increase_cost"), F.sum("orders").cast("double").alias("increase_order"),
+                   F.sum("valid_orders").cast("double").alias("increase_valid_order")).unpivot(
+        [], ["increase_cost", "increase_order", "increase_valid_order"], "key", "value")

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickwise.functions.orders import order_cost, order_is_valid
@@ -74,6 +76,48 @@ def test_restart_from_checkpoint_and_from_store(spark):
     assert stream_totals(spark, store2) == batch_totals(spark, first + second)
 
 
+def test_crash_in_the_first_batch_of_a_new_checkpoint_counts_nothing_twice(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="orders-")
+    feed, store, fresh = (os.path.join(work, name) for name in ("feed", "store", "fresh"))
+    first, second = feed_rows(0, 90), feed_rows(90, 60)
+    write_part(spark, feed, first, "a")
+    orders.run_order_metrics(spark, feed, store, os.path.join(work, "old"))
+    write_part(spark, feed, second, "b")
+
+    def crash(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(orders, "next_state", crash)
+        orders.run_order_metrics(spark, feed, store, fresh)
+    for _ in range(2):
+        orders.run_order_metrics(spark, feed, store, fresh)
+        assert stream_totals(spark, store) == batch_totals(spark, first + second)
+
+
+def test_batch_replayed_after_its_commit_and_files_waiting(spark):
+    work = tempfile.mkdtemp(prefix="orders-")
+    feed, store, checkpoint = (os.path.join(work, name) for name in ("feed", "store", "checkpoint"))
+    parts = [feed_rows(i * 40, 40) for i in range(3)]
+    for i, rows in enumerate(parts[:2]):
+        write_part(spark, feed, rows, f"part{i}")
+    orders.run_order_metrics(spark, feed, store, checkpoint, max_files_per_trigger=1)
+    # Without its mark in the checkpoint, the last batch is run again.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    write_part(spark, feed, parts[2], "part2")
+    orders.run_order_metrics(spark, feed, store, checkpoint, max_files_per_trigger=1)
+    assert stream_totals(spark, store) == batch_totals(spark, sum(parts, []))
+    cells = {r["key"]: r["value"] for r in orders.batch_cells(spark, store).collect()}
+    added = batch_totals(spark, parts[2])
+    assert (cells["increase_order"], cells["increase_valid_order"], round(cells["increase_cost"], 6)) == added
+
+
+def test_empty_store_has_zero_totals(spark, tmp_path):
+    assert stream_totals(spark, str(tmp_path / "none")) == (0, 0, 0.0)
+    assert orders.metric_cells(spark, str(tmp_path / "none")).count() == 3
+
+
 def test_slices_and_hourly_snapshots_match_batch(spark):
     work = tempfile.mkdtemp(prefix="orders-")
     rows = feed_rows(0, 1200)
