@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.relational import first_n_per_key
@@ -92,67 +93,43 @@ def als_rank_pairs(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "
         "rank", F.col("rank").cast("int"))
 
 
-# Largest item-factor block shipped to executors at once (items x rank floats).
-MAX_BLOCK_VALUES = 5_000_000
-# Largest users x items score matrix held in memory by one task at a time.
-MAX_SCORES_PER_STEP = 20_000_000
+# Users and items that one task scores at a time (a matrix of 8 million scores).
+USER_BLOCK, ITEM_BLOCK = 1024, 8192
 
 
 def factor_top_k(user_factors: DataFrame, item_factors: DataFrame, users: DataFrame | None = None, k: int = 10,
                  user: str = "uid", item: str = "pid", features: str = "features") -> DataFrame:
     """Top ``k`` items by dot product for each listed user, ties by item id.
 
-    Item factors are split into blocks of at most ``MAX_BLOCK_VALUES`` numbers;
-    each block is broadcast and every user partition scores it with one
-    matrix product per Arrow batch (``mapInPandas``), keeping k per user and
-    block.  A final per-user top-k over at most k x blocks candidates merges
-    the blocks.  Users without factors are skipped.
+    Users and items are dealt to blocks of bounded size.  Each pair of blocks
+    meets in one task, which keeps k items per user; the best k of these are
+    the result.  Users without factors are skipped.
     """
-    spark = user_factors.sparkSession
-    uf = user_factors.select(F.col(user).cast("bigint").alias(user), F.col(features).alias(features))
+    wanted = user_factors.select(F.col(user).cast("bigint").alias(user), F.col(features).alias("v"))
     if users is not None:
-        uf = uf.join(users.select(F.col(user).cast("bigint").alias(user)).distinct(), user, "left_semi")
-    rank = len(item_factors.select(features).first()[0]) if item_factors.take(1) else 0
-    n_items = item_factors.count()
-    if rank == 0 or n_items == 0:
-        return spark.createDataFrame([], f"{user} bigint, {item} bigint, score double, rank int")
-    per_block = max(1, MAX_BLOCK_VALUES // max(rank, 1))
-    n_blocks = (n_items + per_block - 1) // per_block
-    ordered = item_factors.select(F.col(item).cast("bigint").alias(item), F.col(features).alias(features))
-    if n_blocks > 1:
-        ordered = ordered.withColumn("_blk", F.pmod(F.col(item), F.lit(n_blocks)))
-    parts = []
-    schema = f"{user} bigint, {item} bigint, score double"
-    for b in range(n_blocks):
-        blk = ordered.where(F.col("_blk") == b) if n_blocks > 1 else ordered
-        rows = blk.orderBy(item).collect()
-        ids = np.array([r[item] for r in rows], dtype=np.int64)
-        mat = np.array([list(r[features]) for r in rows], dtype=np.float64)
-        bc = spark.sparkContext.broadcast((ids, mat))
-
-        def score(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            item_ids, m = bc.value
-            kk = min(k, len(item_ids))
-            step = max(1, MAX_SCORES_PER_STEP // max(len(item_ids), 1))
-            for batch in batches:
-                for start in range(0, len(batch), step):
-                    pdf = batch.iloc[start:start + step]
-                    u = np.vstack(pdf[features].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-                    s = u @ m.T
-                    order = np.argsort(-s, axis=1, kind="stable")[:, :kk]
-                    top = np.take_along_axis(s, order, axis=1)
-                    yield pd.DataFrame({
-                        user: np.repeat(pdf[user].to_numpy(), kk),
-                        item: item_ids[order].ravel(),
-                        "score": top.ravel(),
-                    })
-
-        parts.append(uf.mapInPandas(score, schema))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
+        wanted = wanted.join(users.select(F.col(user).cast("bigint").alias(user)).distinct(), user, "left_semi")
+    offered = item_factors.select(F.col(item).cast("bigint").alias(item), F.col(features).alias("v"))
+    n_users = max(1, math.ceil(wanted.count() / USER_BLOCK))
+    n_items = max(1, math.ceil(offered.count() / ITEM_BLOCK))
+
+    def score(u: pd.DataFrame, i: pd.DataFrame) -> pd.DataFrame:
+        if u.empty or i.empty:
+            return pd.DataFrame({user: [], item: [], "score": []})
+        i = i.sort_values(item)
+        scores = np.stack(u["v"].to_numpy()).astype(np.float64) @ np.stack(i["v"].to_numpy()).astype(np.float64).T
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return pd.DataFrame({user: np.repeat(u[user].to_numpy(), best.shape[1]), item: i[item].to_numpy()[best].ravel(),
+                             "score": np.take_along_axis(scores, best, axis=1).ravel()})
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    user_blocks = wanted.select("*", F.pmod(F.xxhash64(user), F.lit(n_users)).cast("int").alias("_ub"), every(n_items).alias("_ib"))
+    item_blocks = offered.select("*", F.pmod(F.xxhash64(item), F.lit(n_items)).cast("int").alias("_ib"), every(n_users).alias("_ub"))
+    candidates = user_blocks.groupBy("_ub", "_ib").cogroup(item_blocks.groupBy("_ub", "_ib")).applyInPandas(
+        score, f"{user} bigint, {item} bigint, score double")
     w = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
-    return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def als_grid_search(train: DataFrame, valid: DataFrame, grid: Sequence[dict], parallelism: int = 4,

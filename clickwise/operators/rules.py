@@ -89,26 +89,28 @@ def top_rules(rules: DataFrame, k: int = 30) -> DataFrame:
     return top.select("antecedent", "consequent", "confidence", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def _rule_items(rules: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    base = rules.select(*group_cols, "antecedent", F.col("consequent")[0].alias("_item_c"), "confidence",
-                        F.size("antecedent").alias("antecedent_size"))
-    return base.select("*", F.explode("antecedent").alias("_a"))
-
-
 def firing_rules(history: DataFrame, rules: DataFrame, user: str = "userid", item: str = "fullurl",
                  group_cols: Sequence[str] = ()) -> DataFrame:
     """(user, rule) pairs whose antecedent lies within the user's items.
 
-    Equi-join of user items with exploded antecedent items, then a count per
-    (user, rule) equal to the antecedent size.  ``group_cols`` are rule
-    attributes (for example a grid cell) carried into the key, so one pass
-    serves several rule sets without copying the history.
+    A rule is first tried on the users of its rarest item only, so a popular
+    page does not meet all of its rules.  The other items of these few pairs
+    are then looked up in the history.  ``group_cols`` are rule attributes (for
+    example a grid cell) carried along, so one pass serves several rule sets.
     """
     h = history.select(F.col(user).alias("_u"), F.col(item).alias("_a")).distinct()
-    ex = _rule_items(rules, group_cols)
-    keys = [*group_cols, "_u", "antecedent", "_item_c", "confidence", "antecedent_size"]
-    matched = h.join(ex, "_a").groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    return matched.where(F.col("_m") == F.col("antecedent_size")).drop("_m")
+    rule = [*group_cols, "antecedent", "_item_c", "confidence", "antecedent_size"]
+    listed = rules.select(*group_cols, "antecedent", F.col("consequent")[0].alias("_item_c"), "confidence",
+                          F.size("antecedent").alias("antecedent_size"))
+    users_of = h.groupBy("_a").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = (listed.select("*", F.explode("antecedent").alias("_a")).join(users_of, "_a", "left")
+              .groupBy(*rule).agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_a")).getField("_a").alias("_a")))
+    tried = h.join(rarest, "_a")
+    single = F.col("antecedent_size") == 1
+    others = tried.where(~single).withColumn("_a", F.explode(F.array_except("antecedent", F.array("_a"))))
+    whole = (others.join(h, ["_u", "_a"]).groupBy("_u", *rule).agg(F.count(F.lit(1)).alias("_m"))
+             .where(F.col("_m") == F.col("antecedent_size") - 1))
+    return tried.where(single).select("_u", *rule).unionByName(whole.drop("_m"))
 
 
 def recommend_by_rules(history: DataFrame, rules: DataFrame, k: int | None = 10, user: str = "userid",
