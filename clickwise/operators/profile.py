@@ -11,13 +11,14 @@ Every family returns ``(phone_no, label, parent_label)`` from cleaned input.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.cleaning import effective_at
-from clickwise.operators.relational import latest_one
+from clickwise.operators.relational import latest_one, latest_rows
 
 # Family names (parent labels) in the order the profile view shows them.
 FEE_CONTENT = "消费内容"
@@ -138,21 +139,24 @@ def label_broadband_spend(bills: DataFrame, rules: DataFrame | None = None, mont
     return apply_rules(monthly_net_fee(bb, months), BROADBAND_SPEND, _rules_or_default(bills, rules))
 
 
-def label_bandwidth(orders: DataFrame, as_of: str, rules: DataFrame | None = None) -> DataFrame:
+def label_bandwidth(orders: DataFrame, as_of: str, rules: DataFrame | None = None,
+                    newest: Callable[[DataFrame, str, str], DataFrame] = latest_one) -> DataFrame:
     """The product of each subscriber's newest effective order (any brand),
-    emitted only when that order is broadband."""
-    newest = latest_one(effective_at(orders, as_of), "phone_no", "optdate")
-    return apply_rules(newest.where(F.col("sm_name") == BROADBAND_BRAND), BANDWIDTH, _rules_or_default(orders, rules))
+    emitted only when that order is broadband.  ``newest`` picks one of tied
+    orders; pass ``latest_rows`` to keep them all."""
+    orders_now = newest(effective_at(orders, as_of), "phone_no", "optdate")
+    return apply_rules(orders_now.where(F.col("sm_name") == BROADBAND_BRAND), BANDWIDTH, _rules_or_default(orders, rules))
 
 
-def label_offers(orders: DataFrame, as_of: str, rules: DataFrame | None = None) -> DataFrame:
+def label_offers(orders: DataFrame, as_of: str, rules: DataFrame | None = None,
+                 newest: Callable[[DataFrame, str, str], DataFrame] = latest_one) -> DataFrame:
     """Newest main TV offer, every add-on TV offer and the newest broadband
-    offer in effect, repeats kept."""
+    offer in effect, repeats kept.  ``newest`` is as in ``label_bandwidth``."""
     base = effective_at(orders, as_of).where((F.col("cost") > 0) & ~F.col("offername").contains("空包"))
     tv = base.where(F.col("sm_name").contains(TV_MARK) & (F.col("mode_time") == "Y") & (F.col("prodstatus") == "YY"))
-    main = latest_one(tv.where(F.col("offertype") == 0), "phone_no", "optdate")
+    main = newest(tv.where(F.col("offertype") == 0), "phone_no", "optdate")
     addon = tv.where(F.col("offertype") == 1)
-    broadband = latest_one(base.where(F.col("sm_name").contains(BROADBAND_BRAND)), "phone_no", "optdate")
+    broadband = newest(base.where(F.col("sm_name").contains(BROADBAND_BRAND)), "phone_no", "optdate")
     r = _rules_or_default(orders, rules)
     return apply_rules(main, OFFERS, r).unionByName(apply_rules(addon, OFFERS, r)).unionByName(apply_rules(broadband, OFFERS, r))
 
@@ -178,6 +182,22 @@ def label_broadband_tenure(master: DataFrame, as_of: str, rules: DataFrame | Non
     return apply_rules(tenure_years(bb, as_of), BROADBAND_TENURE, _rules_or_default(master, rules))
 
 
+def dated_labels(master: DataFrame, orders: DataFrame, as_of: str, rules: DataFrame | None = None) -> DataFrame:
+    """The distinct labels that depend on the date: bandwidth, offers and tenure.  Tied newest orders all count."""
+    parts = [label_bandwidth(orders, as_of, rules, latest_rows), label_offers(orders, as_of, rules, latest_rows),
+             label_tv_tenure(master, as_of, rules), label_broadband_tenure(master, as_of, rules)]
+    return reduce(DataFrame.unionByName, parts).where(F.col("label").isNotNull()).select(
+        "phone_no", "parent_label", "label").distinct()
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Labels held on one of two dates only, as 'gained' or 'lost'."""
+    both = before.withColumn("_then", F.lit(True)).unionByName(after.withColumn("_then", F.lit(False)))
+    held = both.groupBy(*before.columns).agg(F.bool_or("_then").alias("_before"), F.bool_and("_then").alias("_gone"))
+    once = held.where(F.col("_before") == F.col("_gone"))
+    return once.select(*before.columns, F.when(F.col("_gone"), "lost").otherwise("gained").alias("change"))
+
+
 def label_retention(scores: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Retention predictions (label 1 stays, 0 leaves) as profile labels."""
     return apply_rules(scores, RETENTION, _rules_or_default(scores, rules))

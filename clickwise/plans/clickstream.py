@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.functions import columns as C
-from clickwise.operators import cleaning, explore, relational
+from clickwise.operators import cleaning, explore, relational, sessions
+from clickwise.plans.common import stage
 from clickwise.sources.tables import JOB_LOG, URL_RULES, VISIT_LOG, read_table
 from clickwise.session import run_path
 
@@ -164,3 +165,22 @@ def network_prefixes(spark: SparkSession, base: str) -> DataFrame:
 def scheduler_daily_status(spark: SparkSession, base: str) -> DataFrame:
     return explore.job_status_by_day(read_table(spark, base, JOB_LOG), "2025-10-01 00:00:00", "2025-10-31 23:59:59")
 
+
+
+def _sessions(spark: SparkSession, base: str) -> DataFrame:
+    return stage(spark, base, "visit_sessions", lambda: sessions.visit_sessions(visits(spark, base)))
+
+
+def visitor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's sessions; the session table is written."""
+    return _sessions(spark, base).drop("asked")
+
+
+def source_conversions(spark: SparkSession, base: str) -> DataFrame:
+    """Which traffic sources bring visitors who post a consultation?"""
+    return sessions.source_conversion(_sessions(spark, base))
+
+
+def weekly_return_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """How many new visitors of each week come back later?"""
+    return sessions.return_cohorts(visits(spark, base))

@@ -427,3 +427,44 @@ pairs as (select a.name as a, b.name as b, a.v as va, b.v as vb from l a join l
 agg as (select a, b, corr(va, vb) as r, stddev_samp(va) as sa, stddev_samp(vb) as sb from pairs group by a, b)
 select a, b, case when sa > 0 and sb > 0 then (case when a = b then 1.0 else r end) end as r from agg
 """
+
+VISIT_SESSIONS_CTE = f"""
+c as (select distinct {CONTENT_COLUMNS} from visit_log where userid is not null),
+g as (select userid, timestamp_format as t, fullurl, source,
+             coalesce(pagetitle like '%咨询发布成功%', false) or coalesce(fullurl like '%askSuccess%', false) as s,
+             t > lag(t) over (partition by userid order by timestamp_format) + interval 30 minute as gap
+      from c),
+n as (select *, 1 + count(*) filter (where gap) over (partition by userid order by t) as session_no from g),
+b as (select userid, session_no, min(t) as start_time from n group by all),
+sessions as (
+  select userid, session_no, start_time, max(t) as end_time, count(*) as visits, count(distinct fullurl) as pages,
+         min(fullurl) filter (where t = start_time) as entry_url, min(source) filter (where t = start_time) as entry_source,
+         bool_or(s) as converted,
+         bool_or(s or coalesce(fullurl like '%http://www.lawhelp.example/ask/ask.php%', false)) as asked
+  from n join b using (userid, session_no) group by userid, session_no, start_time)
+"""
+
+VISITOR_SESSIONS_SQL = f"with {VISIT_SESSIONS_CTE} select * exclude (asked) from sessions"
+
+SOURCE_CONVERSIONS_SQL = f"""
+with {VISIT_SESSIONS_CTE}
+select entry_source, count(*) as sessions, count(distinct userid) as visitors, count(*) filter (where visits = 1) as bounces,
+       count(*) filter (where asked) as asked, count(*) filter (where converted) as converted,
+       100.0 * count(*) filter (where converted) / count(*) as conversion_share
+from sessions group by entry_source
+"""
+
+WEEKLY_RETURN_COHORTS_SQL = """
+with w as (select distinct userid, cast(date_trunc('week', timestamp_format) as date) as week from visit_log
+           where userid is not null),
+f as (select userid, min(week) as cohort_week from w group by userid),
+s as (select cohort_week, count(*) as cohort_users from f group by cohort_week)
+select cohort_week, cast((week - cohort_week) / 7 as integer) as weeks_later, count(*) as users, cohort_users,
+       100.0 * count(*) / cohort_users as share
+from w join f using (userid) join s using (cohort_week) group by cohort_week, week, cohort_users
+"""
+
+DAILY_TRAFFIC_STORE_SQL = f"""
+select ymd, count(*) as visits, count(distinct userid) as users, count(distinct fullurl) as pages
+from (select distinct {CONTENT_COLUMNS} from visit_log) group by ymd
+"""

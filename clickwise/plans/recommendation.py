@@ -7,8 +7,10 @@ and the trained factor model) are written once per run and read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators import cleaning, factors, relational, rules
@@ -318,3 +320,22 @@ def rule_rec_cells(spark: SparkSession, base: str) -> DataFrame:
 def stored_rec_lookup(spark: SparkSession, base: str) -> DataFrame:
     users = valid_visits(spark, base).select("userid").distinct()
     return rules.lookup_recs(rule_recommendations(spark, base), users, 10)
+
+
+def compared_recommenders(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Which recommender should be published: rules, factors or plain popularity?"""
+    users = part(spark, base, "train").select("userid").intersect(part(spark, base, "valid").select("userid"))
+    popular = (part(spark, base, "train").groupBy("fullurl").agg(F.count_distinct("userid").alias("n"))
+               .orderBy(F.col("n").desc(), "fullurl").limit(k).collect())
+    same_for_all = F.array(*(F.lit(row.fullurl) for row in popular)).cast("array<string>")
+    recs = {
+        "rules": rule_recommendations(spark, base),
+        "factors": als_recommendations(spark, base),
+        "popular": users.select("userid", F.explode(same_for_all).alias("fullurl")),
+    }
+    scores = [rules.rec_metrics(rows, valid_visits(spark, base).join(users, "userid", "left_semi"))
+              .select(F.lit(i).alias("i"), F.lit(name).alias("recommender"), "users", "mean_precision", "mean_recall", "mean_f1")
+              for i, (name, rows) in enumerate(recs.items())]
+    # Three rows, so one task can rank them.
+    best = Window.orderBy(F.col("mean_f1").desc(), "i")
+    return reduce(DataFrame.unionByName, scores).withColumn("is_best", F.row_number().over(best) == 1).drop("i")

@@ -47,3 +47,12 @@ def hourly_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_cells(spark: SparkSession, base: str) -> DataFrame:
     return orders.metric_cells(spark, metric_store(spark, base))
+
+
+def landed_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The order table that the feed's lines land in."""
+    tag = folder_key(base)
+    table, rejects, checkpoint = (run_path(spark, "streams", tag, name)
+                                  for name in ("orders", "rejects", "landing_checkpoint"))
+    orders.land_orders(spark, base, table, rejects, checkpoint, FEED_FILES)
+    return spark.read.parquet(table)

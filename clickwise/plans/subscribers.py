@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.operators import cleaning, profile
+from clickwise.operators import audience, cleaning, profile
 from clickwise.plans.common import AS_OF, stage
 from clickwise.session import run_path
 from clickwise.sources.tables import (
@@ -119,3 +119,15 @@ def profile_view_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_label_stats(spark: SparkSession, base: str) -> DataFrame:
     return profile.label_stats(profile_rows(spark, base))
+
+
+def profile_changes(spark: SparkSession, base: str, since: str = "2025-11-01 00:00:00") -> DataFrame:
+    """Which labels did subscribers gain or lose within the last month?"""
+    tables = cleaned_master(spark, base), cleaned_orders(spark, base)
+    before, after = (profile.dated_labels(*tables, as_of, rules(spark, base)) for as_of in (since, AS_OF))
+    return profile.label_changes(before, after)
+
+
+def channel_hour_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """How many subscribers watch each channel in every hour?"""
+    return audience.channel_hours(cleaned_viewing(spark, base))

@@ -273,3 +273,32 @@ select terminal_no, phone_no, origin_time,
             then try(from_json(vod_cat_tags, '[{"name": "VARCHAR", "tags": ["VARCHAR"]}]')) end as cat_tags
 from tv_viewing
 """
+
+_DATED_LABELS_SQL = f"""
+select distinct phone_no, parent_label, label from (
+  select phone_no, label, parent_label from ({BANDWIDTH_LABELS_SQL})
+  union all select phone_no, label, parent_label from ({OFFER_LABELS_SQL})
+  union all select phone_no, label, parent_label from ({TV_TENURE_LABELS_SQL})
+  union all select phone_no, label, parent_label from ({BROADBAND_TENURE_LABELS_SQL})) where label is not null
+"""
+
+PROFILE_CHANGES_SQL = f"""
+with later as ({_DATED_LABELS_SQL}), earlier as ({_DATED_LABELS_SQL.replace("2025-12-01", "2025-11-01")})
+select *, 'gained' as change from (select * from later except select * from earlier)
+union all select *, 'lost' from (select * from earlier except select * from later)
+"""
+
+CHANNEL_HOUR_RATINGS_SQL = f"""
+with v as (select station_name, phone_no, epoch_us(origin_time) as s, epoch_us(origin_time) + duration * 1000 as e
+           from ({CLEANED_VIEWING_SQL})),
+h as (select station_name, phone_no, s, e, unnest(range(s // 3600000000, (e - 1) // 3600000000 + 1)) as h from v),
+p as (select station_name, phone_no, h, greatest(s, h * 3600000000) as s, least(e, (h + 1) * 3600000000) as e from h),
+-- The most viewings run at a moment when one of them begins.
+o as (select a.station_name, a.h, a.phone_no, a.s, a.e, count(*) as running
+      from (select *, row_number() over () as i from p) a
+      join p b on a.station_name is not distinct from b.station_name and a.h = b.h and b.s <= a.s and a.s < b.e
+      group by a.i, a.station_name, a.h, a.phone_no, a.s, a.e)
+select station_name, to_timestamp(h * 3600) as hour_start, count(distinct phone_no) as viewers,
+       sum(e - s) / 3600000000 as watched_hours, max(running) as peak
+from o group by station_name, h
+"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.orders import order_cost, order_is_valid
@@ -152,6 +152,46 @@ def run_order_parse(spark: SparkSession, folder: str, sink: str, checkpoint: str
     q.awaitTermination()
 
 
+# The fields of an order line, in order.
+ORDER_FIELDS = ("phone_no", "owner_name", "optdate", "prodname", "sm_name", "offerid", "offername", "business_name",
+                "owner_code", "prodprcid", "prodprcname", "effdate", "expdate", "orderdate", "cost", "mode_time",
+                "prodstatus", "run_name", "orderno", "offertype")
+ORDER_TIMES = ("optdate", "effdate", "expdate", "orderdate")
+
+
+def is_order_line(line: str = "line") -> Column:
+    return F.coalesce(F.size(F.split(line, ";", -1)) == len(ORDER_FIELDS), F.lit(False))
+
+
+def typed_orders(lines: DataFrame) -> DataFrame:
+    """Order lines as typed columns; what is empty or can't be read is NULL, and so is an invalid order's cost."""
+    fields = F.split("line", ";", -1)
+
+    def typed(i: int, name: str) -> Column:
+        text = F.nullif(fields[i], F.lit(""))
+        if name in ORDER_TIMES:
+            return F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
+        return {"cost": order_cost("line"), "offertype": text.try_cast("int")}.get(name, text)
+
+    return lines.select(*(typed(i, name).alias(name) for i, name in enumerate(ORDER_FIELDS)))
+
+
+def land_orders(spark: SparkSession, folder: str, table: str, rejects: str, checkpoint: str,
+                file_glob: str | None = None) -> None:
+    """Append the available messages' orders to a table, each distinct line once, and set other lines aside.
+
+    A run with the same checkpoint goes on where the last one stopped.  Its
+    state holds one digest per distinct line, spread over the shuffle
+    partitions, since a line may be sent again at any time.
+    """
+    feed = read_order_feed(spark, folder, file_glob)
+    once = feed.where(is_order_line()).withColumn("digest", F.sha2("line", 256)).dropDuplicates(["digest"])
+    unreadable = feed.where(~is_order_line()).select("msg_id", "line")
+    for name, rows, path in (("orders", typed_orders(once), table), ("rejects", unreadable, rejects)):
+        (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/{name}")
+         .outputMode("append").trigger(availableNow=True).start().awaitTermination())
+
+
 def slice_metrics(spark: SparkSession, store: str) -> DataFrame:
     """Orders, valid orders and revenue per ten-second arrival slice."""
     slices = _read(spark, store, _commits(spark, store)).where("kind = 'slice' AND key IS NOT NULL")
@@ -210,3 +250,15 @@ def batch_cells(spark: SparkSession, store: str) -> DataFrame:
     return new.agg(F.sum("revenue").alias("increase_cost"), F.sum("orders").cast("double").alias("increase_order"),
                    F.sum("valid_orders").cast("double").alias("increase_valid_order")).unpivot(
         [], ["increase_cost", "increase_order", "increase_valid_order"], "key", "value")
+
+
+def order_board(spark: SparkSession, store: str) -> DataFrame:
+    """The dashboard's current figures as (key, value) rows: totals, what the newest batch added, and the next offset
+    of every topic partition."""
+    totals = running_totals(spark, store).select(
+        F.col("total_orders").cast("double").alias("totalOrders"),
+        F.col("total_valid_orders").cast("double").alias("totalValidOrders"), F.col("total_cost").alias("totalcost"))
+    offsets = read_state(spark, store).where("kind = 'offset'").select(
+        F.concat(F.lit("orders_"), "partition_no").alias("key"), F.col("next_offset").cast("double").alias("value"))
+    cells = totals.unpivot([], totals.columns, "key", "value").unionByName(batch_cells(spark, store))
+    return cells.withColumn("value", F.coalesce("value", F.lit(0.0))).unionByName(offsets)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -69,3 +70,20 @@ def test_every_user_sits_at_its_nearest_centre(spark, data_dir):
     for r in rows:
         d = {c: float(np.sum((vectors[r["userid"]] - v) ** 2)) for c, v in centres.items()}
         assert d[r["cluster"]] <= min(d.values()) * (1 + 1e-6) + 1e-9
+
+
+def test_popular_pages_are_compared_with_both_recommenders(spark, small):
+    rows = {r.recommender: r for r in recommendation.compared_recommenders(spark, small).collect()}
+    assert set(rows) == {"rules", "factors", "popular"} and sum(r.is_best for r in rows.values()) == 1
+    assert max(rows.values(), key=lambda r: r.mean_f1).is_best
+    train, valid = ({}, {})
+    for r in recommendation.split_interactions(spark, small).collect():
+        (train if r.part == "train" else valid).setdefault(r.userid, set()).add(r.fullurl)
+    users = train.keys() & valid.keys()
+    counts = {}
+    for pages in train.values():
+        for page in pages:
+            counts[page] = counts.get(page, 0) + 1
+    top = set(sorted(counts, key=lambda page: (-counts[page], page.encode()))[:10])
+    recall = sum(len(top & valid[u]) / len(valid[u]) for u in users) / len(users)
+    assert rows["popular"].users == len(users) and rows["popular"].mean_recall == pytest.approx(recall)

@@ -96,6 +96,11 @@ CASES = [
     (streams.all_time_totals, SS.ALL_TIME_TOTALS_SQL),
     (streams.ten_second_metrics, SS.TEN_SECOND_METRICS_SQL),
     (streams.hourly_totals, SS.HOURLY_TOTALS_SQL),
+    (clickstream.visitor_sessions, CS.VISITOR_SESSIONS_SQL),
+    (clickstream.source_conversions, CS.SOURCE_CONVERSIONS_SQL),
+    (clickstream.weekly_return_cohorts, CS.WEEKLY_RETURN_COHORTS_SQL),
+    (subscribers.profile_changes, SS.PROFILE_CHANGES_SQL),
+    (subscribers.channel_hour_ratings, SS.CHANNEL_HOUR_RATINGS_SQL),
 ]
 
 

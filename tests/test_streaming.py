@@ -134,3 +134,36 @@ def test_slices_and_hourly_snapshots_match_batch(spark):
         h = dt.datetime.strptime(s["hour_key"], "%Y%m%d%H")
         assert s["total_orders"] == sum(1 for t in times if t < h)
     assert snaps[0]["hour_key"] == "2025112401"
+
+
+def test_each_order_line_lands_once_across_restarts(spark, tmp_path):
+    feed, table, rejects, checkpoint = (str(tmp_path / n) for n in ("feed", "table", "rejects", "checkpoint"))
+    t0 = dt.datetime(2025, 11, 24)
+    good, timed = make_line("10.5"), make_line("YH9").split(";")
+    timed[2], timed[3], timed[11], timed[19] = "2025-11-24 01:02:03", "", "not a time", "1"
+    first = [(1, 0, 0, t0, good), (2, 0, 1, t0, good), (3, 1, 0, t0, "short;line"), (4, 1, 1, t0, None)]
+    second = [(5, 2, 0, t0, good), (6, 2, 1, t0, ";".join(timed)), (7, 0, 2, t0, good + ";more")]
+    for name, rows in (("a", first), ("b", second), (None, [])):
+        if name:
+            write_part(spark, feed, rows, f"{name}.parquet")
+        orders.land_orders(spark, feed, table, rejects, checkpoint)
+    landed = spark.read.parquet(table).orderBy("offertype").collect()
+    assert [(r.cost, r.offertype) for r in landed] == [(10.5, None), (None, 1)]
+    assert spark.read.parquet(table).select(F.date_format("optdate", "HH:mm:ss")).where("optdate IS NOT NULL").first()[0] == "01:02:03"
+    assert landed[1].prodname is None and landed[1].effdate is None and landed[1].phone_no == "f0"
+    assert sorted(r.msg_id for r in spark.read.parquet(rejects).collect()) == [3, 4, 7]
+
+
+def test_board_shows_totals_and_what_the_last_run_added(spark, tmp_path):
+    feed, store = str(tmp_path / "feed"), str(tmp_path / "store")
+    t0 = dt.datetime(2025, 11, 24)
+    write_part(spark, feed, [(1, 0, 0, t0, make_line("10")), (2, 1, 0, t0, make_line("null"))], "a.parquet")
+    orders.run_order_metrics(spark, feed, store, str(tmp_path / "c1"))
+    write_part(spark, feed, [(3, 0, 1, t0, make_line("5"))], "b.parquet")
+    orders.run_order_metrics(spark, feed, store, str(tmp_path / "c2"))
+    totals = {"totalOrders": 3, "totalValidOrders": 2, "totalcost": 15, "orders_0": 2, "orders_1": 1}
+    board = {r.key: r.value for r in orders.order_board(spark, store).collect()}
+    assert board == totals | {"increase_order": 1, "increase_valid_order": 1, "increase_cost": 5}
+    orders.run_order_metrics(spark, feed, store, str(tmp_path / "c3"))
+    board = {r.key: r.value for r in orders.order_board(spark, store).collect()}
+    assert board == totals | {"increase_order": 0, "increase_valid_order": 0, "increase_cost": 0}
