@@ -7,8 +7,10 @@ and the trained factor model) are written once per run and read back.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,6 +140,54 @@ def als_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SETTINGS_SCHEMA = "rank int, iterations int, reg double, alpha double, implicit boolean"
+REFRESH_SCHEMA = "settings string, model string, recommendations string, finished_at timestamp"
+
+
+def refresh_factor_recommendations(train: DataFrame, users: DataFrame, items: DataFrame, store: str, k: int = 10) -> dict:
+    """Replace the recommendation table in ``store`` and tell what the run did.
+
+    The model is trained with the newest row of the parameter log
+    ``store/settings``, unless an earlier run has saved one for that very row;
+    then that one is loaded.  Every run writes new folders and names them in
+    its last step, so a failed run leaves the old table in use.  All state is
+    found by path, also from another application.
+    """
+    spark = train.sparkSession
+    chosen = catalog.newest_params(spark, f"{store}/settings", ALS_DEFAULTS | {"logged_at": None})
+    earlier = _refreshes(spark, store)
+    saved = earlier.where(F.col("settings") == str(chosen)).orderBy(F.col("finished_at").desc()).first()
+    old = current_recommendations(spark, store)
+
+    version = uuid.uuid4().hex
+    path = saved.model if saved else f"{store}/models/{version}"
+    if not saved:
+        factors.als_fit(train, *(chosen[name] for name in ALS_DEFAULTS)).save(path)
+    recs = relational.decode_ids(factors.als_recommend(ALSModel.load(path), k), users, items, "inner")
+    table = f"{store}/recommendations/{version}"
+    recs.select("userid", "fullurl", "score", "rank").write.parquet(table)
+    spark.createDataFrame([(str(chosen), path, table)], "settings string, model string, recommendations string").withColumn(
+        "finished_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/refreshes")
+
+    new = spark.read.parquet(table)
+    size = new.agg(F.count_distinct("userid").alias("users"), F.count(F.lit(1)).alias("recommendations")).first()
+    unchanged = old is not None and new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()
+    return {"rank": chosen["rank"], "reg": chosen["reg"], "trained": not saved, **size.asDict(), "unchanged": unchanged}
+
+
+def _refreshes(spark: SparkSession, store: str) -> DataFrame:
+    try:
+        return spark.read.schema(REFRESH_SCHEMA).parquet(f"{store}/refreshes")
+    except AnalysisException:  # no run has finished yet
+        return spark.createDataFrame([], REFRESH_SCHEMA)
+
+
+def current_recommendations(spark: SparkSession, store: str) -> DataFrame | None:
+    """The table of the newest finished run."""
+    newest = _refreshes(spark, store).orderBy(F.col("finished_at").desc()).first()
+    return spark.read.parquet(newest.recommendations) if newest else None
+
+
 def als_ranked_train_pairs(spark: SparkSession, base: str) -> DataFrame:
     pairs = split_ratings(spark, base).where(F.col("part") == "train").select("uid", "pid")
     return factors.als_rank_pairs(trained_als(spark, base), pairs, 10).select("uid", "pid", "score", "rank")

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickwise.plans import models, paths, recommendation
+from clickwise.sources import catalog
 
 
 def majority_share(df, label="label") -> float:
@@ -87,3 +88,23 @@ def test_popular_pages_are_compared_with_both_recommenders(spark, small):
     top = set(sorted(counts, key=lambda page: (-counts[page], page.encode()))[:10])
     recall = sum(len(top & valid[u]) / len(valid[u]) for u in users) / len(users)
     assert rows["popular"].users == len(users) and rows["popular"].mean_recall == pytest.approx(recall)
+
+
+def test_refresh_trains_only_for_newer_settings(spark, tmp_path):
+    store = str(tmp_path)
+    ratings = spark.createDataFrame([(u, p, float(1 + (u + p) % 3)) for u in range(6) for p in range(5) if (u * p) % 4 < 2],
+                                    "uid long, pid long, rating double")
+    users = ratings.selectExpr("uid", "concat('u', uid) AS userid").distinct()
+    items = ratings.selectExpr("pid", "concat('p', pid) AS fullurl").distinct()
+
+    def run() -> tuple:
+        done = recommendation.refresh_factor_recommendations(ratings, users, items, store, k=3)
+        return done["rank"], done["trained"], done["users"], done["recommendations"], done["unchanged"]
+
+    catalog.append_params(spark, f"{store}/settings", recommendation.ALS_DEFAULTS, recommendation.SETTINGS_SCHEMA)
+    assert run() == (10, True, 6, 18, False)
+    assert run() == (10, False, 6, 18, True)
+    newer = recommendation.ALS_DEFAULTS | {"rank": 4}
+    catalog.append_params(spark, f"{store}/settings", newer, recommendation.SETTINGS_SCHEMA)
+    assert run() == (4, True, 6, 18, False)
+    assert recommendation.current_recommendations(spark, store).count() == 18
