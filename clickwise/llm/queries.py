@@ -51,7 +51,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of one another, give or take a few words?"""
     return (simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
-            .withColumn("fingerprint", simhash.hex_fingerprint("fingerprint")))
+            .select("doc_id", simhash.hex_fingerprint("fingerprint").alias("fingerprint"), "component_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +134,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     key = ["doc_id", "_copy"]
     hashed = docs.withColumn("_copy", F.xxhash64("text"))
     groups = saved(simhash.near_duplicates(hashed, shingle_words=4, max_bits=4, keep=("_copy",)), "groups")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct(*key)).alias("k")).select("k.*").distinct()
+    kept = groups.groupBy("group").agg(F.min(F.struct(*key)).alias("k")).select("k.*").distinct()
     same = hashed["doc_id"].eqNullSafe(kept["doc_id"]) & (hashed["_copy"] == kept["_copy"])
     return hashed.join(kept, same, "left_semi").dropDuplicates(key).select(*docs.columns)
 

@@ -99,7 +99,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns one row per document: its id, the ``keep`` columns, fingerprint
-    (signed 64-bit) and component_id, the smallest id of its group.  Texts
+    (signed 64-bit), component_id, the smallest id of its group, and group,
+    the smallest fingerprint of the group.  Ids may be null or repeat, so only
+    group tells groups apart.  Texts
     with equal fingerprints are one node of the search, so thousands of copies
     cost no more than one.  Null and empty texts have fingerprint zero; null
     ids never name a group unless it has no other id.
@@ -110,10 +112,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = connected_components(close_pairs(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = saved(linked.join(nodes, "fingerprint"), "linked-fingerprints")
     roots = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    joined = linked.join(roots, "root").select("fingerprint", "component_id")
+    joined = linked.join(roots, "root").select("fingerprint", "component_id", "root")
     groups = (nodes.join(joined, "fingerprint", "left")
-              .select("fingerprint", F.coalesce("component_id", "least").alias("component_id")))
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), *keep, "fingerprint", "component_id")
+              .select("fingerprint", F.coalesce("component_id", "least").alias("component_id"),
+                      F.coalesce("root", "fingerprint").alias("group")))
+    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), *keep, "fingerprint", "component_id",
+                                                     "group")
 
 
 def hex_fingerprint(column: Column | str) -> Column:

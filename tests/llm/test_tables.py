@@ -74,6 +74,14 @@ def test_copies_share_a_group(spark):
     assert kept.columns == df.columns and kept.count() == 3
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (4, texts[3]), (4, texts[4]),
+            (5, texts[4]), (6, texts[5])]
+    kept = queries.without_near_duplicates(spark, spark.createDataFrame([(*r, "x") for r in rows], DOCS), "")
+    assert sorted(r["text"] for r in kept.collect()) == texts
+
+
 def test_contamination_against_brute_force(spark):
     rng = random.Random(5)
     word = lambda: rng.choice("a b c d e f g É é 7".split())
