@@ -51,14 +51,14 @@ def _same_doc(a: str, b: str) -> Column:
     return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.copy") == F.col(f"{b}.copy"))
 
 
-def _by_rarity(index: DataFrame, wanted: DataFrame) -> DataFrame:
+def _by_rarity(index: DataFrame, wanted: DataFrame, missing: int = 0) -> DataFrame:
     """(phrase, size, parts) with the phrase's (postings, place, term) from the rarest term to the most common;
-    phrases with a term that occurs nowhere are left out."""
+    phrases with more than ``missing`` terms that occur nowhere are left out."""
     counts = index.groupBy("term").agg(F.count("*").alias("postings"))
     parts = wanted.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
     return (parts.join(counts, "term").groupBy("phrase", "size")
             .agg(F.sort_array(F.collect_list(F.struct("postings", "place", "term"))).alias("parts"))
-            .where(F.size("parts") == F.col("size")))
+            .where(F.size("parts") >= F.col("size") - missing))
 
 
 def phrase_matches(index: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -92,25 +92,53 @@ def phrase_matches(index: DataFrame, wanted: DataFrame) -> DataFrame:
     return left.where("size <= 2").unionByName(met)
 
 
-def proximity_matches(index: DataFrame, wanted: DataFrame, distance: int) -> DataFrame:
-    """Places (doc_id, copy, phrase, pos) of a phrase's rarest term that have every other term of the phrase at most
-    ``distance`` words away, in any order."""
-    ranked = _by_rarity(index, wanted)
-    anchor = ranked.select("phrase", F.col("parts")[0]["term"].alias("term"),
-                           F.size(F.array_distinct("parts.term")).alias("terms"))
-    at = index.join(anchor, "term").select(*KEY, "phrase", "terms", "pos").distinct()
-    each = ranked.select("phrase", F.explode(F.array_distinct("parts.term")).alias("term"))
-    near = at.join(each, "phrase").alias("a")
-    return (near.join(index.alias("i"), _same_doc("a", "i") & (F.col("a.term") == F.col("i.term"))
-                      & (F.abs(F.col("a.pos") - F.col("i.pos")) <= distance))
-            .groupBy("a.doc_id", "a.copy", "a.phrase", "a.terms", "a.pos").agg(F.countDistinct("a.term").alias("met"))
-            .where("met = terms").drop("met", "terms"))
+def proximity_matches(index: DataFrame, wanted: DataFrame, distance: int, missing: int = 0) -> DataFrame:
+    """Documents (doc_id, copy, phrase) that have the terms of a phrase near one another: all but ``missing`` of them,
+    none moved by more than ``distance`` words against another.
+
+    Every posting of a term says where the phrase would start.  Of the
+    ``missing + 2`` rarest terms two must agree on that within ``distance``;
+    the other terms are only looked up around such places.
+    """
+    ranked = saved(_by_rarity(index, wanted, missing), "ranked-near-phrases")
+    needed = F.greatest(F.col("size") - missing, F.lit(1))
+    rare = F.slice("parts", 1, F.size("parts") - F.col("size") + missing + 2)
+    anchors = ranked.select("phrase", needed.alias("needed"), F.explode(rare).alias("part"))
+    anchors = anchors.select("phrase", "needed", "part.place", "part.term")
+
+    # Starts at most ``distance`` apart share an area; areas are twice as wide as their steps.
+    step = distance + 1
+    area = F.floor((F.col("pos") - F.col("place")) / step)
+    areas = (index.join(anchors, "term").select(*KEY, "phrase", "needed", "place",
+                                                F.explode(F.array(area, area + 1)).alias("area"))
+             .groupBy(*KEY, "phrase", "needed", "area").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+             .where("low < high or needed = 1").drop("low", "high"))
+    areas = saved(areas, "near-phrase-areas")
+
+    # Repeated terms cost no more than others: each place of a phrase is looked up at the few positions of its area.
+    first = (F.col("area") - 1) * step
+    expected = (areas.join(ranked.select("phrase", F.explode("parts").alias("part")), "phrase")
+                .select(*KEY, "phrase", "needed", "area", "part.place", "part.term",
+                        F.explode(F.sequence(first, first + 2 * step - 1)).alias("start"))
+                .withColumn("pos", F.col("start") + F.col("place")).where("pos >= 0"))
+    postings = index.select(*KEY, "term", "pos").distinct()
+    met = (expected.alias("e").join(postings.alias("i"), _same_doc("e", "i") & (F.col("e.term") == F.col("i.term"))
+                                    & (F.col("e.pos") == F.col("i.pos")))
+           .groupBy("e.doc_id", "e.copy", "phrase", "needed", "area")
+           .agg(F.collect_list(F.struct("start", "place")).alias("met")))
+
+    def together(first: Column) -> Column:
+        near = F.filter("met", lambda m: m.start.between(first.start, first.start + distance))
+        return F.size(F.array_distinct(F.transform(near, lambda m: m.place))) >= F.col("needed")
+
+    return met.where(F.size("met") >= F.col("needed")).where(F.exists("met", together)).select(*KEY, "phrase").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row per document: doc_id, copy (a hash of its text), n_words, n_hit (words inside any phrase of an item)
-    and items (the ids of those items as sorted strings).
+    """One row per document: doc_id, copy (a hash of its text), n_words, n_hit (words inside any phrase of an item),
+    items (the ids of those items as sorted strings) and near_items (the same with the items of which a phrase occurs
+    with one word changed or up to two inserted; items shorter than ``size`` words must occur exactly).
 
     Every row is returned, repeated ones too.  A null or empty text has no
     words; without items nothing is hit.
@@ -120,6 +148,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str
     owners = runs.join(wanted, "terms").select("phrase", F.col("item_id").cast("string").alias("item")).distinct()
     index = positional_index(docs, wanted.select(F.explode("terms").alias("term")).distinct(), id_col, text_col)
     matches = saved(phrase_matches(index, wanted), "phrase-matches")
+    near = proximity_matches(index, wanted.where(F.size("terms") == size), distance=2, missing=1)
 
     # Words hit: the length of the union of the matches, which may overlap.
     end = F.col("start") + F.col("size")
@@ -128,10 +157,13 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str
     spans = matches.select(*KEY, "start", end.alias("end")).distinct()
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce("covered", F.lit(0))))
     hits = spans.withColumn("covered", covered).groupBy(*KEY).agg(F.sum(fresh).alias("n_hit"))
-    found = (matches.select(*KEY, "phrase").distinct().join(owners, "phrase")
-             .groupBy(*KEY).agg(F.sort_array(F.collect_set("item")).alias("items")))
-    hits = hits.alias("h").join(found.alias("f"), _same_doc("h", "f")).select("h.*", "f.items")
+    found = (matches.select(*KEY, "phrase", F.lit(True).alias("exact"))
+             .union(near.select(*KEY, "phrase", F.lit(False))).distinct().join(owners, "phrase").groupBy(*KEY)
+             .agg(F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
+                  F.sort_array(F.collect_set("item")).alias("near_items")))
     rows = index.where(F.col("term") == END).select(*KEY, F.col("pos").cast("long").alias("n_words"))
+    none = F.array().cast("array<string>")
     return (rows.alias("r").join(hits.alias("h"), _same_doc("r", "h"), "left")
+            .join(found.alias("f"), _same_doc("r", "f"), "left")
             .select("r.*", F.coalesce("h.n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("h.items", F.array().cast("array<string>")).alias("items")))
+                    F.coalesce("f.items", none).alias("items"), F.coalesce("f.near_items", none).alias("near_items")))

@@ -72,7 +72,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), size=10)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"), F.array_join("near_items", ",").alias("near_items"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,9 +141,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark."""
+    """Drop the documents that contain a passage of the benchmark, also with single words changed or inserted."""
     found = decontaminate.contamination(docs, table(spark, folder, "benchmark"), size=10)
-    hit = saved(found.where("n_hit > 0").select("doc_id", "copy").distinct(), "contaminated")
+    hit = saved(found.where("size(near_items) > 0").select("doc_id", "copy").distinct(), "contaminated")
     same = docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["copy"])
     return docs.join(hit, same, "left_anti")
 

@@ -120,6 +120,20 @@ def test_terms_near_one_another(spark):
     assert {r["doc_id"] for r in decontaminate.proximity_matches(index, wanted, 3).collect()} == {1, 2}
 
 
+def test_passages_with_changed_or_inserted_words(spark, tmp_path):
+    passage = [f"w{i}" for i in range(40)]
+    changed = ["other" if i % 8 == 3 else w for i, w in enumerate(passage)]
+    inserted = [x for i, w in enumerate(passage) for x in ([w, "more"] if i % 8 == 3 else [w])]
+    texts = [passage, changed, inserted, passage[::-1], passage[::2], ["w1", "w2"] * 30, ["x"]]
+    docs = spark.createDataFrame([(i, " ".join(["x"] * i + t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(passage)), (8, "w2 w1 w5")], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["items"], r["near_items"]) for r in decontaminate.contamination(docs, items).collect()}
+    assert got == {0: (40, ["7"], ["7"]), 1: (0, [], ["7"]), 2: (0, [], ["7"]), **{i: (0, [], []) for i in (3, 4, 5, 6)}}
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = queries.without_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6]
+
+
 def test_top_k_with_ties_and_unusable_vectors(spark):
     rng = random.Random(6)
     rows = [(i, [rng.randint(-3, 3) / 64 for _ in range(4)]) for i in range(60)]
