@@ -3,7 +3,8 @@
 A page is cut into blocks at its block-level tags.  A first pass decides the
 clear cases from stop-word density, length and link density; a second pass
 gives every undecided block (headings, short paragraphs) the label of its
-nearest decided neighbour.  Regions that a page marks as menu, footer, form,
+nearest decided neighbour.  If the long blocks together have few stop words,
+the page is in a language without a list here, and they count as text.  Regions that a page marks as menu, footer, form,
 advert or the like never take part, so they cannot lend their label either.
 """
 
@@ -116,15 +117,19 @@ class _BlockReader(HTMLParser):
         return bool(words & REGION_WORDS) or "header" in words and not main
 
 
-def _first_pass(text: str, linked: int) -> bool | None:
-    """True for running text, False for lists of links, None when undecided."""
-    if linked >= LINK_DENSITY * len("".join(text.split())):
-        return False
-    if len(text) < LONG_BLOCK:
-        return None
-    words = _WORD.findall(text.lower())
-    stops = sum(w in STOP_WORDS for w in words)
-    return True if stops >= STOP_WORD_DENSITY * len(words) and words else None
+def _first_pass(blocks: list[tuple[str, int]]) -> list[bool | None]:
+    """True for running text, False for lists of links, None when undecided; blocks are (text, characters in links)."""
+    labels: list[bool | None] = []
+    long: list[tuple[int, int, int]] = []  # place of the block, stop words, words
+    for i, (text, linked) in enumerate(blocks):
+        labels.append(False if linked >= LINK_DENSITY * len("".join(text.split())) else None)
+        if labels[i] is None and len(text) >= LONG_BLOCK and (words := _WORD.findall(text.lower())):
+            long.append((i, sum(w in STOP_WORDS for w in words), len(words)))
+    unlisted = sum(x[1] for x in long) < STOP_WORD_DENSITY * sum(x[2] for x in long)
+    for i, stops, n in long:
+        if unlisted or stops >= STOP_WORD_DENSITY * n:
+            labels[i] = True
+    return labels
 
 
 def _second_pass(labels: list[bool | None]) -> list[bool]:
@@ -159,7 +164,7 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in reader.blocks if not b[3]]
     if any(b[2] for b in blocks):
         blocks = [b for b in blocks if b[2]]
-    labels = _second_pass([_first_pass(text, linked) for text, linked, _, _ in blocks])
+    labels = _second_pass(_first_pass([b[:2] for b in blocks]))
     return "\n".join(b[0] for b, keep in zip(blocks, labels) if keep)
 
 
