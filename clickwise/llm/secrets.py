@@ -27,13 +27,19 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+={0,2}")
 _ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\[nr])++)-----END [A-Z ]*PRIVATE KEY-----")
+_ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+# Where an encoded key may begin, and the parts of it that line breaks, also escaped ones, leave.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3Blbn)[A-Za-z0-9+/_-]{14}")
+_KEY_PART = re.compile(r"([A-Za-z0-9+/_-]++)(?:[ \t]*+(?:[\r\n]|\\[nr])(?:\s|\\[nr])*+(?=[A-Za-z0-9+/_-]))?")
 _OPENSSH = b"openssh-key-v1\0"
 
 # Runs of characters are looked for in a copy of the text in which all characters of a set are one letter.
 _HEX_RUN, _BASE64_RUN = "x" * 24, "x" * 40
-_AS_HEX = {c: "x" if chr(c) in "0123456789abcdef" else " " for c in range(128)}
+_AS_HEX = {c: "x" if chr(c) in "0123456789abcdefABCDEF" else " " for c in range(128)}
 _AS_BASE64 = {c: "x" if re.match(r"[A-Za-z0-9+/_.-]", chr(c)) else " " for c in range(128)}
 
+_STANDARD = str.maketrans("-_", "+/")
+
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
 
@@ -90,6 +96,43 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _key_size(data: bytes) -> int:
+    """How many bytes a private key has that begins like this; 0 if none does, and more than there are if the
+    beginning doesn't say yet."""
+    if data.startswith(_OPENSSH):
+        i = len(_OPENSSH)
+        for _ in range(3):
+            i += 4 + int.from_bytes(data[i:i + 4], "big")
+        keys, i = int.from_bytes(data[i:i + 4], "big"), i + 4
+        for _ in range(keys + 1):
+            if i + 4 > len(data):
+                return i + 4
+            i += 4 + int.from_bytes(data[i:i + 4], "big")
+        return i
+    n = data[1] & 0x7F if data[1] & 0x80 else 0
+    size = int.from_bytes(data[2:2 + n], "big") if n else data[1]
+    return 2 + n + size if data[:1] == b"\x30" and data[2 + n:4 + n] == b"\x02\x01" else 0
+
+
+def _broken_key(text: str, start: int) -> int:
+    """The end of the private key in base64, of either alphabet and over any number of lines, that begins at
+    ``start``; 0 if none does."""
+    parts, chars, at = [], 0, start
+    need = 24  # enough for the marks at the beginning of every format
+    while part := _KEY_PART.match(text, at):
+        parts.append(part[1])
+        chars, at = chars + len(part[1]), part.end()
+        while chars >= need:
+            joined = "".join(parts).translate(_STANDARD)
+            data = _decoded(joined[:need])
+            size = _key_size(data)
+            if size <= len(data):
+                end = part.end(1) - (chars - need)
+                return end + len(re.match("={0,2}", text[end:end + 2])[0]) if size and is_private_key(data[:size]) else 0
+            need = -(-size * 4 // 3)
+    return 0
+
+
 def _spans(text: str) -> list[Span]:
     found: list[Span] = []
     low = text.lower()
@@ -101,12 +144,19 @@ def _spans(text: str) -> list[Span]:
             found.append((m.start(), 2, m.end()))
             if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
                 found.append((m.start(), 3, m.end()))
-    if _BASE64_RUN in text.translate(_AS_BASE64):
+        found += [(m.start(), 3, m.end()) for m in _ANY_HEX.finditer(text)
+                  if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
+    has_base64 = _BASE64_RUN in text.translate(_AS_BASE64)
+    if has_base64:
         found += [(m.start(), 4, m.end()) for m in _JWT.finditer(text) if is_signed_token(m[0])]
         found += [(m.start(), 3, m.end()) for m in _ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
     if "PRIVATE KEY-----" in text:
         found += [(m.start(), 3, m.end()) for m in _ARMOURED.finditer(text)
                   if is_private_key(_decoded(re.sub(r"\s|\\[nr]", "", m[1])))]
+    if has_base64:
+        keys = [(start, end) for start, kind, end in found if kind == 3]
+        found += [(m.start(), 3, end) for m in _KEY_START.finditer(text) if (end := _broken_key(text, m.start()))
+                  and not any(a <= m.start() and end <= b for a, b in keys)]
     return sorted(set(found))
 
 
