@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, decontaminate, html_text, packed_ids, quality, secrets, simhash, top_k, toxicity, warc
+from clickwise.llm import (bpe, decontaminate, html_text, packed_ids, quality, secrets, simhash, top_k, toxicity, url_filter,
+                           warc, whitening)
 from clickwise.llm.common import saved, table
 from clickwise.session import run_path
 
@@ -19,6 +20,15 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2          # closes every document in the token files
 TOXIC_FROM = 0.5
 
+# Which pages to keep, by host and beginning of the path; the longest fitting rule decides.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def vocabulary(folder: str | None = None, name: str = BYTE_VOCABULARY) -> str:
     """The JSON definition of a published tokenizer; the folder defaults to TOKENIZER_DIR."""
@@ -121,6 +131,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest principal components of every vector, at unit variance."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), components=4, scale=256)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """May each page be used, by the rules for its address and for its other addresses?"""
+    pages = table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages.select("page_id", "url"), rules, url_filter.alias_links(pages)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
 # Stages of the corpus pipeline: (spark, documents, folder) -> documents
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
