@@ -69,55 +69,65 @@ def tiles(numbers: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int,
         if not any_repeat:
             unique = gap
         boundaries = np.unique(-(-starts // gap) * gap)
-        around, span = 3 * max(high, min_words), max(TILE, 8 * high)
+        around, span = 2 * max(high, min_words), max(TILE, 8 * high)
         for tile in np.unique(boundaries // span):
             inside = boundaries[boundaries // span == tile]
             offset = max(0, int(inside[0]) - around)
             yield low, high, offset, numbers[offset:int(inside[-1]) + around], inside - offset
 
 
-def z_function(s: list[int]) -> list[int]:
-    """For each i, how many values from i on equal those from the beginning on."""
-    n = len(s)
-    z, left, right = [n] + [0] * (n - 1), 0, 0
-    for i in range(1, n):
-        k = min(right - i, z[i - left]) if i < right else 0
+def z_function(s: list[int], size: int) -> list[int]:
+    """For each i below ``size``, how many values from i on equal those from the beginning on."""
+    n, left, right = len(s), 0, 0
+    z = [n]
+    for i in range(1, min(size, n)):
+        k = 0
+        if i < right:
+            k = z[i - left]
+            if k < right - i:
+                z.append(k)
+                continue
+            k = right - i
         while i + k < n and s[k] == s[i + k]:
             k += 1
-        z[i] = k
-        if i + k > right:
-            left, right = i, i + k
+        z.append(k)
+        left, right = i, i + k
     return z
 
 
+def _primitive(ahead: list[int], periods: list[int]) -> list[int]:
+    """The periods without those that are a multiple of a shorter one that also holds from the boundary on."""
+    multiples = set()
+    for p in range(1, periods[-1] // 2 + 1):
+        if ahead[p] >= p and p not in multiples:
+            multiples.update(range(2 * p, p + ahead[p] + 1, p))
+    return [p for p in periods if p not in multiples]
+
+
 def solve_tile(low: int, high: int, numbers: np.ndarray, boundaries: np.ndarray, min_words: int) -> list[list[int]]:
     """[period, start, end] of the stretches whose words equal those a period later, if they are long enough for a run.
 
     Only periods that are no multiple of a shorter one are returned.
     """
-    reach = 2 * max(high, min_words)  # how far a boundary looks; longer stretches are joined from one to the next
+    reach = max(high, min_words)  # how far a boundary looks; longer stretches are joined from one to the next
     s, found, latest = numbers.tolist(), [], {}
+    enough = [needed(p, min_words) for p in range(low, high)]
     for b in boundaries.tolist():
-        ahead = z_function(s[b:b + reach])
+        known = min(high, len(s) - b)  # periods from here on lead out of the text
+        ahead = z_function(s[b:b + 2 * reach], known)
+        # How far a period holds before the boundary: compare what precedes b with what precedes b + period.
         behind = s[max(0, b - reach):b][::-1]
-        # How far period p holds before the boundary: compare what precedes b with what precedes b + p.
-        joined = z_function(behind + [-1] + s[max(0, b - reach):b + high][::-1])
-        size, at = len(behind), len(behind) + 1 + min(high, len(s) - b)
-        multiple = set()
-        for p in range(1, min(high, len(s) - b + 1)):
-            after = ahead[p] if p < len(ahead) else 0
-            if p not in multiple and 2 * p < high and after >= p:
-                multiple.update(range(2 * p, min(high, after + p + 1), p))
-            if p < low or p in multiple:
-                continue
-            before = min(joined[at - p], size)
-            if before + after >= needed(p, min_words):
-                piece = latest.get(p)
-                if piece and piece[2] >= b - before:
-                    piece[2] = max(piece[2], b + after)
-                else:
-                    latest[p] = piece = [p, b - before, b + after]
-                    found.append(piece)
+        joined = z_function([*behind, -1, *s[max(0, b - reach):b + known - 1][::-1]], len(behind) + 1 + known - low)
+        before = joined[:len(behind):-1]
+        long = [p for p, x, y, n in zip(range(low, known), before, ahead[low:], enough) if x + y >= n]
+        for p in _primitive(ahead, long) if long else ():
+            start, end = b - before[p - low], b + ahead[p]
+            piece = latest.get(p)
+            if piece and piece[2] >= start:
+                piece[2] = max(piece[2], end)
+            else:
+                latest[p] = piece = [p, start, end]
+                found.append(piece)
     return found
 
 
@@ -172,7 +182,8 @@ def _stretches(cut: DataFrame, min_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids.take(same), copies.take(same), *map(pa.array, found.T)],
                                                  ["id", "copy", "period", "start", "end"])
 
-    spread = cut.repartition(*KEY, "low", "offset")
+    # A given number, as Spark would merge these partitions by their size, though their work is what counts.
+    spread = cut.repartition(int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY, "low", "offset")
     return spread.select(*KEY, "low", "high", "offset", "words", "boundaries").mapInArrow(solve, schema)
 
 
