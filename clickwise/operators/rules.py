@@ -1,10 +1,9 @@
 """Association-rule recommendation: baskets, frequent itemsets, rules, the
 rule recommender, holdouts and ranking metrics.
 
-Itemsets come from Spark's parallel FP-Growth.  Rules are formed from the
-itemsets with joins, so one mining run at the lowest thresholds serves every
-(support, confidence) cell of a grid by filtering.  Matching rules to users
-is an equi-join on antecedent items plus a count, never a collected rule list.
+Rules are formed from the itemsets with joins, so one mining run at the lowest
+thresholds serves every (support, confidence) cell of a grid by filtering.
+Matching rules to users is an equi-join on antecedent items plus a count, never a collected rule list.
 """
 
 from __future__ import annotations
@@ -12,12 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.operators.itemsets import frequent_sets
 from clickwise.operators.relational import first_n_per_key
-from clickwise.session import checkpoint_root
 
 
 def baskets(df: DataFrame, key: str = "userid", item: str = "fullurl", min_size: int = 2) -> DataFrame:
@@ -36,26 +34,16 @@ def needed_baskets(n_baskets: int, min_support: float) -> int:
     return max(MIN_BASKETS, math.ceil(min_support * n_baskets))
 
 
-def frequent_itemsets(basket_df: DataFrame, min_support: float, items: str = "items",
-                      num_partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(basket_df: DataFrame, min_support: float, items: str = "items") -> DataFrame:
     """Every itemset that at least ``max(3, min_support * N)`` of the N
     baskets contain, with its basket count; items sorted ascending.
 
     A support that only one or two baskets reach would list every subset of a
-    large basket, which is why three are the least.  The itemsets are mined
-    once and checkpointed, so later thresholds filter them without mining
-    again."""
-    spark = basket_df.sparkSession
-    checkpoint_root(spark)
-    n = basket_df.count()
-    # Half a basket less, so that rounding can't raise the count that the miner derives from the share.
-    share = min(1.0, (needed_baskets(n, min_support) - 0.5) / max(n, 1))
-    fp = FPGrowth(itemsCol=items, minSupport=share, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(basket_df.select(items))
-    found = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    return found.where(F.col("freq") >= needed_baskets(n, min_support)).checkpoint(eager=True)
+    large basket, which is why three are the least; ``closed_sets`` has no
+    such limit.  The itemsets are mined once and checkpointed, so later
+    thresholds filter them without mining again."""
+    least = needed_baskets(basket_df.count(), min_support)
+    return frequent_sets(basket_df, least, items).checkpoint()
 
 
 def rules_from_itemsets(itemsets: DataFrame) -> DataFrame:

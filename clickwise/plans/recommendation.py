@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators import cleaning, factors, relational, rules
+from clickwise.operators import cleaning, factors, itemsets, relational, rules
 from clickwise.plans.common import folder_key, stage
 from clickwise.session import run_path
 from clickwise.sources import catalog, files
@@ -243,6 +243,11 @@ def frequent_itemsets(spark: SparkSession, base: str) -> DataFrame:
     return mined_itemsets(spark, base, MIN_SUPPORT)
 
 
+def shared_itemsets(spark: SparkSession, base: str) -> DataFrame:
+    """Every set of pages that two visitors share, without the subsets that the same visitors share anyway."""
+    return itemsets.closed_sets(rule_baskets(spark, base), 2)
+
+
 def association_rules(spark: SparkSession, base: str) -> DataFrame:
     return rules_at(spark, base).select("antecedent", "consequent", "confidence")
 
