@@ -1,25 +1,25 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
-The index stores where each term of the test texts occurs in the documents.  A
-phrase is looked up like in a search engine: every occurrence of one of its
-terms, moved back by the term's place in the phrase, says where the phrase
-would start, and the phrase is there if the lists of all its terms agree.  The
-two rarest terms are intersected first, so the long lists of common terms are
-only read for the few documents that are left.
+A passage is found like a phrase in a search engine: every occurrence of one of
+its terms, moved back by the term's place, says where the passage would start,
+and the lists of its terms must agree on that.  The documents' terms are
+counted first, and the index stores postings for the rarest terms of every
+phrase only.  Their lists are intersected; where two of them agree, the
+document's words are compared with the passage.
 
 Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.common import lower_ascii, saved, text_or_empty
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-END = " "  # a term that no text contains; its position is the number of words of the document
 KEY = ["doc_id", "copy"]  # a document: its id and a hash of its text, as ids may repeat
+SECTION = 32  # phrases that are looked up together
 
 
 def words(text: Column) -> Column:
@@ -29,141 +29,130 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.when(plain, F.lower(text)).otherwise(lower_ascii(text)), NO_WORD), "")
 
 
-def phrases(items: DataFrame, size: int, item_id: str = "item_id", text_col: str = "text") -> DataFrame:
-    """(item_id, terms) for every run of ``size`` consecutive words of each item; a shorter item is one phrase, and
-    an item without words none."""
-    taken = items.select(F.col(item_id).alias("item_id"), words(F.col(text_col)).alias("w")).where("size(w) > 0")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1)))
-    return (taken.select("item_id", "w", F.explode(starts).alias("start"))
-            .select("item_id", F.slice("w", F.col("start"), size).alias("terms")))
-
-
-def positional_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The postings (doc_id, copy, pos, term) of the given terms (column ``term``, distinct) in all documents, and
-    one posting of ``END`` per document row."""
-    listed = saved(terms.select("term").union(terms.sparkSession.range(1).select(F.lit(END))), "terms")
-    tokens = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("copy"),
-                         F.posexplode(F.array_append(words(F.col(text_col)), END)).alias("pos", "term"))
-    return saved(tokens.join(listed, "term"), "postings")
-
-
-def _same_doc(a: str, b: str) -> Column:
-    return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.copy") == F.col(f"{b}.copy"))
-
-
-def _by_rarity(index: DataFrame, wanted: DataFrame, missing: int = 0) -> DataFrame:
-    """(phrase, size, parts) with the phrase's (postings, place, term) from the rarest term to the most common;
-    phrases with more than ``missing`` terms that occur nowhere are left out."""
-    counts = index.groupBy("term").agg(F.count("*").alias("postings"))
-    parts = wanted.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
-    return (parts.join(counts, "term").groupBy("phrase", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("postings", "place", "term"))).alias("parts"))
-            .where(F.size("parts") >= F.col("size") - missing))
-
-
-def phrase_matches(index: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Exact occurrences (doc_id, copy, phrase, start, size) of phrases (phrase, terms)."""
-    ranked = saved(_by_rarity(index, wanted), "ranked-phrases")
-
-    def starts(rank: int) -> DataFrame:
-        part = ranked.where(F.size("parts") > rank).select("phrase", "size", F.col("parts")[rank].alias("part"))
-        part = part.select("phrase", "size", "part.place", "part.term")
-        return (index.join(part, "term").where("pos >= place")
-                .select(*KEY, "phrase", "size", (F.col("pos") - F.col("place")).alias("start")))
-
-    first, second = starts(0).alias("a"), starts(1).drop("size").alias("b")
-    both = first.join(second, _same_doc("a", "b") & (F.col("a.phrase") == F.col("b.phrase"))
-                      & (F.col("a.start") == F.col("b.start")), "left_semi")
-    left = saved(first.where("size = 1").union(both).distinct(), "phrase-candidates")
-
-    # The other terms: a candidate stands if every one of them is where the phrase has it.
-    expected = (left.join(ranked.select("phrase", F.slice("parts", 3, 1 << 30).alias("rest")), "phrase")
-                .select(*KEY, "phrase", "start", "size", F.explode("rest").alias("part"))
-                .select(*KEY, "phrase", "start", "size", "part.term",
-                        (F.col("start") + F.col("part.place")).alias("pos")))
-    there = index.alias("i").join(left.select(*KEY).distinct().alias("d"), _same_doc("i", "d"), "left_semi")
-    places = expected.select(*KEY, "term", "pos").distinct().alias("e")
-    found = (there.alias("i").join(places, _same_doc("i", "e") & (F.col("i.term") == F.col("e.term"))
-                                   & (F.col("i.pos") == F.col("e.pos")), "left_semi").distinct())
-    met = (expected.alias("e").join(found.alias("f"), _same_doc("e", "f") & (F.col("e.term") == F.col("f.term"))
-                                    & (F.col("e.pos") == F.col("f.pos")))
-           .groupBy("e.doc_id", "e.copy", "phrase", "start", "size").agg(F.count("*").alias("met"))
-           .where("met = size - 2").drop("met"))
-    return left.where("size <= 2").unionByName(met)
-
-
-def proximity_matches(index: DataFrame, wanted: DataFrame, distance: int, missing: int = 0) -> DataFrame:
-    """Documents (doc_id, copy, phrase) that have the terms of a phrase near one another: all but ``missing`` of them,
-    none moved by more than ``distance`` words against another.
-
-    Every posting of a term says where the phrase would start.  Of the
-    ``missing + 2`` rarest terms two must agree on that within ``distance``;
-    the other terms are only looked up around such places.
+def sections(items: DataFrame, size: int, item_id: str = "item_id", text_col: str = "text") -> DataFrame:
+    """(section, terms, size, items): the items cut into stretches of up to 32 phrases of ``size`` words, equal ones once.
+
+    A shorter item is one phrase; an item without words has none.
+    """
+    taken = items.select(F.col(item_id).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where("size(w) > 0")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1)), F.lit(SECTION))
+    cut = taken.select("item", "w", F.explode(starts).alias("start")).select(
+        "item", F.slice("w", F.col("start"), F.lit(SECTION + size - 1)).alias("terms"))
+    return saved(cut.groupBy("terms").agg(F.sort_array(F.collect_set("item")).alias("items"))
+                 .select(F.monotonically_increasing_id().alias("section"), "terms",
+                         F.least(F.size("terms"), F.lit(size)).alias("size"), "items"), "sections")
+
+
+def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings (doc_id, copy, pos, term) of the given distinct terms in all documents (doc_id, text)."""
+    tokens = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(words(F.col("text"))).alias("pos", "term"))
+    return saved(tokens.join(terms, "term"), "postings")
+
+
+def rarest_terms(docs: DataFrame, cut: DataFrame, missing: Column) -> DataFrame:
+    """(section, place, term) of the terms to look for: in each phrase the ``missing + 2`` that are rarest in the documents.
+
+    If no more than ``missing`` terms of a phrase are absent, two of these must
+    be there.  Terms that occur nowhere count as absent.
+    """
+    terms = saved(cut.select(F.explode("terms").alias("term")).distinct(), "terms")
+    tokens = docs.select(F.explode(words(F.col("text"))).alias("term"))
+    counts = saved(tokens.join(terms, "term").groupBy("term").agg(F.count("*").alias("n")), "term-counts")
+    parts = (cut.select("section", "size", missing.alias("missing"), F.posexplode("terms").alias("place", "term"))
+             .join(counts, "term", "left").groupBy("section", "size", "missing")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "n", "term"))).alias("parts")))
+
+    def rarest(start: Column) -> Column:
+        there = F.filter(F.slice("parts", start, F.col("size")), lambda p: p.n.isNotNull())
+        ranked = F.array_sort(F.transform(there, lambda p: F.struct(p.n, p.place, p.term)))
+        wanted = F.size(there) - F.col("size") + F.col("missing") + 2
+        return F.slice(ranked, F.lit(1), F.when(wanted >= 2, wanted).otherwise(0))
+
+    starts = F.sequence(F.lit(1), F.size("parts") - F.col("size") + 1)
+    chosen = F.array_distinct(F.flatten(F.transform(starts, rarest)))
+    return saved(parts.select("section", F.explode(chosen).alias("p")).select("section", "p.place", "p.term"), "rarest-terms")
+
+
+def _between(marks: Column, size: Column, missing: Column) -> Column:
+    """Stretches (start, length) of at least ``size`` places, from the places that don't match (``marks``, with one before
+    the first and one behind the last place); each holds up to ``missing`` of them."""
+    ends = F.sequence(F.lit(0), F.greatest(F.size(marks) - 2 - missing, F.lit(0)))
+    open_end = F.size(marks) - 1
+    spans = F.transform(ends, lambda k: F.struct(
+        (marks[k] + 1).alias("start"), (marks[F.least(k + missing + 1, open_end)] - marks[k] - 1).alias("length")))
+    return F.filter(spans, lambda s: s.length >= size)
+
+
+def passages(docs: DataFrame, cut: DataFrame, distance: int, missing: int, full: int) -> DataFrame:
+    """One row per document (doc_id, text) with n_words and found, its matches with the sections: items, size, spans
+    (start, length of word-for-word matches) and near.
+
+    ``near`` tells whether a phrase occurs with all but ``missing`` of its
+    words, none of them moved by more than ``distance`` words against another.
+    Phrases of fewer than ``full`` words must occur word for word.
     """
-    ranked = saved(_by_rarity(index, wanted, missing), "ranked-near-phrases")
-    needed = F.greatest(F.col("size") - missing, F.lit(1))
-    rare = F.slice("parts", 1, F.size("parts") - F.col("size") + missing + 2)
-    anchors = ranked.select("phrase", needed.alias("needed"), F.explode(rare).alias("part"))
-    anchors = anchors.select("phrase", "needed", "part.place", "part.term")
+    may_miss = F.when(F.col("size") >= full, missing).otherwise(0)
+    anchors = rarest_terms(docs, cut, may_miss)
+    index = positional_index(docs, anchors.select("term").distinct())
 
     # Starts at most ``distance`` apart share an area; areas are twice as wide as their steps.
     step = distance + 1
+    alone = cut.select("section", (F.col("size") - may_miss == 1).alias("alone"))
     area = F.floor((F.col("pos") - F.col("place")) / step)
-    areas = (index.join(anchors, "term").select(*KEY, "phrase", "needed", "place",
-                                                F.explode(F.array(area, area + 1)).alias("area"))
-             .groupBy(*KEY, "phrase", "needed", "area").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-             .where("low < high or needed = 1").drop("low", "high"))
-    areas = saved(areas, "near-phrase-areas")
-
-    # Repeated terms cost no more than others: each place of a phrase is looked up at the few positions of its area.
-    first = (F.col("area") - 1) * step
-    expected = (areas.join(ranked.select("phrase", F.explode("parts").alias("part")), "phrase")
-                .select(*KEY, "phrase", "needed", "area", "part.place", "part.term",
-                        F.explode(F.sequence(first, first + 2 * step - 1)).alias("start"))
-                .withColumn("pos", F.col("start") + F.col("place")).where("pos >= 0"))
-    postings = index.select(*KEY, "term", "pos").distinct()
-    met = (expected.alias("e").join(postings.alias("i"), _same_doc("e", "i") & (F.col("e.term") == F.col("i.term"))
-                                    & (F.col("e.pos") == F.col("i.pos")))
-           .groupBy("e.doc_id", "e.copy", "phrase", "needed", "area")
-           .agg(F.collect_list(F.struct("start", "place")).alias("met")))
-
-    def together(first: Column) -> Column:
-        near = F.filter("met", lambda m: m.start.between(first.start, first.start + distance))
-        return F.size(F.array_distinct(F.transform(near, lambda m: m.place))) >= F.col("needed")
-
-    return met.where(F.size("met") >= F.col("needed")).where(F.exists("met", together)).select(*KEY, "phrase").distinct()
+    agreed = (index.join(anchors.join(alone, "section"), "term")
+              .select(*KEY, "section", "alone", "place", F.explode(F.array(area, area + 1)).alias("area"))
+              .groupBy(*KEY, "section", "area", "alone").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+              .where("low < high or alone"))
+    there = (agreed.join(cut, "section").groupBy(*KEY)
+             .agg(F.collect_list(F.struct("terms", "size", "items", ((F.col("area") - 1) * step).cast("int").alias("first")))
+                  .alias("candidates")).withColumnsRenamed({"doc_id": "_id", "copy": "_copy"}))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
+    rows = docs.select("doc_id", "text").join(saved(there, "candidates"), same, "left")
+    rows = rows.select("doc_id", F.xxhash64("text").alias("copy"), words(F.col("text")).alias("w"), "candidates")
+
+    def compared(c: Column) -> Column:
+        """The words from the candidate's first possible start on; those before the document are empty."""
+        before, wanted = F.greatest(-c.first, F.lit(0)), F.size(c.terms) + 3 * step
+        here = F.concat(F.array_repeat(F.lit(""), before), F.slice("w", F.greatest(c.first, F.lit(0)) + 1, wanted - before))
+        last = F.size(c.terms)
+
+        def marks(matches) -> Column:
+            misses = F.filter(F.sequence(F.lit(0), last - 1), lambda j: ~F.coalesce(matches(j), F.lit(False)))
+            return F.concat(F.array(F.lit(-1)), misses, F.array(last))
+
+        shifts = F.sequence(F.lit(0), F.lit(2 * step - 1))
+        exact = F.flatten(F.transform(shifts, lambda r: F.transform(
+            _between(marks(lambda j: F.get(here, r + j) == c.terms[j]), c.size, F.lit(0)),
+            lambda s: F.struct((s.start + c.first + r).alias("start"), s.length.alias("length")))))
+        close = F.exists(shifts, lambda r: F.size(_between(
+            marks(lambda j: F.array_contains(F.slice(here, r + j + 1, F.lit(step)), c.terms[j])), c.size, F.lit(missing))) > 0)
+        return F.struct(c["items"].alias("items"), c.size.alias("size"), exact.alias("spans"),
+                        F.when(c.size >= full, close).otherwise(F.size(exact) > 0).alias("near"))
+
+    found = F.filter(F.transform("candidates", compared), lambda f: f.near)
+    return rows.select(*KEY, F.size("w").cast("long").alias("n_words"), found.alias("found"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document: doc_id, copy (a hash of its text), n_words, n_hit (words inside any phrase of an item),
-    items (the ids of those items as sorted strings) and near_items (the same with the items of which a phrase occurs
-    with one word changed or up to two inserted; items shorter than ``size`` words must occur exactly).
+    items (the ids of those items as sorted strings), near_items (the same with the items of which a phrase occurs
+    with one word changed or up to two inserted; items shorter than ``size`` words must occur exactly) and passage
+    (is any of these of ``size`` words or more?).
 
     Every row is returned, repeated ones too.  A null or empty text has no
     words; without items nothing is hit.
     """
-    runs = phrases(items, size, item_id, item_text)
-    wanted = saved(runs.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases")
-    owners = runs.join(wanted, "terms").select("phrase", F.col("item_id").cast("string").alias("item")).distinct()
-    index = positional_index(docs, wanted.select(F.explode("terms").alias("term")).distinct(), id_col, text_col)
-    matches = saved(phrase_matches(index, wanted), "phrase-matches")
-    near = proximity_matches(index, wanted.where(F.size("terms") == size), distance=2, missing=1)
-
-    # Words hit: the length of the union of the matches, which may overlap.
-    end = F.col("start") + F.col("size")
-    order = Window.partitionBy(*KEY).orderBy("start", "end")
-    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = matches.select(*KEY, "start", end.alias("end")).distinct()
-    fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce("covered", F.lit(0))))
-    hits = spans.withColumn("covered", covered).groupBy(*KEY).agg(F.sum(fresh).alias("n_hit"))
-    found = (matches.select(*KEY, "phrase", F.lit(True).alias("exact"))
-             .union(near.select(*KEY, "phrase", F.lit(False))).distinct().join(owners, "phrase").groupBy(*KEY)
-             .agg(F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
-                  F.sort_array(F.collect_set("item")).alias("near_items")))
-    rows = index.where(F.col("term") == END).select(*KEY, F.col("pos").cast("long").alias("n_words"))
-    none = F.array().cast("array<string>")
-    return (rows.alias("r").join(hits.alias("h"), _same_doc("r", "h"), "left")
-            .join(found.alias("f"), _same_doc("r", "f"), "left")
-            .select("r.*", F.coalesce("h.n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("f.items", none).alias("items"), F.coalesce("f.near_items", none).alias("near_items")))
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = passages(named, sections(items, size, item_id, item_text), distance=2, missing=1, full=size)
+    spans = F.flatten(F.transform("found", lambda f: f.spans))
+    hit = F.array_distinct(F.flatten(F.transform(F.array_distinct(spans), lambda s: F.sequence(s.start, s.start + s.length - 1))))
+
+    def ids(matches: Column) -> Column:
+        return F.coalesce(F.sort_array(F.array_distinct(F.flatten(F.transform(matches, lambda f: f["items"])))),
+                          F.array().cast("array<string>"))
+
+    return found.select(
+        *KEY, "n_words", F.coalesce(F.size(hit), F.lit(0)).cast("long").alias("n_hit"),
+        ids(F.filter("found", lambda f: F.size(f.spans) > 0)).alias("items"), ids(F.col("found")).alias("near_items"),
+        F.coalesce(F.exists("found", lambda f: f.size >= size), F.lit(False)).alias("passage"))

@@ -165,9 +165,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark, also with single words changed or inserted."""
+    """Drop the documents that contain a passage of the benchmark, also with single words changed or inserted.
+
+    Items of fewer than ten words occur by chance, so these only count where they make up half of a document.
+    Documents without text or id are judged like others.
+    """
     found = decontaminate.contamination(docs, table(spark, folder, "benchmark"), size=10)
-    hit = saved(found.where("size(near_items) > 0").select("doc_id", "copy").distinct(), "contaminated")
+    hit = saved(found.where("passage or n_hit > 0 and 2 * n_hit >= n_words").select("doc_id", "copy").distinct(), "contaminated")
     same = docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["copy"])
     return docs.join(hit, same, "left_anti")
 

@@ -115,9 +115,9 @@ def test_contamination_against_brute_force(spark):
 def test_terms_near_one_another(spark):
     docs = spark.createDataFrame([(1, "red x x blue"), (2, "blue red"), (3, "red x x x x blue"), (4, "red")],
                                  "doc_id long, text string")
-    wanted = spark.createDataFrame([(1, ["red", "blue"])], "phrase long, terms array<string>")
-    index = decontaminate.positional_index(docs, wanted.select(F.explode("terms").alias("term")))
-    assert {r["doc_id"] for r in decontaminate.proximity_matches(index, wanted, 3).collect()} == {1, 2}
+    wanted = decontaminate.sections(spark.createDataFrame([(1, "red blue")], "item_id long, text string"), 2)
+    found = decontaminate.passages(docs, wanted, distance=3, missing=0, full=2)
+    assert {r["doc_id"] for r in found.where("size(found) > 0").collect()} == {1, 2}
 
 
 def test_passages_with_changed_or_inserted_words(spark, tmp_path):
