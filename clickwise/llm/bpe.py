@@ -14,6 +14,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ class BytePairs:
         strings = {i: bytes(letters[c] for c in word) for word, i in vocab.items()}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         strings |= {i: word.encode() for word, i in special.items()}
-        self.strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
+        self.strings = pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.binary())
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocab[letter]
@@ -63,11 +64,24 @@ class BytePairs:
                 heappush(queue, (rank, h))
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str) -> np.ndarray:
-        return next(self.words.encode([text]))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null has none."""
+        ids = list(self.words.encode(t or "" for t in texts.to_pylist()))
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become U+FFFD, null stays null."""
+        strings = self.strings.take(ids.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        _, offsets, joined = strings.buffers()
+        at = np.frombuffer(offsets, np.int32)[ends] if len(strings) else np.zeros(len(ends), np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at), joined])
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.string())
+        return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
 
 def encoded(text: Column | str, definition: str) -> Column:
@@ -79,21 +93,32 @@ def encoded(text: Column | str, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pairs = kept("byte-pairs", definition, BytePairs)
-        ids = list(pairs.words.encode(t or "" for t in texts.to_pylist()))
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        return kept("byte-pairs", definition, BytePairs).encode(texts)
 
     # Spark may evaluate a deterministic function again for every use of its column.
     return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column | str, definition: str) -> Column:
-    """The text of each array of token ids; bytes that are not UTF-8 become U+FFFD."""
+    """The text of each array of token ids; bytes that are not UTF-8 become U+FFFD, and null stays null."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        pairs = kept("byte-pairs", definition, BytePairs)
-        return pa.array([None if x.values is None else pairs.decode(x.values.to_numpy().tolist()) for x in lists], pa.string())
+        return kept("byte-pairs", definition, BytePairs).decode(lists)
 
     return decode(ids)
+
+
+def recoded(text: Column | str, definition: str) -> Column:
+    """The token ids of each text, and the text that they decode to, as struct<ids, decoded>; null counts as empty.
+
+    Both steps share one Python worker, so the vocabulary is in memory once.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def recode(texts: pa.Array) -> pa.Array:
+        pairs = kept("byte-pairs", definition, BytePairs)
+        ids = pairs.encode(texts)
+        return pa.StructArray.from_arrays([ids, pairs.decode(ids)], ["ids", "decoded"])
+
+    return recode.asNondeterministic()(text)

@@ -12,6 +12,9 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from clickwise.llm.common import lower_ascii, saved, text_or_empty
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 KEY = ["doc_id", "copy"]  # a document: its id and a hash of its text, as ids may repeat
-SECTION = 32  # phrases that are looked up together
+SECTION = 63  # words of an item that are looked up together: which of them match fits the bits of a number
 
 
 def words(text: Column) -> Column:
@@ -30,14 +33,15 @@ def words(text: Column) -> Column:
 
 
 def sections(items: DataFrame, size: int, item_id: str = "item_id", text_col: str = "text") -> DataFrame:
-    """(section, terms, size, items): the items cut into stretches of up to 32 phrases of ``size`` words, equal ones once.
+    """(section, terms, size, items): the items cut into stretches of up to 63 words that share no phrase of ``size``
+    words (62 at most) but cover all; equal stretches once.
 
     A shorter item is one phrase; an item without words has none.
     """
     taken = items.select(F.col(item_id).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where("size(w) > 0")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1)), F.lit(SECTION))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1)), F.lit(SECTION - size + 1))
     cut = taken.select("item", "w", F.explode(starts).alias("start")).select(
-        "item", F.slice("w", F.col("start"), F.lit(SECTION + size - 1)).alias("terms"))
+        "item", F.slice("w", F.col("start"), F.lit(SECTION)).alias("terms"))
     return saved(cut.groupBy("terms").agg(F.sort_array(F.collect_set("item")).alias("items"))
                  .select(F.monotonically_increasing_id().alias("section"), "terms",
                          F.least(F.size("terms"), F.lit(size)).alias("size"), "items"), "sections")
@@ -73,19 +77,14 @@ def rarest_terms(docs: DataFrame, cut: DataFrame, missing: Column) -> DataFrame:
     return saved(parts.select("section", F.explode(chosen).alias("p")).select("section", "p.place", "p.term"), "rarest-terms")
 
 
-def _between(marks: Column, size: Column, missing: Column) -> Column:
-    """Stretches (start, length) of at least ``size`` places, from the places that don't match (``marks``, with one before
-    the first and one behind the last place); each holds up to ``missing`` of them."""
-    ends = F.sequence(F.lit(0), F.greatest(F.size(marks) - 2 - missing, F.lit(0)))
-    open_end = F.size(marks) - 1
-    spans = F.transform(ends, lambda k: F.struct(
-        (marks[k] + 1).alias("start"), (marks[F.least(k + missing + 1, open_end)] - marks[k] - 1).alias("length")))
-    return F.filter(spans, lambda s: s.length >= size)
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def passages(docs: DataFrame, cut: DataFrame, distance: int, missing: int, full: int) -> DataFrame:
-    """One row per document (doc_id, text) with n_words and found, its matches with the sections: items, size, spans
-    (start, length of word-for-word matches) and near.
+    """One row per document (doc_id, text) with n_words and found, its matches with the sections: items, size, starts
+    (where phrases occur word for word) and near.
 
     ``near`` tells whether a phrase occurs with all but ``missing`` of its
     words, none of them moved by more than ``distance`` words against another.
@@ -111,23 +110,33 @@ def passages(docs: DataFrame, cut: DataFrame, distance: int, missing: int, full:
     rows = rows.select("doc_id", F.xxhash64("text").alias("copy"), words(F.col("text")).alias("w"), "candidates")
 
     def compared(c: Column) -> Column:
-        """The words from the candidate's first possible start on; those before the document are empty."""
-        before, wanted = F.greatest(-c.first, F.lit(0)), F.size(c.terms) + 3 * step
-        here = F.concat(F.array_repeat(F.lit(""), before), F.slice("w", F.greatest(c.first, F.lit(0)) + 1, wanted - before))
-        last = F.size(c.terms)
-
-        def marks(matches) -> Column:
-            misses = F.filter(F.sequence(F.lit(0), last - 1), lambda j: ~F.coalesce(matches(j), F.lit(False)))
-            return F.concat(F.array(F.lit(-1)), misses, F.array(last))
-
-        shifts = F.sequence(F.lit(0), F.lit(2 * step - 1))
-        exact = F.flatten(F.transform(shifts, lambda r: F.transform(
-            _between(marks(lambda j: F.get(here, r + j) == c.terms[j]), c.size, F.lit(0)),
-            lambda s: F.struct((s.start + c.first + r).alias("start"), s.length.alias("length")))))
-        close = F.exists(shifts, lambda r: F.size(_between(
-            marks(lambda j: F.array_contains(F.slice(here, r + j + 1, F.lit(step)), c.terms[j])), c.size, F.lit(missing))) > 0)
-        return F.struct(c["items"].alias("items"), c.size.alias("size"), exact.alias("spans"),
-                        F.when(c.size >= full, close).otherwise(F.size(exact) > 0).alias("near"))
+        """The section against the words from its first possible start on; those before the document are empty."""
+        before, last = F.greatest(-c.first, F.lit(0)), F.size(c.terms) - 1
+        here = F.concat(F.array_repeat(F.lit(""), before),
+                        F.slice("w", F.greatest(c.first, F.lit(0)) + 1, last + 3 * step - before))
+        shifts, places = F.sequence(F.lit(0), F.lit(2 * step - 1)), F.sequence(F.lit(0), last + 1 - c.size)
+        phrase = F.call_function("shiftleft", F.lit(1).cast("long"), c.size) - 1
+
+        def matches(words_here: Column, shift: Column) -> Column:
+            """Bit j tells whether word j of the section stands at its place, moved by ``shift``."""
+            return F.aggregate(F.sequence(F.lit(0), last), F.lit(0).cast("long"), lambda bits, j: F.when(
+                F.get(words_here, shift + j) == c.terms[j],
+                bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), j))).otherwise(bits))
+
+        def at(bits: Column, place: Column) -> Column:
+            return F.call_function("shiftright", bits, place).bitwiseAND(phrase)
+
+        def judged(bits: Column) -> Column:
+            starts = F.flatten(F.transform(shifts, lambda r: F.transform(
+                F.filter(places, lambda p: at(bits[r], p) == phrase), lambda p: c.first + r + p)))
+            close = F.exists(shifts, lambda r: _with(
+                reduce(Column.bitwiseOR, [bits[r + d] for d in range(step)]),
+                lambda moved: F.exists(places, lambda p: F.bit_count(at(moved, p)) >= c.size - missing)))
+            return F.struct(c["items"].alias("items"), c.size.alias("size"), starts.alias("starts"),
+                            F.when(c.size >= full, close).otherwise(F.size(starts) > 0).alias("near"))
+
+        by_shift = _with(here, lambda h: F.transform(F.sequence(F.lit(0), F.lit(3 * step - 2)), lambda r: matches(h, r)))
+        return _with(by_shift, judged)
 
     found = F.filter(F.transform("candidates", compared), lambda f: f.near)
     return rows.select(*KEY, F.size("w").cast("long").alias("n_words"), found.alias("found"))
@@ -145,14 +154,18 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str
     """
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = passages(named, sections(items, size, item_id, item_text), distance=2, missing=1, full=size)
-    spans = F.flatten(F.transform("found", lambda f: f.spans))
-    hit = F.array_distinct(F.flatten(F.transform(F.array_distinct(spans), lambda s: F.sequence(s.start, s.start + s.length - 1))))
+    spans = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda f: F.transform(
+        f.starts, lambda s: F.struct(s.alias("start"), (s + f.size).alias("end")))))))
+    hit = F.aggregate(
+        spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+        lambda a, s: F.struct((a.n + F.greatest(s.end - F.greatest(s.start, a.end), F.lit(0))).alias("n"),
+                              F.greatest(s.end, a.end).alias("end")), lambda a: a.n)
 
     def ids(matches: Column) -> Column:
         return F.coalesce(F.sort_array(F.array_distinct(F.flatten(F.transform(matches, lambda f: f["items"])))),
                           F.array().cast("array<string>"))
 
     return found.select(
-        *KEY, "n_words", F.coalesce(F.size(hit), F.lit(0)).cast("long").alias("n_hit"),
-        ids(F.filter("found", lambda f: F.size(f.spans) > 0)).alias("items"), ids(F.col("found")).alias("near_items"),
+        *KEY, "n_words", F.coalesce(hit, F.lit(0)).cast("long").alias("n_hit"),
+        ids(F.filter("found", lambda f: F.size(f.starts) > 0)).alias("items"), ids(F.col("found")).alias("near_items"),
         F.coalesce(F.exists("found", lambda f: f.size >= size), F.lit(False)).alias("passage"))

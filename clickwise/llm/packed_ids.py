@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,20 +124,23 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, id
     follow in order of their text.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    schema = f"part int, segment int, ids_before long, n_ids long, doc_ids array<{id_type}>, data binary"
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept("library", definition, library_encoder)
-        names, ids, size, before, number, part = [], [], 0, 0, 0, None
+        names, ids, size, before, number = [], [], 0, 0, 0
 
-        def segment() -> pd.DataFrame:
-            return pd.DataFrame({"part": [part], "segment": [number], "ids_before": [before], "n_ids": [size],
-                                 "doc_ids": [names], "data": [pack(ids)]})
+        def segment() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "segment": pa.array([number], pa.int32()), "ids_before": [before],
+                "n_ids": [size], "doc_ids": pa.array([names], pa.list_(id_column.type)), "data": [pack(ids)]})
 
         for batch in batches:
-            encoded = encoder.encode(text or "" for text in batch["text"])
-            for part, name, own in zip(batch["part"], batch["id"], encoded):
+            id_column, texts, parts = batch.columns
+            encoded = encoder.encode(text or "" for text in texts.to_pylist())
+            for name, part, own in zip(id_column.to_pylist(), parts.to_pylist(), encoded):
                 own = np.append(own.view(np.uint32), np.uint32(end_id))
-                names.append(None if pd.isna(name) else name)
+                names.append(name)
                 ids.append(own)
                 size += len(own)
                 if size >= SEGMENT_IDS:
@@ -146,9 +149,10 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, id
         if names:
             yield segment()
 
+    # Of rows with one id, those with different beginnings can go to different tasks.
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
-     .mapInPandas(segments, f"part int, segment int, ids_before long, n_ids long, doc_ids array<{id_type}>, data binary")
+     .repartitionByRange("id", F.substring("text", 1, 32)).sortWithinPartitions("id", "text")
+     .withColumn("part", F.spark_partition_id()).mapInArrow(segments, schema)
      .write.option("compression", "zstd").parquet(path))
 
 
@@ -162,17 +166,19 @@ def read_token_ids(spark: SparkSession, path: str, id_col: str = "doc_id", with_
     base = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     id_type = stored.schema["doc_ids"].dataType.elementType.simpleString()
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, names, data in zip(batch["first"], batch["doc_ids"], batch["data"]):
-                packed = PackedIds(data)
+            for first, names, data in zip(*batch.columns):
+                packed = PackedIds(data.as_py())
                 ids = [packed.document(k) for k in range(packed.n_docs)]
-                rows = {id_col: pd.Series(list(names), dtype=object), "start": first + packed.starts[:-1].astype(np.int64),
-                        "n_tokens": np.array([len(x) for x in ids], np.int64),
-                        "ids_crc32": np.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], np.int64)}
-                yield pd.DataFrame(rows | ({"ids": ids} if with_ids else {}))
+                columns = [names.values, pa.array(first.as_py() + packed.starts[:-1].astype(np.int64)),
+                           pa.array([len(x) for x in ids], pa.int64()),
+                           pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())]
+                if with_ids:
+                    columns.append(pa.array([x.view(np.int32) for x in ids], pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
     schema = f"`{id_col}` {id_type}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return (stored.join(F.broadcast(base), "part")
             .select((F.col("base") + F.col("ids_before")).alias("first"), "doc_ids", "data")
-            .mapInPandas(documents, schema))
+            .mapInArrow(documents, schema))

@@ -118,12 +118,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, decode them again and give digests of both."""
-    definition = vocabulary()
-    ids = table(spark, folder, "documents").select("doc_id", bpe.encoded("text", definition).alias("ids"))
-    return ids.select("doc_id", "ids", bpe.decoded("ids", definition).alias("decoded")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = table(spark, folder, "documents").select("doc_id", bpe.recoded("text", vocabulary()).alias("both"))
+    return both.select(
+        "doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +182,7 @@ def with_masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts, and check that the ids decode to them."""
-    definition = vocabulary()
-    ids = docs.select("doc_id", "text", bpe.encoded("text", definition).alias("ids"))
-    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                      (bpe.decoded("ids", definition) == F.coalesce("text", F.lit(""))).alias("decodes"))
+    """Encode the texts, and check that the ids decode to them; null counts as an empty text."""
+    both = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bpe.recoded("text", vocabulary()).alias("both"))
+    return both.select("doc_id", "both.ids", F.size("both.ids").cast("long").alias("n_tokens"),
+                       (F.col("both.decoded") == F.col("text")).alias("decodes"))

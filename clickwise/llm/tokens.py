@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # How byte-level vocabularies cut text before merging: contractions, words, numbers, symbols, white space.
@@ -21,7 +22,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 
 _WORD_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
-_GROUP = 1 << 22  # characters whose words are numbered together
+_GROUP = 1 << 24  # characters whose words are numbered together
 
 
 def byte_letters() -> dict[int, str]:
@@ -59,12 +60,11 @@ def _slices(text: str) -> Iterator[str]:
 
 
 class WordEncoder:
-    """Encodes texts, given the ids of single pieces and of special tokens."""
+    """Encodes texts, given the ids of single pieces and of special tokens; the ids of the last ``limit`` pieces at
+    least are remembered."""
 
-    def __init__(self, piece_ids: Callable[[str], list[int]], special: dict[str, int], words: int = 300_000,
-                 pieces: int = 350_000) -> None:
-        self.pieces = Remembered(lambda piece: array("i", piece_ids(piece)).tobytes(), pieces)
-        self.words = Remembered(self._encode_word, words)
+    def __init__(self, piece_ids: Callable[[str], list[int]], special: dict[str, int], limit: int = 250_000) -> None:
+        self.pieces = Remembered(lambda piece: array("i", piece_ids(piece)).tobytes(), limit)
         self.special = {token: array("i", [i]).tobytes() for token, i in special.items()}
         self.around_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
@@ -84,30 +84,43 @@ class WordEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
-        words, ends = [], [0]
-        for text in texts:
-            for part in self._parts(text):
-                words += self._cut(part)
-            ends.append(len(words))
-        numbered = pa.array(words, pa.large_string()).dictionary_encode()
-        found = [self.words[word] for word in numbered.dictionary.to_pylist()]
+        """Words are cut at spaces and numbered as Arrow arrays.  Each lacks the space that opens it; the first word of
+        a text has none, which a space marks."""
+        odd = {i: self._cut(text) for i, text in enumerate(texts) if _OTHER_SPACE.search(text) or self._has_special(text)}
+        cut = pc.split_pattern(pa.array(["" if i in odd else text for i, text in enumerate(texts)], pa.string()), " ")
+        words, ends = cut.flatten(), cut.offsets.to_numpy()
+        first = np.zeros(len(words), bool)
+        first[ends[:-1]] = True
+        marked = pc.binary_join_element_wise(" ", words.filter(pa.array(first)), "")
+        ids = self._look_up(pc.replace_with_mask(words, pa.array(first), marked), ends)
+        for i, own in odd.items():
+            ids[i], = self._look_up(pa.array(own, pa.string()), np.array([0, len(own)]))
+        return ids
+
+    def _look_up(self, words: pa.Array, ends: np.ndarray) -> list[np.ndarray]:
+        """The ids of each stretch of words; every distinct word is encoded once."""
+        numbered = words.dictionary_encode()
+        found = [self._encode_word(word) for word in numbered.dictionary.to_pylist()]
         starts = np.cumsum([0, *map(len, found)]) // 4
         lists = pa.LargeListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(found), np.int32)))
         chosen = lists.take(numbered.indices)
         ids, at = chosen.values.to_numpy(), chosen.offsets.to_numpy()[ends]
         return [ids[start:end] for start, end in zip(at, at[1:])]
 
+    def _has_special(self, text: str) -> bool:
+        return any(token in text for token in self.special)
+
     def _parts(self, text: str) -> list[str]:
         """The text with its special tokens as parts of their own."""
-        return self.around_special.split(text) if any(token in text for token in self.special) else [text]
+        return self.around_special.split(text) if self._has_special(text) else [text]
 
     def _cut(self, text: str) -> list[str]:
-        """The words of a part, each without the space that opens it; the first one has none, which a space marks."""
-        if text in self.special:
-            return [f" {text}"]
-        words = _WORD_START.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        words[0] = f" {words[0]}"
-        return words
+        """The words of a text with special tokens or with spaces that open no word."""
+        found = []
+        for part in self._parts(text):
+            first, *others = [part] if part in self.special else _WORD_START.split(part)
+            found += [f" {first}", *others]
+        return found
 
     def _encode_word(self, word: str) -> bytes:
         """The ids of a word; letters with at most one sign behind them need no pattern to be cut."""

@@ -69,6 +69,13 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     rows.select(record.alias("value")).write.option("lineSep", GAP).text(path)
 
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    """The texts between one magic and the next, with ``part``, which tells different texts apart."""
+    texts = spark.read.option("lineSep", MAGIC).text(path)
+    return texts.select("*", "_metadata", F.struct(F.xxhash64("value").alias("a"), F.hash("value").alias("b"),
+                                                   F.octet_length("value").alias("size")).alias("part"))
+
+
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
     """Every occurrence of the magic: its file, offset, the offset at which the next one starts and that at which
     its own length field puts its successor, and what the record says and holds."""
@@ -83,8 +90,8 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
         found = F.regexp_extract(F.col("head"), rf"(?m)^{name}: {pattern}\r?$", 1)
         return F.when(found != "", found)
 
-    parts = (spark.read.option("lineSep", MAGIC).text(path)
-             .select("value", F.col("_metadata.file_path").alias("file"),
+    parts = (_parts(spark, path)
+             .select("value", "part", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("split"),
                      F.monotonically_increasing_id().alias("seq"), F.octet_length(text).cast("long").alias("size"),
                      head.alias("head"), head_bytes.alias("head_bytes"))
@@ -92,7 +99,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
              .withColumn("http_bytes", http_bytes))
     body = F.substring(raw, F.col("head_bytes") + F.col("http_bytes") + 1, F.col("length") - F.col("http_bytes"))
     parts = saved(parts.select(
-        "file", "split", "seq", "size", "head_bytes", "http_bytes", "length",
+        "file", "split", "seq", "part", "size", "head_bytes", "http_bytes", "length",
         field("WARC-Type", r"(\S+)").alias("type"), field("WARC-Record-ID", r"<urn:page:(.*)>").alias("id"),
         field("WARC-Refers-To", r"<urn:page:(.*)>").alias("refers_to"),
         field("WARC-Payload-Digest", r"sha1:(\S+)").alias("stated_digest"),
@@ -113,7 +120,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _reachable(candidates: DataFrame) -> DataFrame:
-    """The candidates that the chain of successors reaches from the start of their file.
+    """The candidates with ``reached``: does the chain of successors lead to them from the start of their file?
 
     Runs of candidates that each lead to the next one are contracted first.
     Pointer jumping then doubles the stretch of the chain that is known in
@@ -140,41 +147,47 @@ def _reachable(candidates: DataFrame) -> DataFrame:
             second = jumps.select("file", F.col("run").alias("next"), F.col("next").alias("after"))
             jumps = saved(jumps.join(second, ["file", "next"]).select("file", "run", F.col("after").alias("next")),
                           "jumps")
-    return in_runs.join(reached, ["file", "run"], "left_semi").drop("run")
+    return (in_runs.join(reached.withColumn("reached", F.lit(True)), ["file", "run"], "left").drop("run")
+            .withColumn("reached", F.col("reached").isNotNull()))
 
 
 def fetch_payloads(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
-    """Add the ``payload`` bytes of given records, read at their offsets.
-
-    Needs the columns file, payload_start and payload_size, as
-    :func:`read_archive` returns them.
-    """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("_metadata.file_path").alias("file"), "content")
-    payload = F.substring(F.col("content"), (F.col("payload_start") + 1).cast("int"),
-                          F.col("payload_size").cast("int"))
-    return (files.join(records.select("file").distinct(), "file", "left_semi").join(records, "file")
-            .withColumn("payload", payload).drop("content"))
+    """Add the ``payload`` bytes of given records of :func:`read_archive`; only their own texts are shuffled."""
+    wanted = records.select("file", "offset", F.posexplode("parts").alias("i", "part"))
+    texts = _parts(spark, path).join(saved(wanted.select("part").distinct(), "wanted-parts"), "part")
+    texts = texts.select("part", "value").dropDuplicates(["part"])
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))), lambda p: p.value)
+    whole = wanted.join(texts, "part").groupBy("file", "offset").agg(F.array_join(in_order, MAGIC).cast("binary").alias("text"))
+    start = (F.col("payload_start") - F.col("offset") - len(MAGIC) + 1).cast("int")
+    return (records.join(whole, ["file", "offset"])
+            .withColumn("payload", F.substring(F.col("text"), start, F.col("payload_size").cast("int"))).drop("text"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archive files below ``path``, as an index.
 
     Returns file, offset, payload_start and payload_size (where the stored
-    payload lies; empty for a revisit), type, id, refers_to and digest, which
-    is computed from the stored payload (a revisit has the one it states).
+    payload lies; empty for a revisit), type, id, refers_to, digest, which
+    is computed from the stored payload (a revisit has the one it states), and
+    parts (the texts that the record consists of, for :func:`fetch_payloads`).
     An archive without records gives an empty table.
     """
-    records = _reachable(_candidates(spark, path))
-    records = records.select(
+    found = saved(_reachable(_candidates(spark, path)).withColumn("cut", F.col("successor") != F.col("next_magic")),
+                  "archive-records")
+    # A payload that contains the magic was cut there: what follows up to the next record belongs to it.
+    record = F.last(F.when(F.col("reached"), F.col("offset")), ignorenulls=True).over(
+        Window.partitionBy("file").orderBy("offset"))
+    pieces = F.transform(F.array_sort(F.collect_list(F.struct("offset", "part"))), lambda p: p.part)
+    joined = (found.where("cut or not reached").withColumn("record", record).groupBy("file", F.col("record").alias("offset"))
+              .agg(pieces.alias("pieces")))
+    records = found.where("reached").join(joined, ["file", "offset"], "left").select(
         "file", "offset", (F.col("offset") + len(MAGIC) + F.col("head_bytes") + F.col("http_bytes"))
         .alias("payload_start"), (F.col("length") - F.col("http_bytes")).alias("payload_size"), "type", "id",
         "refers_to", F.coalesce("digest", "stated_digest").alias("digest"),
-        (F.col("successor") != F.col("next_magic")).alias("cut"))
-    # A payload that contains the magic was cut there, so its digest is taken from the file.
-    records = saved(records, "archive-records")
-    cut = fetch_payloads(spark, path, records.where("cut")).withColumn("digest", payload_digest(F.col("payload")))
-    return records.where("not cut").unionByName(cut.drop("payload")).drop("cut")
+        F.coalesce("pieces", F.array("part")).alias("parts"), "cut")
+    whole = fetch_payloads(spark, path, saved(records.where("cut"), "cut-records"))
+    whole = whole.withColumn("digest", payload_digest(F.col("payload"))).drop("payload")
+    return records.where("not cut").unionByName(whole).drop("cut")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

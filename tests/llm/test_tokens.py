@@ -30,14 +30,25 @@ def test_same_ids_as_the_library_and_back(spark, definition):
     for row in got.select("*", bpe.decoded("ids", definition).alias("back")).collect():
         assert row["ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids, row["text"]
         assert row["back"] == (row["text"] or "")
+    both = df.select("text", bpe.recoded("text", definition).alias("both")).collect()
+    assert all(row["both"]["decoded"] == (row["text"] or "") for row in both)
+    assert df.limit(0).select(bpe.recoded("text", definition)).count() == 0
+
+
+def test_ids_that_are_no_text(spark, definition):
+    library = Tokenizer.from_str(definition)
+    lists = [[], [160], [220, 160, 50256, 64], library.encode("é🙂").ids[:-1]]
+    df = spark.createDataFrame([(i,) for i in [*lists, None]], "ids array<int>")
+    got = [row[0] for row in df.coalesce(1).select(bpe.decoded("ids", definition)).collect()]
+    assert got == [library.decode(i, skip_special_tokens=False) for i in lists] + [None]
 
 
 def test_words_are_remembered_within_their_limit(definition):
     pairs = bpe.BytePairs(definition)
-    small = WordEncoder(lambda piece: pairs.merge(piece.encode()), {}, words=3, pieces=3)
+    small = WordEncoder(lambda piece: pairs.merge(piece.encode()), {}, limit=3)
     text = "one two three four five six one two, seven. one"
-    assert next(small.encode([text])).tolist() == pairs.encode(text).tolist()
-    assert len(small.words) <= 3 and len(small.words.older) <= 3
+    assert next(small.encode([text])).tolist() == next(pairs.words.encode([text])).tolist()
+    assert len(small.pieces) <= 3 and len(small.pieces.older) <= 3
 
 
 @pytest.mark.parametrize("group", [1, 7, 1 << 22])
@@ -66,7 +77,7 @@ def test_any_token_is_read_in_place():
 
 def test_token_files_in_id_order(spark, definition, tmp_path):
     library = Tokenizer.from_str(definition)
-    rows = [(i * 7 % len(TEXTS), t) for i, t in enumerate(TEXTS)] + [(3, "again"), (None, "no id")]
+    rows = [(i * 7 % len(TEXTS), t) for i, t in enumerate(TEXTS)] + [(3, "again"), (None, "no id"), (2**60 + 1, "a"), (2**60 + 3, "b")]
     path = os.path.join(tmp_path, "ids")
     packed_ids.write_token_ids(spark.createDataFrame(rows, "doc_id long, text string"), path, definition, 2)
     got = sorted(packed_ids.read_token_ids(spark, path).collect(), key=lambda r: r["start"])
