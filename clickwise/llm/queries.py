@@ -147,20 +147,23 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 # Stages of the corpus pipeline: (spark, documents, folder) -> documents
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
+    """Drop the documents that the toxicity classifier rejects; those without text stay."""
     model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"))
-    scored = toxicity.score_toxicity(docs, model, into="_toxicity")
-    return scored.where(F.col("_toxicity.toxic") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where(F.col("toxicity.toxic") < TOXIC_FROM).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    key = ["doc_id", "_copy"]
-    hashed = docs.withColumn("_copy", F.xxhash64("text"))
-    groups = saved(simhash.near_duplicates(hashed, shingle_words=4, max_bits=4, keep=("_copy",)), "groups")
-    kept = groups.groupBy("group").agg(F.min(F.struct(*key)).alias("k")).select("k.*").distinct()
-    same = hashed["doc_id"].eqNullSafe(kept["doc_id"]) & (hashed["_copy"] == kept["_copy"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(key).select(*docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id, or without one if none has any.
+
+    Documents without text are copies of one another.
+    """
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.struct("*").alias("row"))
+    groups = saved(simhash.near_duplicates(rows, shingle_words=4, max_bits=4, keep=("copy",)), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy"))
+    kept = groups.groupBy("group").agg(first.alias("k")).select("k.doc_id", "k.copy").distinct()
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["copy"] == kept["copy"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "copy"]).select("row.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -176,7 +179,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def with_masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace the secrets in the texts; every document stays."""
+    """Replace the secrets in the texts; every document stays, and null texts stay null."""
     masked = docs.withColumn("text", secrets.masked("text"))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

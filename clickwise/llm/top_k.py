@@ -22,26 +22,26 @@ from pyspark.sql import functions as F
 from clickwise.llm.common import saved
 
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
-LIMIT = 1 << 22  # of a component's size, so that sums are exact
+OWN = -(1 << 62)  # stands in for the score of a query with itself; below all others
 FOUND = "query_id long, copy long, vec_id long, score long"
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
+def _matrix(vectors: pd.Series, width: int, kind: type) -> np.ndarray:
+    out = np.zeros((len(vectors), width), kind)
     for row, v in zip(out, vectors):
         row[:len(v)] = v
     return out
 
 
-def _partial_scores(queries: pd.DataFrame, candidates: pd.DataFrame) -> list[np.ndarray]:
-    """Both halves' scores of every query with every candidate; none (minus infinity) for a query's own row."""
+def _partial_scores(queries: pd.DataFrame, candidates: pd.DataFrame, kind: type) -> list[np.ndarray]:
+    """Both halves' scores of every query with every candidate, and ``OWN`` for a query's own row."""
     width = max(queries["v"].map(len).max(), candidates["v"].map(len).max())
-    q, c = _matrix(queries["v"], width), _matrix(candidates["v"], width)
+    q, c = _matrix(queries["v"], width, kind), _matrix(candidates["v"], width, kind)
     half = width // 2
     scores = [q[:, :half] @ c[:, :half].T, q[:, half:] @ c[:, half:].T]
     own = queries["id"].to_numpy()[:, None] == candidates["id"].to_numpy()[None, :]
     for s in scores:
-        s[own] = -np.inf
+        s[own] = OWN
     return scores
 
 
@@ -50,7 +50,7 @@ def _best(queries: pd.DataFrame, candidates: pd.DataFrame, rows: np.ndarray, col
     """The k best of the given entries of each query, ties to the smaller id."""
     ids = candidates["id"].to_numpy()[cols]
     order = np.lexsort((ids, -scores, rows))
-    order = order[np.isfinite(scores[order])]
+    order = order[scores[order] > OWN]
     rows, ids, scores = rows[order], ids[order], scores[order]
     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
     rows, ids, scores = rows[place < k], ids[place < k], scores[place < k]
@@ -62,7 +62,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
           vector_col: str = "embedding") -> DataFrame:
     """The k best candidates of every query: query_id, rank (from 1), vec_id, score.
 
-    Components x count as floor(scale * x), held within ±2^22.  Candidates are
+    Components x count as floor(scale * x), and scores are exact; they must
+    stay below 2^62.  Candidates are
     all rows but those with the query's id; a query with fewer than k gets all
     of them.  Vectors that are null or hold null or non-finite components take
     no part, and neither do rows without an id; a shorter vector counts as
@@ -70,13 +71,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     """
     x = F.col(vector_col)
     usable = x.isNotNull() & F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    digits = F.transform(x, lambda c: F.greatest(F.least(F.floor(c.cast("double") * scale), F.lit(LIMIT)),
-                                                 F.lit(-LIMIT)).cast("int"))
+    digits = F.transform(x, lambda c: F.floor(c.cast("double") * scale))
     rows = saved(vectors.where(usable & F.col(id_col).isNotNull())
                  .select(F.col(id_col).cast("long").alias("id"), digits.alias("v"), is_query.alias("asks")), "vectors")
     asking = rows.where("asks").select("id", "v", F.xxhash64("v").alias("copy")).distinct()
     n_q = max(1, math.ceil(asking.count() / QUERY_BLOCK))
-    n_c = max(1, math.ceil(rows.count() / CANDIDATE_BLOCK))
+    size = rows.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"),
+                    F.max(F.greatest(F.array_max("v"), -F.array_min("v"))).alias("greatest")).first()
+    n_c = max(1, math.ceil(size.n / CANDIDATE_BLOCK))
+    # Sums of whole numbers are exact in floating point up to 2^53, and much faster.
+    kind = np.float64 if (size.width or 0) * (size.greatest or 0) ** 2 < 1 << 53 else np.int64
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         return (df.withColumn(own, F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int"))
@@ -87,7 +91,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     def first_lists(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(others):
             return pd.DataFrame({"query_id": [], "copy": [], "vec_id": [], "score": []}, dtype=np.int64)
-        halves = _partial_scores(queries, others)
+        halves = _partial_scores(queries, others, kind)
         top = min(k, len(others))
         cols = np.concatenate([np.argpartition(-s, top - 1, axis=1)[:, :top] for s in halves], axis=1)
         cols.sort(axis=1)
@@ -98,9 +102,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     def remaining(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(others):
             return pd.DataFrame({"query_id": [], "copy": [], "vec_id": [], "score": []}, dtype=np.int64)
-        halves = _partial_scores(queries, others)
-        cutoff = queries["cutoff"].fillna(-np.inf).to_numpy(dtype=float)
-        at, cols = np.nonzero((halves[0] >= cutoff[:, None] / 2) | (halves[1] >= cutoff[:, None] / 2))
+        halves = _partial_scores(queries, others, kind)
+        cutoff = queries["cutoff"].to_numpy(dtype=kind)
+        at, cols = np.nonzero((2 * halves[0] >= cutoff[:, None]) | (2 * halves[1] >= cutoff[:, None]))
         scores = halves[0][at, cols] + halves[1][at, cols]
         enough = scores >= cutoff[at]
         return _best(queries, others, at[enough], cols[enough], scores[enough], k)
@@ -109,7 +113,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     seen = dealt(asking, "qb", n_q, "cb", n_c).cogroup(candidates).applyInPandas(first_lists, FOUND)
     cutoffs = (seen.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == k)
                .select(F.col("query_id").alias("id"), "copy", F.col("score").alias("cutoff")))
-    informed = asking.join(saved(cutoffs, "cutoffs"), ["id", "copy"], "left")
+    informed = asking.join(saved(cutoffs, "cutoffs"), ["id", "copy"], "left").fillna(OWN, "cutoff")
     found = dealt(informed, "qb", n_q, "cb", n_c).cogroup(candidates).applyInPandas(remaining, FOUND)
     return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

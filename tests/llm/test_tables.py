@@ -72,6 +72,8 @@ def test_copies_share_a_group(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
     kept = queries.without_near_duplicates(spark, df, "")
     assert kept.columns == df.columns and kept.count() == 3
+    clashing = queries.without_near_duplicates(spark, df.toDF("doc_id", "text", "copy"), "")
+    assert sorted((r["doc_id"], r["copy"]) for r in clashing.collect()) == [(3, "x"), (7, "x"), (9, "x")]
 
 
 def test_unrelated_texts_stay_whatever_their_ids(spark):
@@ -134,7 +136,10 @@ def test_passages_with_changed_or_inserted_words(spark, tmp_path):
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6]
 
 
-def test_top_k_with_ties_and_unusable_vectors(spark):
+@pytest.mark.parametrize("block", [7, 4096])
+def test_top_k_with_ties_and_unusable_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", 2)
+    monkeypatch.setattr(top_k, "CANDIDATE_BLOCK", block)
     rng = random.Random(6)
     rows = [(i, [rng.randint(-3, 3) / 64 for _ in range(4)]) for i in range(60)]
     odd = [(60, None), (61, [1.0, None, 0.0, 0.0]), (62, [float("nan")] * 4), (63, [float("inf")] * 4), (None, [1.0] * 4)]
@@ -149,6 +154,13 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
     assert top_k.top_k(df.where("vec_id < 3"), F.col("vec_id") == 0, k=5).count() == 2
 
 
+def test_scores_of_large_components_are_exact(spark):
+    rows = [(0, [1.0, 1.0]), (1, [70_000.0, 1.0]), (2, [80_000.0, 0.0]), (3, [2.0**31, 0.0]), (4, [2.0**31, 1 / 64]), (5, [-1e7, 0.0])]
+    got = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == [4, 3, 2, 1, 5]
+    assert got.where("rank = 1").first()["score"] == 2**43 + 64
+
+
 @pytest.mark.parametrize("stage", [queries.without_toxic, queries.without_near_duplicates,
                                    queries.without_benchmark_passages, queries.with_masked_secrets])
 def test_stages_keep_the_columns_and_clean_documents(spark, data_dir, stage):
