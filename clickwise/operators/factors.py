@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.relational import first_n_per_key
+from clickwise.session import checkpoint_root
 
 
 def band_rating(count: str = "count"):
@@ -93,43 +94,83 @@ def als_rank_pairs(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "
         "rank", F.col("rank").cast("int"))
 
 
-# Users and items that one task scores at a time (a matrix of 8 million scores).
-USER_BLOCK, ITEM_BLOCK = 1024, 8192
+# Users and items that one task scores at a time (a matrix of 8 million scores), and the longest item vectors, which
+# every task knows.
+USER_BLOCK, ITEM_BLOCK, LONGEST = 1024, 8192, 1024
+
+
+def _scores(users: pd.DataFrame, items: pd.DataFrame, item: str, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items and scores of each user's best ``k``, ties by item id."""
+    items = items.sort_values(item)
+    scores = np.stack(users["v"].to_numpy()).astype(np.float64) @ np.stack(items["v"].to_numpy()).astype(np.float64).T
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    return items[item].to_numpy()[best], np.take_along_axis(scores, best, axis=1)
 
 
 def factor_top_k(user_factors: DataFrame, item_factors: DataFrame, users: DataFrame | None = None, k: int = 10,
                  user: str = "uid", item: str = "pid", features: str = "features") -> DataFrame:
     """Top ``k`` items by dot product for each listed user, ties by item id.
 
-    Users and items are dealt to blocks of bounded size.  Each pair of blocks
-    meets in one task, which keeps k items per user; the best k of these are
-    the result.  Users without factors are skipped.
+    A product is at most as large as both vectors' lengths multiplied.  So
+    every user is first scored on the items with the longest vectors.  The
+    others lie in blocks of falling length, and a user meets only the blocks
+    whose longest vector could still reach its k-th best score; most users
+    need none.  Users without factors are skipped.
     """
+    checkpoint_root(user_factors.sparkSession)
     wanted = user_factors.select(F.col(user).cast("bigint").alias(user), F.col(features).alias("v"))
     if users is not None:
         wanted = wanted.join(users.select(F.col(user).cast("bigint").alias(user)).distinct(), user, "left_semi")
-    offered = item_factors.select(F.col(item).cast("bigint").alias(item), F.col(features).alias("v"))
-    n_users = max(1, math.ceil(wanted.count() / USER_BLOCK))
-    n_items = max(1, math.ceil(offered.count() / ITEM_BLOCK))
+    squares = F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    offered = item_factors.select(F.col(item).cast("bigint").alias(item), F.col(features).alias("v"), F.sqrt(squares).alias("length"))
+    n_items = offered.count()
+    longest = offered.orderBy(F.desc("length"), item).limit(max(LONGEST, k)).toPandas()
+    if longest.empty:
+        return wanted.limit(0).select(user, F.lit(0).cast("bigint").alias(item), F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
+    blocks = (offered.repartitionByRange(math.ceil(n_items / ITEM_BLOCK), F.desc("length"), item)
+              .withColumn("_ib", F.spark_partition_id()).checkpoint())
+    # One number per block of items.
+    reach = np.array([r.length for r in blocks.groupBy("_ib").agg(F.max("length").alias("length")).orderBy("_ib").collect()])
+    all_known, shortest = n_items == len(longest), longest["length"].min()
+
+    def first_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), USER_BLOCK):
+                u = batch.iloc[start:start + USER_BLOCK]
+                ids, scores = _scores(u, longest, item, k)
+                own = np.array([np.linalg.norm(np.asarray(v, np.float64)) for v in u["v"]]) * (1 + 1e-9)
+                open_blocks = (own[:, None] * reach >= scores[:, -1:]).sum(axis=1)
+                done = all_known | (own * shortest < scores[:, -1])
+                yield pd.DataFrame({user: u[user], "v": u["v"], "blocks": np.where(done, 0, open_blocks),
+                                    "items": list(ids), "scores": list(scores)})
+
+    first = wanted.mapInPandas(first_scores, f"{user} bigint, v array<double>, blocks int, items array<bigint>, "
+                                             "scores array<double>").checkpoint()
+    finished = first.where("blocks = 0").select(user, F.posexplode(F.arrays_zip("items", "scores")).alias("i", "best")).select(
+        user, F.col("best.items").alias(item), F.col("best.scores").alias("score"), (F.col("i") + 1).alias("rank"))
+
+    # Users that need equally many blocks share groups; there are at most as many sizes as blocks.
+    groups = first.where("blocks > 0").groupBy("blocks").agg(F.ceil(F.count("*") / USER_BLOCK).cast("int").alias("n"))
+
+    def each(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    pairs = groups.select("blocks", "n", each(F.col("blocks")).alias("_ib")).select(
+        F.col("blocks").alias("_needed"), "_ib", each(F.col("n")).alias("_ub"))
+    asking = first.join(F.broadcast(groups), "blocks").select(
+        user, "v", "blocks", F.pmod(F.xxhash64(user), F.col("n")).cast("int").alias("_ub"), each(F.col("blocks")).alias("_ib"))
 
     def score(u: pd.DataFrame, i: pd.DataFrame) -> pd.DataFrame:
         if u.empty or i.empty:
             return pd.DataFrame({user: [], item: [], "score": []})
-        i = i.sort_values(item)
-        scores = np.stack(u["v"].to_numpy()).astype(np.float64) @ np.stack(i["v"].to_numpy()).astype(np.float64).T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        return pd.DataFrame({user: np.repeat(u[user].to_numpy(), best.shape[1]), item: i[item].to_numpy()[best].ravel(),
-                             "score": np.take_along_axis(scores, best, axis=1).ravel()})
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    user_blocks = wanted.select("*", F.pmod(F.xxhash64(user), F.lit(n_users)).cast("int").alias("_ub"), every(n_items).alias("_ib"))
-    item_blocks = offered.select("*", F.pmod(F.xxhash64(item), F.lit(n_items)).cast("int").alias("_ib"), every(n_users).alias("_ub"))
-    candidates = user_blocks.groupBy("_ub", "_ib").cogroup(item_blocks.groupBy("_ub", "_ib")).applyInPandas(
+        ids, scores = _scores(u, i, item, k)
+        return pd.DataFrame({user: np.repeat(u[user].to_numpy(), ids.shape[1]), item: ids.ravel(), "score": scores.ravel()})
+
+    candidates = asking.groupBy("blocks", "_ub", "_ib").cogroup(
+        blocks.join(pairs, "_ib").groupBy("_needed", "_ub", "_ib")).applyInPandas(
         score, f"{user} bigint, {item} bigint, score double")
     w = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
-    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return finished.union(candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
 
 
 def als_grid_search(train: DataFrame, valid: DataFrame, grid: Sequence[dict], parallelism: int = 4,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.functions import columns as C
-from clickwise.operators import cleaning, explore, relational, sessions
+from clickwise.operators import cleaning, explore, relational, sessions, traffic
 from clickwise.plans.common import stage
 from clickwise.sources.tables import JOB_LOG, URL_RULES, VISIT_LOG, read_table
 from clickwise.session import run_path
@@ -184,3 +186,10 @@ def source_conversions(spark: SparkSession, base: str) -> DataFrame:
 def weekly_return_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """How many new visitors of each week come back later?"""
     return sessions.return_cohorts(visits(spark, base))
+
+
+def rolling_visitors(spark: SparkSession, base: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors for every day, from stored daily sketches."""
+    store = run_path(spark, "tables", f"daily-visitors-{uuid.uuid4().hex[:12]}")
+    traffic.store_daily_visitors(read_table(spark, base, VISIT_LOG), store)
+    return traffic.rolling_visitors(spark, store)

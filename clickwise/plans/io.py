@@ -5,7 +5,6 @@ backfill replays."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from clickwise.sources.tables import (
     VISIT_LOG,
     read_table,
 )
+from clickwise.sources.versions import read_version, write_version
 
 # Field separator of each raw subscriber extract.
 TEXT_SEPARATORS = {TV_VIEWING: ";", SUBSCRIBER_MSG: ";", ACCOUNT_EVENTS: ",", BILL_EVENTS: ";", PRODUCT_ORDERS: ";"}
@@ -151,45 +151,34 @@ FAMILY_INPUTS = {
 }
 
 
-def computed_first(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """The rows from a table written for them, to replace another table with
-    once nothing can fail but the copy."""
-    path = run_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_label_family(spark: SparkSession, base: str, family: str, profile_path: str, first: bool) -> DataFrame:
     """Compute one family named by a trigger and store it in the profile.
 
     The family must exist in the rule table, otherwise nothing is written.
-    The first family of a rebuild overwrites the profile, later ones append.
-    The rows are first computed into a table of their own, so a family that
-    fails leaves the profile as it was.
+    The first family of a rebuild replaces the profile, later ones append.
+    A run that fails at any point leaves the profile as it was.
     """
     rule_table = subscribers.rules(spark, base)
     if rule_table.where(F.col("family") == family).limit(1).count() == 0 or family not in FAMILY_INPUTS:
         raise KeyError(f"unknown label family {family!r}")
     table, compute = FAMILY_INPUTS[family]
-    rows = computed_first(spark, compute(read_table(spark, base, table), rule_table), "label-family")
-    rows.write.mode("overwrite" if first else "append").parquet(profile_path)
-    return rows
+    return write_version(compute(read_table(spark, base, table), rule_table), profile_path, replace=first)
 
 
 def scheduled_tv_spend(spark: SparkSession, base: str) -> DataFrame:
     path = run_path(spark, "tables", "profile_scheduled")
     run_label_family(spark, base, profile.TV_SPEND, path, first=True)
-    return spark.read.parquet(path)
+    return read_version(spark, path)
 
 
 def rebuilt_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild the profile: every rule family in one plan, retention labels
-    from the latest scores appended as a side step, one overwrite."""
+    from the latest scores appended as a side step, one new version."""
     rows = subscribers.profile_rows(spark, base)
     path = run_path(spark, "tables", "profile")
     retention = models.retention_labels(spark, base)
-    computed_first(spark, rows.unionByName(retention), "profile").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).where(F.col("parent_label") != profile.RETENTION)
+    write_version(rows.unionByName(retention), path, replace=True)
+    return read_version(spark, path).where(F.col("parent_label") != profile.RETENTION)
 
 
 def published_recommendations(spark: SparkSession, prefix: str, relational_path: str, cells_path: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.operators import audience, cleaning, profile
+from clickwise.operators import accounts, audience, cleaning, profile
 from clickwise.plans.common import AS_OF, stage
 from clickwise.session import run_path
 from clickwise.sources.tables import (
@@ -47,6 +47,21 @@ def cleaned_status_events(spark: SparkSession, base: str) -> DataFrame:
                  lambda: cleaning.clean_status_events(read_table(spark, base, ACCOUNT_EVENTS)))
 
 
+def account_status_events(spark: SparkSession, base: str) -> DataFrame:
+    """Status changes of served accounts, whatever the status."""
+    return cleaning.clean_accounts(read_table(spark, base, ACCOUNT_EVENTS))
+
+
+def order_account_status(spark: SparkSession, base: str) -> DataFrame:
+    """Which status did the account have when each order was placed?"""
+    return accounts.status_at_order(cleaned_orders(spark, base), account_status_events(spark, base))
+
+
+def blocked_account_viewing(spark: SparkSession, base: str) -> DataFrame:
+    """What was watched on suspended and closed accounts?"""
+    return accounts.blocked_viewing(cleaned_viewing(spark, base), account_status_events(spark, base))
+
+
 def tv_spend_labels(spark: SparkSession, base: str) -> DataFrame:
     """Which TV spending band is each subscriber in?"""
     return profile.label_tv_spend(cleaned_bills(spark, base), rules(spark, base))

@@ -302,3 +302,27 @@ select station_name, to_timestamp(h * 3600) as hour_start, count(distinct phone_
        sum(e - s) / 3600000000 as watched_hours, max(running) as peak
 from o group by station_name, h
 """
+
+_ACCOUNT_STATES_SQL = f"""
+select phone_no, sm_name, run_time as since, min(run_name) as status
+from ({CLEANED_BILLS_SQL.replace("bill_events", "account_events")}) where run_time is not null and run_name is not null
+group by all
+"""
+
+ORDER_ACCOUNT_STATUS_SQL = f"""
+select o.phone_no, o.sm_name, o.orderno, o.optdate, o.prodname, s.status, s.since as status_since
+from ({CLEANED_ORDERS_SQL}) o asof left join ({_ACCOUNT_STATES_SQL}) s
+  on o.phone_no = s.phone_no and o.sm_name = s.sm_name and o.optdate >= s.since
+"""
+
+BLOCKED_ACCOUNT_VIEWING_SQL = f"""
+with p as (select *, epoch_us(since) as s, epoch_us(lead(since) over (partition by phone_no, sm_name order by since)) as e
+           from ({_ACCOUNT_STATES_SQL})),
+v as (select phone_no, sm_name, epoch_us(origin_time) as s, epoch_us(origin_time) + duration * 1000 as e
+      from ({CLEANED_VIEWING_SQL}))
+select p.phone_no, p.sm_name, p.since, p.status, count(*) as viewings,
+       sum(least(v.e, coalesce(p.e, v.e)) - greatest(v.s, p.s)) / 3600000000 as watched_hours
+from p join v on p.phone_no = v.phone_no and p.sm_name = v.sm_name and v.s < coalesce(p.e, v.e) and p.s < v.e
+where p.status like '%暂停%' or p.status like '%销户%'
+group by p.phone_no, p.sm_name, p.since, p.status
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.orders import order_cost, order_is_valid
+from clickwise.sources.versions import finished_folders
 
 FEED_SCHEMA = "msg_id bigint, partition_no int, offset_no bigint, arrived_at timestamp, line string"
 SLICE_SECONDS = 10
@@ -60,17 +61,57 @@ def parse_orders(messages: DataFrame) -> DataFrame:
                            order_is_valid("line").alias("valid"), order_cost("line").alias("cost"))
 
 
+MERGED = "merged"
+MERGE_BATCHES = 20  # a run joins its finished batches whenever there are so many
+
+
 def _commits(spark: SparkSession, store: str) -> list[str]:
-    """The names of a store's finished batches, oldest first: number, reader and batch id."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/*/_SUCCESS")
-    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
-    return sorted(status.getPath().getParent().getName() for status in found or [])
+    """The names of a store's finished batches, oldest first: number, reader and batch id.
+
+    Batches that were merged count once: the folder that holds them all has
+    the number of the last one, "merged" and the number of the first one.
+    """
+    found = [(name.split("-"), name) for name in finished_folders(spark, store)]
+    merged = [(int(parts[2]), int(parts[0]), name) for parts, name in found if parts[1] == MERGED]
+
+    def replaced(parts: list[str], name: str) -> bool:
+        first, last = int(parts[2] if parts[1] == MERGED else parts[0]), int(parts[0])
+        return any(a <= first and last <= b and name != other and (parts[1] != MERGED or (a, b) != (first, last) or name < other)
+                   for a, b, other in merged)
+
+    return [name for parts, name in found if not replaced(parts, name)]
+
+
+def merge_batches(spark: SparkSession, store: str, names: list[str]) -> str:
+    """Write the slices of successive batches as one folder, which from then on counts instead of them."""
+    first = names[0].split("-")
+    first = first[2] if first[1] == MERGED else first[0]
+    merged = f"{names[-1].split('-')[0]}-{MERGED}-{first}-{uuid.uuid4().hex[:8]}"
+    slices = _added(_slices(spark, store, names)).withColumn("kind", F.lit("slice"))
+    slices.coalesce(1).write.partitionBy("kind").parquet(f"{store}/{merged}")
+    return merged
 
 
-def _read(spark: SparkSession, store: str, commits: list[str]) -> DataFrame:
-    if not commits:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(*(f"{store}/{name}" for name in commits))
+def _delete(spark: SparkSession, store: str, names: list[str]) -> None:
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _added(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(F.sum("orders").alias("orders"), F.sum("valid_orders").alias("valid_orders"),
+                                   F.sum("revenue").alias("revenue"), F.max("latest").alias("latest"))
+
+
+def _read(spark: SparkSession, store: str, commit: list[str]) -> DataFrame:
+    """The rows of one batch, or none."""
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/{commit[0]}") if commit else spark.createDataFrame([], STORE_SCHEMA)
+
+
+def _slices(spark: SparkSession, store: str, commits: list[str]) -> DataFrame:
+    """The slices of any number of batches."""
+    some = [f"{store}/{name}/kind=slice" for name in finished_folders(spark, store, "kind=slice") if name in set(commits)]
+    return spark.read.schema(STORE_SCHEMA).parquet(*some) if some else spark.createDataFrame([], STORE_SCHEMA)
 
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
@@ -94,16 +135,12 @@ def batch_slices(parsed: DataFrame, start: DataFrame) -> DataFrame:
 def next_state(batch: DataFrame, before: DataFrame, start: DataFrame) -> DataFrame:
     """What the store holds after a batch of slices, given its state before and where the batch's reader began."""
 
-    def added(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").agg(F.sum("orders").alias("orders"), F.sum("valid_orders").alias("valid_orders"),
-                                       F.sum("revenue").alias("revenue"), F.max("latest").alias("latest"))
-
     def past(kind: str) -> DataFrame:
         return before.where(F.col("kind") == kind).drop("kind")
 
     kinds = {
-        "slice": added(batch),
-        "hour": added(batch.withColumn("key", F.date_trunc("hour", "key")).unionByName(past("hour"))),
+        "slice": _added(batch),
+        "hour": _added(batch.withColumn("key", F.date_trunc("hour", "key")).unionByName(past("hour"))),
         "offset": batch.unionByName(past("offset")).groupBy("partition_no").agg(F.max("next_offset").alias("next_offset")),
         "start": start,
     }
@@ -121,10 +158,16 @@ def run_order_metrics(spark: SparkSession, folder: str, store: str, checkpoint:
     store counts only messages from the stored offsets on (all, if there are
     none).  The store keeps where it began, so that this also holds after a
     crash in any batch.
+
+    A run merges its older batches as it goes on, and deletes what it has
+    merged one merge later, so that readers of the old folders can finish.
+    Folders of earlier runs are never deleted.
     """
     parsed = parse_orders(read_order_feed(spark, folder, file_glob, max_files_per_trigger))
     # Batch ids restart with a new checkpoint, so a batch's name has both.
     reader = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+    own: list[str] = []      # folders that this run wrote and that still count
+    merged: list[str] = []   # those that the latest merge replaced
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -138,6 +181,12 @@ def run_order_metrics(spark: SparkSession, folder: str, store: str, checkpoint:
         slices = batch_slices(batch, start).persist()
         next_state(slices, before, start).write.partitionBy("kind").parquet(f"{store}/{name}")
         slices.unpersist()
+        own.append(name)
+        if len(own) > MERGE_BATCHES:
+            older = own[:-1]
+            own[:-1] = [merge_batches(session, store, older)]
+            _delete(session, store, merged)
+            merged[:] = older
 
     q = (parsed.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -194,7 +243,7 @@ def land_orders(spark: SparkSession, folder: str, table: str, rejects: str, chec
 
 def slice_metrics(spark: SparkSession, store: str) -> DataFrame:
     """Orders, valid orders and revenue per ten-second arrival slice."""
-    slices = _read(spark, store, _commits(spark, store)).where("kind = 'slice' AND key IS NOT NULL")
+    slices = _slices(spark, store, _commits(spark, store)).where("key IS NOT NULL")
     return slices.groupBy(F.col("key").alias("window_start")).agg(
         F.sum("orders").alias("orders"), F.sum("valid_orders").alias("valid_orders"), F.sum("revenue").alias("revenue"))
 

@@ -49,6 +49,8 @@ CASES = [
     (subscribers.cleaned_status_events, SS.CLEANED_STATUS_EVENTS_SQL),
     (subscribers.cleaned_viewing, SS.CLEANED_VIEWING_SQL),
     (subscribers.cleaned_master, SS.CLEANED_MASTER_SQL),
+    (subscribers.order_account_status, SS.ORDER_ACCOUNT_STATUS_SQL),
+    (subscribers.blocked_account_viewing, SS.BLOCKED_ACCOUNT_VIEWING_SQL),
     (subscribers.tv_spend_labels, SS.TV_SPEND_LABELS_SQL),
     (subscribers.broadband_spend_labels, SS.BROADBAND_SPEND_LABELS_SQL),
     (subscribers.fee_content_labels, SS.FEE_CONTENT_LABELS_SQL),

@@ -167,3 +167,30 @@ def test_board_shows_totals_and_what_the_last_run_added(spark, tmp_path):
     orders.run_order_metrics(spark, feed, store, str(tmp_path / "c3"))
     board = {r.key: r.value for r in orders.order_board(spark, store).collect()}
     assert board == totals | {"increase_order": 0, "increase_valid_order": 0, "increase_cost": 0}
+
+
+def test_merged_batches_keep_the_store_small_and_survive_a_crash(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(orders, "MERGE_BATCHES", 3)
+    feed, store, checkpoint = (str(tmp_path / name) for name in ("feed", "store", "checkpoint"))
+    parts = [feed_rows(i * 20, 20) for i in range(16)]
+    for i, rows in enumerate(parts[:14]):
+        write_part(spark, feed, rows, f"part{i:02d}")
+    merge, calls = orders.merge_batches, []
+
+    def crash_once(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("lost")
+        return merge(*args)
+
+    monkeypatch.setattr(orders, "merge_batches", crash_once)
+    with pytest.raises(StreamingQueryException):
+        orders.run_order_metrics(spark, feed, store, checkpoint, max_files_per_trigger=1)
+    orders.run_order_metrics(spark, feed, store, checkpoint, max_files_per_trigger=1)
+    for i, rows in enumerate(parts[14:], 14):
+        write_part(spark, feed, rows, f"part{i:02d}")
+    orders.run_order_metrics(spark, feed, store, checkpoint, max_files_per_trigger=1)
+    everything = sum(parts, [])
+    assert stream_totals(spark, store) == batch_totals(spark, everything)
+    assert orders.slice_metrics(spark, store).agg(F.sum("orders")).first()[0] == len(everything)
+    assert len(calls) > 4 and len(os.listdir(store)) < 16

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import traffic
+from clickwise.plans import clickstream
 from clickwise.plans.clickstream_sql import DAILY_TRAFFIC_STORE_SQL
 from tests.reference import assert_same
 
@@ -21,3 +23,16 @@ def test_two_loads_and_a_repeated_one_equal_one_count(spark, data_dir, tmp_path,
     traffic.refresh_daily_traffic(visits.where(~early | F.col("id").isNull()), store)
     assert_same(traffic.daily_traffic(spark, store), folder, DAILY_TRAFFIC_STORE_SQL)
     assert_same(traffic.refresh_daily_traffic(visits.where(early), store), folder, DAILY_TRAFFIC_STORE_SQL)
+
+
+def test_visitors_of_any_range_from_daily_sketches(spark, small):
+    rows = spark.read.parquet(f"{small}/visit_log.parquet").where("userid IS NOT NULL").select(
+        F.to_date("timestamp_format").alias("day"), "userid").distinct().collect()
+    seen = {}
+    for r in rows:
+        seen.setdefault(r.day, set()).add(r.userid)
+    got = {(r.day, r.days): r.visitors for r in clickstream.rolling_visitors(spark, small).collect()}
+    assert got.keys() == {(day, days) for day in seen for days in (1, 7, 30)}
+    for (day, days), visitors in got.items():
+        exact = len(set().union(*(seen.get(day - dt.timedelta(d), set()) for d in range(days))))
+        assert abs(visitors - exact) <= 0.05 * exact
