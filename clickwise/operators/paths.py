@@ -43,9 +43,6 @@ def path_kmeans(vectors: DataFrame, k: int = 10, seed: int = 100, max_iter: int
                 user: str = "userid") -> tuple[DataFrame, KMeansModel]:
     """K-means on the path vectors; every user with its cluster and centre."""
     data = vectors.select(user, array_to_vector("vector").alias("features"))
-    # Spark's k-means fails when there are fewer distinct points than clusters;
-    # then each distinct path is its own cluster.
-    k = max(1, min(k, vectors.select("vector").distinct().limit(k).count()))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean").fit(data)
     return assign_clusters(model, vectors, user), model
 

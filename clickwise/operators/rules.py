@@ -258,14 +258,6 @@ def lookup_recs(recs: DataFrame, users: DataFrame, k: int = 10, user: str = "use
     return recs.where(F.col("rank") <= k).join(users.select(user).distinct(), user, "left_semi")
 
 
-def sorted_rules_for_export(rules: DataFrame) -> DataFrame:
-    """Rules with both sides non-empty, longest antecedent first, then
-    highest confidence."""
-    keep = rules.where((F.size("antecedent") > 0) & (F.size("consequent") > 0))
-    return keep.orderBy(F.size("antecedent").desc(), F.col("confidence").desc())
-
-
-
 # --- threshold searches over one mining run -------------------------------------
 
 

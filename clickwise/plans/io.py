@@ -117,10 +117,10 @@ def fee_code_counts(spark: SparkSession, base: str, mode: str = "overwrite") ->
 
 
 def imported_visit_log(spark: SparkSession, base: str, readers: int = 20) -> DataFrame:
-    """Bulk import of the whole visit log in parallel id ranges into a
-    catalog table (replacing the old one)."""
-    src = read_table(spark, base, VISIT_LOG)
-    return catalog.save_table(files.read_ranges(src, "id", readers), "visit_log_import", "overwrite",
+    """Bulk import of the whole visit log into a catalog table (replacing the
+    old one), which one scan deals to as many id ranges as given."""
+    src = read_table(spark, base, VISIT_LOG).repartitionByRange(readers, "id")
+    return catalog.save_table(src, "visit_log_import", "overwrite",
                               run_path(spark, "tables", "visit_log_import"))
 
 

@@ -64,19 +64,5 @@ def clustered(spark: SparkSession, base: str) -> DataFrame:
     return stage(spark, base, "path_clusters", build)
 
 
-def modal_paths(spark: SparkSession, base: str) -> DataFrame:
-    return paths.cluster_modal_path(clustered(spark, base), vectors(spark, base))
-
-
-def modal_pages(spark: SparkSession, base: str) -> DataFrame:
-    return paths.cluster_pages(modal_paths(spark, base), page_dictionary(spark, base))
-
-
 def holdout(spark: SparkSession, base: str) -> DataFrame:
     return paths.path_holdout(user_paths(spark, base), 10, (0.05, 0.1), HOLDOUT_SEED)
-
-
-def recommend_from_clusters(spark: SparkSession, base: str) -> DataFrame:
-    """Pooled hit rate of recommending each held-out user its cluster's
-    typical pages."""
-    return paths.cluster_recommend(holdout(spark, base), clustered(spark, base), modal_paths(spark, base))
