@@ -78,7 +78,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         for bit in range(start, end):
             kept = F.col("fingerprint").bitwiseAND(F.lit(_mask(start, end) ^ _mask(bit, bit + 1)))
             keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), kept.alias("kept")))
-    index = prints.select("fingerprint", F.inline(F.array(*keys)))
+    # Spark takes the index to be as small as the fingerprints, though it has 64 rows for each: never broadcast it.
+    index = prints.select("fingerprint", F.inline(F.array(*keys))).hint("merge")
     a, b = index.alias("a"), index.alias("b")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     bit = F.col("a.bit")

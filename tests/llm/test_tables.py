@@ -63,6 +63,11 @@ def test_close_pairs_once_each(spark, bits):
     assert got == sorted(want)
 
 
+def test_index_of_fingerprints_is_never_broadcast(spark):
+    plan = simhash.close_pairs(spark.range(100).toDF("fingerprint"), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_copies_share_a_group(spark):
     text = " ".join(f"w{i}" for i in range(400))
     rows = [(5, text), (3, text), (3, text), (9, "other words altogether here now"), (8, None), (7, ""), (None, text)]
