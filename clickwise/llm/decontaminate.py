@@ -106,7 +106,8 @@ def passages(docs: DataFrame, cut: DataFrame, distance: int, missing: int, full:
              .agg(F.collect_list(F.struct("terms", "size", "items", ((F.col("area") - 1) * step).cast("int").alias("first")))
                   .alias("candidates")).withColumnsRenamed({"doc_id": "_id", "copy": "_copy"}))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
-    rows = docs.select("doc_id", "text").join(saved(there, "candidates"), same, "left")
+    # The candidates repeat words, so their files are far smaller than their rows: never broadcast them.
+    rows = docs.select("doc_id", "text").join(saved(there, "candidates").hint("merge"), same, "left")
     rows = rows.select("doc_id", F.xxhash64("text").alias("copy"), words(F.col("text")).alias("w"), "candidates")
 
     def compared(c: Column) -> Column:

@@ -89,6 +89,14 @@ def test_unrelated_texts_stay_whatever_their_ids(spark):
     assert sorted(r["text"] for r in kept.collect()) == texts
 
 
+def test_passage_candidates_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g h i j k")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "b c d e f g h i j k")], "item_id long, text string")
+    found = decontaminate.contamination(docs, items)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.first()["n_hit"] == 10
+
+
 def test_contamination_against_brute_force(spark):
     rng = random.Random(5)
     word = lambda: rng.choice("a b c d e f g É é 7".split())
