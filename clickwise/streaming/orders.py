@@ -32,13 +32,16 @@ STORE_SCHEMA = ("key timestamp, orders bigint, valid_orders bigint, revenue doub
 def read_order_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Order messages as a stream of Parquet files (a topic reader such as
-    Kafka slots in here with the same columns)."""
+    Kafka slots in here with the same columns).
+
+    ``file_glob`` names what to read in the folder: files, or tables that are
+    folders of files themselves.
+    """
     r = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # Braces make any name a pattern; Spark streams from a single file only by a pattern.
+    return r.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 def read_order_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",

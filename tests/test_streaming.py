@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickwise.functions.orders import order_cost, order_is_valid
+from clickwise.plans import streams
 from clickwise.streaming import orders
 
 
@@ -194,3 +195,18 @@ def test_merged_batches_keep_the_store_small_and_survive_a_crash(spark, monkeypa
     assert stream_totals(spark, store) == batch_totals(spark, everything)
     assert orders.slice_metrics(spark, store).agg(F.sum("orders")).first()[0] == len(everything)
     assert len(calls) > 4 and len(os.listdir(store)) < 16
+
+
+def feed_table(spark) -> tuple[str, list]:
+    """A folder of tables whose order feed consists of two files, and the feed's rows."""
+    base = os.path.join(tempfile.mkdtemp(prefix="orders-"), "tables")
+    rows = feed_rows(0, 40)
+    write_part(spark, os.path.join(base, "order_feed.parquet"), rows[:30], "part0")
+    write_part(spark, os.path.join(base, "order_feed.parquet"), rows[30:], "part1")
+    write_part(spark, base, feed_rows(100, 5), "other")
+    return base, rows
+
+
+def test_landing_a_feed_of_several_files(spark):
+    base, rows = feed_table(spark)
+    assert streams.landed_orders(spark, base).count() == len({r[4] for r in rows if r[4].count(";") == 19})
