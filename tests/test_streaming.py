@@ -210,3 +210,8 @@ def feed_table(spark) -> tuple[str, list]:
 def test_landing_a_feed_of_several_files(spark):
     base, rows = feed_table(spark)
     assert streams.landed_orders(spark, base).count() == len({r[4] for r in rows if r[4].count(";") == 19})
+
+
+def test_parsing_a_feed_of_several_files(spark):
+    base, rows = feed_table(spark)
+    assert {r["msg_id"] for r in streams.parsed_orders(spark, base).collect()} == {r[0] for r in rows}
