@@ -41,9 +41,13 @@ def path_position_dist(vectors: DataFrame) -> DataFrame:
 
 def path_kmeans(vectors: DataFrame, k: int = 10, seed: int = 100, max_iter: int = 20,
                 user: str = "userid") -> tuple[DataFrame, KMeansModel]:
-    """K-means on the path vectors; every user with its cluster and centre."""
+    """K-means on the path vectors; every user with its cluster and centre.
+
+    There may be fewer distinct paths than ``k``, and then there are fewer
+    clusters.  Spark's block solver fails on that, its row solver does not.
+    """
     data = vectors.select(user, array_to_vector("vector").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean").fit(data)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean", solver="row").fit(data)
     return assign_clusters(model, vectors, user), model
 
 

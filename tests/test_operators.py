@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import columns as C
 from clickwise.functions.orders import order_cost, order_is_valid
-from clickwise.operators import classify, cleaning, profile, relational, rules
+from clickwise.operators import classify, cleaning, paths, profile, relational, rules
 
 T0 = dt.datetime(2025, 3, 1, 0, 0, 0)
 
@@ -244,3 +244,10 @@ def test_threshold_sweep_and_grid_on_small_baskets(spark):
     rows = grid.collect()
     assert len(rows) == 4 and sum(r["is_best"] for r in rows) == 1
     assert all(0.0 <= r["mean_f1"] <= 1.0 for r in rows)
+
+
+def test_fewer_distinct_paths_than_clusters(spark):
+    vectors = spark.createDataFrame([(f"u{i}", [float(i % 3), float(i % 3)]) for i in range(9)],
+                                    "userid string, vector array<double>")
+    assigned, _ = paths.path_kmeans(vectors, k=5)
+    assert {(r["userid"], tuple(r["center"])) for r in assigned.collect()} == {(f"u{i}", (i % 3, i % 3)) for i in range(9)}
