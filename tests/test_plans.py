@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from clickwise.operators import relational
 from clickwise.plans import clickstream, recommendation, subscribers
 
 DATA_SIZED = [
@@ -43,3 +44,9 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     plan = physical_plan(clickstream.visits_per_page(spark, small))
     assert "ReadSchema: struct<fullurl:string>" in plan
     assert os.path.isdir(small)
+
+
+def test_visits_of_frequent_users_are_not_sorted(spark):
+    visits = spark.range(9).selectExpr("id % 3 AS userid", "id")
+    plan = physical_plan(relational.keep_frequent(visits, "userid", 2))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
