@@ -7,10 +7,11 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import decontaminate, queries, simhash, top_k, warc
+from clickwise.llm import decontaminate, quality, queries, simhash, top_k, warc
 from clickwise.llm.components import connected_components
 
 DOCS = "doc_id long, text string, component_id string"
@@ -182,3 +183,20 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_dir, stage):
     kept = stage(spark, docs, folder)
     assert kept.schema.names == docs.schema.names and kept.count() > 0.7 * docs.count()
     assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_quality_is_learned_from_all_labelled_documents(spark, monkeypatch):
+    learn, seen = quality._learn, []
+
+    def counted(total, width):
+        seen.append(total(lambda rows, good: np.array([len(rows), good.sum()])).tolist())
+        return learn(total, width)
+
+    monkeypatch.setattr(quality, "_learn", counted)
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a a a a', concat('a b ', id)) AS text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 3 = 0, 0, 1) AS quality")
+    model = quality.fit_quality(docs, labels)
+    assert seen == [[21_000, 14_000]]
+    good, bad = model.score(np.array([quality.measures("a b 7"), quality.measures("a a a a")]))
+    assert good > quality.THRESHOLD > bad
+    assert quality.fit_quality(docs, labels.limit(0)).cut == 0
