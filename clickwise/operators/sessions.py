@@ -19,7 +19,8 @@ def visit_sessions(visits: DataFrame, gap: str = "30 MINUTES", ask_page: str = A
     Pauses are found hour by hour.  Only a user's hours, not its visits, are
     then put in one order, so a crawler's visits spread over many tasks.
     """
-    rows = (distinct_content(visits).where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull())
+    known = visits.where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull())
+    rows = (distinct_content(known, keep=("userid", "timestamp_format", "fullurl", "source", "pagetitle"))
             .select("userid", F.col("timestamp_format").alias("ts"), "fullurl", "source", is_success().alias("success"))
             .withColumn("hour", F.date_trunc("hour", "ts")))
     in_hour = Window.partitionBy("userid", "hour").orderBy("ts")

@@ -251,3 +251,12 @@ def test_fewer_distinct_paths_than_clusters(spark):
                                     "userid string, vector array<double>")
     assigned, _ = paths.path_kmeans(vectors, k=5)
     assert {(r["userid"], tuple(r["center"])) for r in assigned.collect()} == {(f"u{i}", (i % 3, i % 3)) for i in range(9)}
+
+
+def test_distinct_content_carries_kept_columns_only(spark):
+    rows = [(1, "u", "a", None), (2, "u", "a", None), (3, "u", None, "a"), (4, "u", "b", "a"), (5, "v", "b", "a")]
+    df = spark.createDataFrame(rows, "id long, userid string, source string, useros string")
+    kept = relational.distinct_content(df, keep=("userid",))
+    assert sorted(r["userid"] for r in kept.collect()) == ["u", "u", "u", "v"]
+    shuffled = kept._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "source" not in shuffled
