@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from clickwise.operators import relational
+from clickwise.operators import classify, relational
 from clickwise.plans import clickstream, recommendation, subscribers
 
 DATA_SIZED = [
@@ -50,3 +50,13 @@ def test_visits_of_frequent_users_are_not_sorted(spark):
     visits = spark.range(9).selectExpr("id % 3 AS userid", "id")
     plan = physical_plan(relational.keep_frequent(visits, "userid", 2))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def made_up_visits(spark):
+    return spark.range(9).selectExpr("string(id % 3) AS userid", "timestamp_seconds(id) AS timestamp_format",
+                                     "string(id) AS fullurl", "string(-id) AS pagetitle")
+
+
+def test_conversion_features_do_not_sort_visits(spark):
+    plan = physical_plan(classify.conversion_features(made_up_visits(spark)))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
