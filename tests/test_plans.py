@@ -60,3 +60,9 @@ def made_up_visits(spark):
 def test_conversion_features_do_not_sort_visits(spark):
     plan = physical_plan(classify.conversion_features(made_up_visits(spark)))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_conversion_features_shuffle_no_page_texts(spark):
+    plan = physical_plan(classify.conversion_features(made_up_visits(spark)))
+    keys = [line for line in plan.splitlines() if "keys=" in line]
+    assert keys and not [line for line in keys if "fullurl" in line or "pagetitle" in line]
