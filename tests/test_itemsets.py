@@ -55,6 +55,22 @@ def test_made_up_baskets(spark, least, seed):
         assert rows(itemsets.frequent_sets(df, least)) == frequent_by_lists(baskets, least)
 
 
+def test_long_baskets_are_not_listed_item_by_item(spark, monkeypatch):
+    frame, steps = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def counted(df, eager=True):
+        steps.append((done := checkpoint(df, eager)).count())
+        return done
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    everything = list(range(60))
+    baskets = [frozenset(map(str, b)) for b in ([everything] * 3 + [[i, (i + 1) % 60] for i in everything])]
+    df = spark.createDataFrame([(list(b),) for b in baskets], "items array<string>")
+    assert rows(itemsets.closed_sets(df, 2)) == closed_by_intersections(baskets, 2)
+    assert max(steps) < 1000  # a long basket's pairs alone are 3,600
+
+
 def test_no_baskets(spark):
     df = spark.createDataFrame([([],), (None,)], "items array<string>")
     for table in (df, df.limit(0)):
