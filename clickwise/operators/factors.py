@@ -94,17 +94,33 @@ def als_rank_pairs(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "
         "rank", F.col("rank").cast("int"))
 
 
-# Users and items that one task scores at a time (a matrix of 8 million scores), and the longest item vectors, which
-# every task knows.
-USER_BLOCK, ITEM_BLOCK, LONGEST = 1024, 8192, 1024
+# Users and items that meet in one task, the users that it scores at a time (a matrix of a million scores), and the
+# longest item vectors, which every task knows.
+USER_BLOCK, ITEM_BLOCK, SCORED_USERS, LONGEST = 1024, 8192, 128, 1024
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest scores, best first, ties by column."""
+    k = min(k, scores.shape[1])
+    low = -scores
+    last = np.partition(low, k - 1, axis=1)[:, k - 1:k]
+    row, column = np.nonzero(~(low > last))  # few more than k a row, unless many tie
+    order = np.lexsort((column, low[row, column], row))
+    first = np.searchsorted(row, np.arange(len(scores)))
+    return column[order][first[:, None] + np.arange(k)]
 
 
 def _scores(users: pd.DataFrame, items: pd.DataFrame, item: str, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The items and scores of each user's best ``k``, ties by item id."""
     items = items.sort_values(item)
-    scores = np.stack(users["v"].to_numpy()).astype(np.float64) @ np.stack(items["v"].to_numpy()).astype(np.float64).T
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return items[item].to_numpy()[best], np.take_along_axis(scores, best, axis=1)
+    offered = np.stack(items["v"].to_numpy()).astype(np.float64).T
+    wanted = np.stack(users["v"].to_numpy()).astype(np.float64)
+    best, top = [], []
+    for start in range(0, len(wanted), SCORED_USERS):
+        scores = wanted[start:start + SCORED_USERS] @ offered
+        best.append(_best(scores, k))
+        top.append(np.take_along_axis(scores, best[-1], axis=1))
+    return items[item].to_numpy()[np.concatenate(best)], np.concatenate(top)
 
 
 def factor_top_k(user_factors: DataFrame, item_factors: DataFrame, users: DataFrame | None = None, k: int = 10,

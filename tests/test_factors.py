@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from clickwise.operators import factors
@@ -36,3 +39,16 @@ def test_few_items_and_none(spark):
     found = factors.factor_top_k(frame(spark, "uid", users), frame(spark, "pid", items), k=5)
     assert sorted((r["uid"], r["rank"], r["pid"]) for r in found.collect()) == [(u, k + 1, k) for u in range(3) for k in range(2)]
     assert factors.factor_top_k(frame(spark, "uid", users), frame(spark, "pid", items).limit(0)).count() == 0
+
+
+def test_scoring_a_block_holds_few_scores_at_a_time():
+    rng = np.random.default_rng(2)
+    users = pd.DataFrame({"v": list(rng.normal(size=(factors.USER_BLOCK, 4)))})
+    items = pd.DataFrame({"pid": np.arange(factors.ITEM_BLOCK), "v": list(rng.normal(size=(factors.ITEM_BLOCK, 4)))})
+    tracemalloc.start()
+    try:
+        factors._scores(users, items, "pid", 10)
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+    assert peak < 60, peak  # MB; all scores of the block are 67
