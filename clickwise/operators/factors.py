@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.relational import first_n_per_key
@@ -67,21 +66,12 @@ def factor_blocks(ratings: DataFrame) -> int:
     return int(min(cap, max(2, -(-n // RATINGS_PER_BLOCK))))
 
 
-def _explode_recs(recs: DataFrame, user: str, item: str) -> DataFrame:
-    ex = recs.select(user, F.posexplode("recommendations").alias("_pos", "_r"))
-    return ex.select(F.col(user).cast("bigint").alias(user), F.col(f"_r.{item}").cast("bigint").alias(item),
-                     F.col("_r.rating").cast("double").alias("score"), (F.col("_pos") + 1).cast("int").alias("rank"))
-
-
 def als_recommend(model: ALSModel, k: int = 10, users: DataFrame | None = None, user: str = "uid",
                   item: str = "pid") -> DataFrame:
-    """Top ``k`` items for every user (or a subset), seen items included.
-    Spark's blocked top-k keeps the user x item scoring inside the model."""
-    if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
-        recs = model.recommendForUserSubset(users.select(F.col(user).cast("int").alias(user)).distinct(), k)
-    return _explode_recs(recs, user, item)
+    """Top ``k`` items for every user (or a subset), seen items included, with the model's own scores, ties by item id."""
+    best = factor_top_k(model.userFactors.withColumnRenamed("id", user), model.itemFactors.withColumnRenamed("id", item),
+                        users, k, user, item)
+    return als_rank_pairs(model, best, k, user, item)
 
 
 def als_rank_pairs(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "uid", item: str = "pid") -> DataFrame:
@@ -94,9 +84,11 @@ def als_rank_pairs(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "
         "rank", F.col("rank").cast("int"))
 
 
-# Users and items that meet in one task, the users that it scores at a time (a matrix of a million scores), and the
+# Users that a task looks at together, items of a block, users scored at a time (a matrix of a million scores), and the
 # longest item vectors, which every task knows.
 USER_BLOCK, ITEM_BLOCK, SCORED_USERS, LONGEST = 1024, 8192, 128, 1024
+# Users that meet a block of items in one task, items of a cell within a block, and items that set where the blocks lie.
+USER_GROUP, ITEM_CELL, PLACED_ITEMS = 8192, 128, 16384
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -110,81 +102,167 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return column[order][first[:, None] + np.arange(k)]
 
 
-def _scores(users: pd.DataFrame, items: pd.DataFrame, item: str, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The items and scores of each user's best ``k``, ties by item id."""
-    items = items.sort_values(item)
-    offered = np.stack(items["v"].to_numpy()).astype(np.float64).T
-    wanted = np.stack(users["v"].to_numpy()).astype(np.float64)
+def _top(wanted: np.ndarray, offered: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and scores of each user's best ``k``.
+
+    Products are added one dimension after the other.  A score so never depends
+    on which others are computed with it, as it may in a matrix product: equal
+    vectors tie, and a second run finds the same.
+    """
     best, top = [], []
     for start in range(0, len(wanted), SCORED_USERS):
-        scores = wanted[start:start + SCORED_USERS] @ offered
+        some = wanted[start:start + SCORED_USERS]
+        scores = np.zeros((len(some), offered.shape[1]))
+        for u, i in zip(some.T, offered):
+            scores += u[:, None] * i
         best.append(_best(scores, k))
         top.append(np.take_along_axis(scores, best[-1], axis=1))
-    return items[item].to_numpy()[np.concatenate(best)], np.concatenate(top)
+    return np.concatenate(best), np.concatenate(top)
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
+def _scores(users: pd.DataFrame, items: pd.DataFrame, item: str, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items and scores of each user's best ``k``, ties by item id."""
+    items = items.sort_values(item)
+    best, top = _top(_matrix(users["v"]), np.ascontiguousarray(_matrix(items["v"]).T), k)
+    return items[item].to_numpy()[best], top
+
+
+def _near(vectors: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers of near vectors, at most ``size`` together: halves along the widest dimension, halved again."""
+    groups, todo = [], [np.arange(len(vectors))]
+    while todo:
+        rows = todo.pop()
+        if len(rows) <= size:
+            groups.append(np.sort(rows))
+        else:
+            widest = vectors[rows].var(axis=0).argmax()
+            todo += np.array_split(rows[np.argsort(vectors[rows, widest])], 2)
+    return groups
+
+
+def _reach(wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The most that each user can score on vectors between ``low`` and ``high``, one row per group of items."""
+    rounding = 1e-12 * np.abs(wanted) @ np.maximum(np.abs(low), np.abs(high)).T
+    return np.maximum(wanted, 0) @ high.T + np.minimum(wanted, 0) @ low.T + rounding
+
+
+def _item_cells(items: DataFrame, item: str) -> DataFrame:
+    """Items in blocks ``_ib`` of near vectors, one row per cell of still nearer ones, with the least and greatest value
+    of every dimension.  A bounded sample sets where the blocks lie; every item is in one."""
+    n_items = items.count()
+    sample = items.sample(min(1.0, PLACED_ITEMS / max(n_items, 1)), seed=1).limit(2 * PLACED_ITEMS).toPandas()
+    if sample.empty:
+        sample = items.limit(1).toPandas()
+    vectors = _matrix(sample["v"])
+    centres = np.stack([vectors[rows].mean(axis=0) for rows in _near(vectors, max(16, len(vectors) * ITEM_BLOCK // n_items))])
+
+    def nearest(v: np.ndarray) -> np.ndarray:
+        return ((centres ** 2).sum(axis=1) - 2 * v @ centres.T).argmin(axis=1)
+
+    # Crowded places, such as many equal vectors, have several blocks.
+    share = np.bincount(nearest(vectors), minlength=len(centres)) / len(vectors)
+    parts = np.maximum(1, np.ceil(share * n_items / (2 * ITEM_BLOCK))).astype(int)
+    first = np.cumsum(parts) - parts
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                at = nearest(_matrix(batch["v"]))
+                yield batch.assign(_ib=first[at] + batch[item].to_numpy() % parts[at])
+
+    def cells(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(item)
+        ids, v = block[item].to_numpy(), _matrix(block["v"])
+        groups = _near(v, ITEM_CELL)
+        return pd.DataFrame({"_ib": block["_ib"].iloc[0], "ids": [ids[g] for g in groups], "v": [v[g].ravel() for g in groups],
+                             "low": [v[g].min(axis=0) for g in groups], "high": [v[g].max(axis=0) for g in groups]})
+
+    placed = items.select(item, "v").mapInPandas(place, f"{item} bigint, v array<double>, _ib int")
+    return placed.groupBy("_ib").applyInPandas(
+        cells, "_ib int, ids array<bigint>, v array<double>, low array<double>, high array<double>")
 
 
 def factor_top_k(user_factors: DataFrame, item_factors: DataFrame, users: DataFrame | None = None, k: int = 10,
                  user: str = "uid", item: str = "pid", features: str = "features") -> DataFrame:
     """Top ``k`` items by dot product for each listed user, ties by item id.
 
-    A product is at most as large as both vectors' lengths multiplied.  So
-    every user is first scored on the items with the longest vectors.  The
-    others lie in blocks of falling length, and a user meets only the blocks
-    whose longest vector could still reach its k-th best score; most users
-    need none.  Users without factors are skipped.
+    Every user is first scored on the items with the longest vectors.  The
+    others lie in blocks of near vectors.  The least and greatest values of a
+    block's dimensions limit what a user can score there, so a user meets only
+    the blocks, and in them the cells, that could still reach its k-th best
+    score.  Users without factors are skipped.
     """
     checkpoint_root(user_factors.sparkSession)
-    wanted = user_factors.select(F.col(user).cast("bigint").alias(user), F.col(features).alias("v"))
+    wanted = user_factors.select(F.col(user).cast("bigint").alias(user), F.col(features).cast("array<double>").alias("v"))
     if users is not None:
         wanted = wanted.join(users.select(F.col(user).cast("bigint").alias(user)).distinct(), user, "left_semi")
     squares = F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    offered = item_factors.select(F.col(item).cast("bigint").alias(item), F.col(features).alias("v"), F.sqrt(squares).alias("length"))
-    n_items = offered.count()
-    longest = offered.orderBy(F.desc("length"), item).limit(max(LONGEST, k)).toPandas()
+    offered = item_factors.select(F.col(item).cast("bigint").alias(item), F.col(features).cast("array<double>").alias("v"),
+                                  F.sqrt(squares).alias("length"))
+    n_known = max(LONGEST, k)
+    longest = offered.orderBy(F.desc("length"), item).limit(n_known + 1).toPandas()
     if longest.empty:
         return wanted.limit(0).select(user, F.lit(0).cast("bigint").alias(item), F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
-    blocks = (offered.repartitionByRange(math.ceil(n_items / ITEM_BLOCK), F.desc("length"), item)
-              .withColumn("_ib", F.spark_partition_id()).checkpoint())
-    # One number per block of items.
-    reach = np.array([r.length for r in blocks.groupBy("_ib").agg(F.max("length").alias("length")).orderBy("_ib").collect()])
-    all_known, shortest = n_items == len(longest), longest["length"].min()
+    blocks, block_ids = None, np.array([], int)
+    if len(longest) > n_known:
+        # The last one and all after it are left to the blocks.
+        last = longest.iloc[-1]
+        length, number = float(last["length"]), int(last[item])
+        longest = longest[(longest["length"] != length) | (longest[item] != number)]
+        rest = offered.where((F.col("length") < length) | ((F.col("length") == length) & (F.col(item) >= number)))
+        blocks = _item_cells(rest, item).checkpoint()
+        sides = [F.array(*(side(F.col(name)[j]) for j in range(len(last["v"])))).alias(name)
+                 for name, side in (("low", F.min), ("high", F.max))]
+        boxes = blocks.groupBy("_ib").agg(*sides).toPandas()  # one row per block of items
+        block_ids, low, high = boxes["_ib"].to_numpy(), _matrix(boxes["low"]), _matrix(boxes["high"])
 
     def first_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), USER_BLOCK):
                 u = batch.iloc[start:start + USER_BLOCK]
-                ids, scores = _scores(u, longest, item, k)
-                own = np.array([np.linalg.norm(np.asarray(v, np.float64)) for v in u["v"]]) * (1 + 1e-9)
-                open_blocks = (own[:, None] * reach >= scores[:, -1:]).sum(axis=1)
-                done = all_known | (own * shortest < scores[:, -1])
-                yield pd.DataFrame({user: u[user], "v": u["v"], "blocks": np.where(done, 0, open_blocks),
+                ids, scores = _scores(u, longest, item, k) if len(longest) else (np.zeros((len(u), 0), int), np.zeros((len(u), 0)))
+                least = scores[:, k - 1] if scores.shape[1] >= k else np.full(len(u), -np.inf)
+                to_ask = [[]] * len(u)
+                if len(block_ids):
+                    to_ask = [block_ids[row] for row in _reach(_matrix(u["v"]), low, high) >= least[:, None]]
+                yield pd.DataFrame({user: u[user], "v": u["v"], "least": least, "blocks": to_ask,
                                     "items": list(ids), "scores": list(scores)})
 
-    first = wanted.mapInPandas(first_scores, f"{user} bigint, v array<double>, blocks int, items array<bigint>, "
-                                             "scores array<double>").checkpoint()
-    finished = first.where("blocks = 0").select(user, F.posexplode(F.arrays_zip("items", "scores")).alias("i", "best")).select(
-        user, F.col("best.items").alias(item), F.col("best.scores").alias("score"), (F.col("i") + 1).alias("rank"))
-
-    # Users that need equally many blocks share groups; there are at most as many sizes as blocks.
-    groups = first.where("blocks > 0").groupBy("blocks").agg(F.ceil(F.count("*") / USER_BLOCK).cast("int").alias("n"))
-
-    def each(n: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), n - 1))
-
-    pairs = groups.select("blocks", "n", each(F.col("blocks")).alias("_ib")).select(
-        F.col("blocks").alias("_needed"), "_ib", each(F.col("n")).alias("_ub"))
-    asking = first.join(F.broadcast(groups), "blocks").select(
-        user, "v", "blocks", F.pmod(F.xxhash64(user), F.col("n")).cast("int").alias("_ub"), each(F.col("blocks")).alias("_ib"))
-
-    def score(u: pd.DataFrame, i: pd.DataFrame) -> pd.DataFrame:
-        if u.empty or i.empty:
-            return pd.DataFrame({user: [], item: [], "score": []})
-        ids, scores = _scores(u, i, item, k)
-        return pd.DataFrame({user: np.repeat(u[user].to_numpy(), ids.shape[1]), item: ids.ravel(), "score": scores.ravel()})
-
-    candidates = asking.groupBy("blocks", "_ub", "_ib").cogroup(
-        blocks.join(pairs, "_ib").groupBy("_needed", "_ub", "_ib")).applyInPandas(
+    first = wanted.repartition(user).mapInPandas(
+        first_scores, f"{user} bigint, v array<double>, least double, blocks array<int>, items array<bigint>, "
+                      "scores array<double>")
+    known = F.posexplode(F.arrays_zip("items", "scores")).alias("i", "best")
+    columns = [user, F.col("best.items").alias(item), F.col("best.scores").alias("score"), (F.col("i") + 1).alias("rank")]
+    if blocks is None:
+        return first.select(user, known).select(*columns)
+    first = first.checkpoint()
+    finished = first.where(F.size("blocks") == 0).select(user, known).select(*columns)
+
+    asking = first.select(user, "v", "least", F.explode("blocks").alias("_ib"))
+    groups = asking.groupBy("_ib").agg(F.ceil(F.count("*") / USER_GROUP).cast("int").alias("n"))  # one row per block
+    asking = asking.join(F.broadcast(groups), "_ib").withColumn("_ub", F.pmod(F.xxhash64(user), F.col("n")).cast("int")).drop("n")
+    asked = blocks.join(F.broadcast(groups), "_ib").withColumn("_ub", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).drop("n")
+
+    def score(u: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.array([], int), np.array([], int), np.array([]))]
+        for start in range(0, len(u) if len(cells) else 0, USER_BLOCK):
+            some = u.iloc[start:start + USER_BLOCK]
+            names, v, least = some[user].to_numpy(), _matrix(some["v"]), some["least"].to_numpy()
+            could = _reach(v, _matrix(cells["low"]), _matrix(cells["high"])) >= least[:, None]
+            for ids, vectors, rows in zip(cells["ids"], cells["v"], could.T):
+                if rows.any():
+                    best, scores = _top(v[rows], vectors.reshape(len(ids), -1).T, k)
+                    row, column = np.nonzero(scores >= least[rows][:, None])
+                    found.append((names[rows][row], ids[best[row, column]], scores[row, column]))
+        return pd.DataFrame(dict(zip((user, item, "score"), map(np.concatenate, zip(*found)))))
+
+    candidates = asking.groupBy("_ib", "_ub").cogroup(asked.groupBy("_ib", "_ub")).applyInPandas(
         score, f"{user} bigint, {item} bigint, score double")
+    candidates = candidates.union(first.where(F.size("blocks") > 0).select(user, known).select(*columns[:3]))
     w = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
     return finished.union(candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
 
